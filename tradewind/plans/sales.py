@@ -6,11 +6,17 @@ returns the lazily planned result; nothing is collected.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradewind import schemas
 from tradewind.operators import prep, sales
-from tradewind.sources.tables import Tables, read_customers
+from tradewind.plans import recommend, rules
+from tradewind.session import export_root
+from tradewind.sources.exports import write_typed_table
+from tradewind.sources.tables import Tables, read_customers, table_path
 
 # The dashboards' shared filters.
 DASHBOARD_START, DASHBOARD_END = "2022-02-01", "2022-07-31"
@@ -135,8 +141,6 @@ def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    from tradewind.sources.tables import table_path
-
     return read_customers(
         spark, table_path(data_dir, "customer_master", t.fmt), table_path(data_dir, "customer_points", t.fmt), t.fmt
     )
@@ -241,3 +245,166 @@ def filtered_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_dc_sales_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.top_dc_sales_filtered(_facts(Tables(spark, data_dir)), "2022-05-01", "2022-05-31", 3)
+
+
+# ---------------------------------------------------------------- loads
+
+
+def load_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the delivered lines with the fixed schema and store them as a typed table."""
+    t = Tables(spark, data_dir)
+    path = os.path.join(export_root(spark), "invoice_lines_table")
+    write_typed_table(t.invoice_lines, path)
+    return spark.read.schema(schemas.INVOICE_LINES).parquet(path)
+
+
+def load_visit_plans(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Tables(spark, data_dir).visit_plans
+
+
+# ---------------------------------------------------------------- approximate figures
+
+
+def approx_distinct_customers_by_dc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct buying customers per DC from a HyperLogLog++ sketch (1% relative error)."""
+    facts = _facts(Tables(spark, data_dir))
+    return (
+        facts.where(F.col("dc_code").isNotNull())
+        .groupBy("dc_code")
+        .agg(F.approx_count_distinct("customer_code", 0.01).cast("double").alias("approx_customers"))
+    )
+
+
+def approx_invoice_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 90th percentile of invoice value per DC from a quantile sketch.
+
+    The sketch's rank error is at most ``n / 10000`` per centre; an invoice
+    counts in every centre that has one of its lines.
+    """
+    t = Tables(spark, data_dir)
+    facts = _facts(t)
+    totals = sales.invoice_totals(t.invoice_lines).select("invoice_id", F.col("net_amount").alias("total"))
+    per_dc = (
+        facts.where(F.col("dc_code").isNotNull()).select("dc_code", "invoice_id").distinct()
+        .join(totals, "invoice_id")
+        .where(F.col("total").isNotNull())
+    )
+    q = F.percentile_approx(F.col("total").cast("double"), F.array(F.lit(0.5), F.lit(0.9)), 10000)
+    return per_dc.groupBy("dc_code").agg(F.count(F.lit(1)).alias("invoices"), q.alias("_q")).select(
+        "dc_code", "invoices", F.col("_q")[0].alias("approx_median"), F.col("_q")[1].alias("approx_p90")
+    )
+
+
+# ---------------------------------------------------------------- jobs
+
+
+def profiling_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Profile the three source tables, write each section, return them as one long report.
+
+    Sections: column types, numeric summaries, customers per type and per
+    district, distinct categories, sales per month name and per category.
+    Report rows are ``(section, item, detail, number)``.
+    """
+    t = Tables(spark, data_dir)
+    out = os.path.join(out_dir or export_root(spark), "profile")
+    tables = {"invoice_lines": t.invoice_lines, "customer_master": t.customer_master, "visit_plans": t.visit_plans}
+    types = spark.createDataFrame(
+        [(name, c, dtype) for name, df in tables.items() for c, dtype in df.dtypes],
+        "table_name string, column_name string, data_type string",
+    )
+    sections = {
+        "column_types": types,
+        "numeric_summary": sales.column_profile(tables),
+        "customers_per_type": sales.value_counts(t.customer_master, "customer_type", ascending=True),
+        "customers_per_district": sales.value_counts(t.customer_master, "district_local", ascending=False),
+        "distinct_categories": sales.distinct_categories(t.invoice_lines),
+        "sales_by_month_name": sales.sales_by_month_name(t.invoice_lines),
+        "category_share": sales.category_share(t.invoice_lines),
+    }
+    for name, df in sections.items():
+        write_typed_table(df, os.path.join(out, name))
+    read = {name: spark.read.parquet(os.path.join(out, name)) for name in sections}
+    s = F.col
+
+    def rows(name: str, item, detail, number) -> DataFrame:
+        return read[name].select(
+            F.lit(name).alias("section"), item.cast("string").alias("item"),
+            detail.cast("string").alias("detail"), number.cast("double").alias("number"),
+        )
+
+    report = [
+        rows("column_types", F.concat_ws(".", s("table_name"), s("column_name")), s("data_type"), F.lit(None)),
+        rows("customers_per_type", s("customer_type"), F.lit(None), s("customers")),
+        rows("customers_per_district", s("district_local"), F.lit(None), s("customers")),
+        rows("distinct_categories", s("value"), s("level"), F.lit(None)),
+        rows("sales_by_month_name", s("month_name"), F.lit(None), s("net_amount")),
+        rows("category_share", s("category"), s("percent"), s("net_amount")),
+    ]
+    summary = read["numeric_summary"]
+    for stat in ["count", "mean", "std", "min", "p25", "p50", "p75", "max"]:
+        report.append(
+            summary.select(
+                F.lit("numeric_summary").alias("section"),
+                F.concat_ws(".", s("table_name"), s("column_name")).alias("item"),
+                F.lit(stat).alias("detail"),
+                s(stat).cast("double").alias("number"),
+            )
+        )
+    out_df = report[0]
+    for part in report[1:]:
+        out_df = out_df.unionByName(part)
+    return out_df
+
+
+def dashboard_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    start: str = DASHBOARD_START,
+    end: str = DASHBOARD_END,
+    dc_range: tuple[str, str] | None = None,
+) -> DataFrame:
+    """Recompute every sales and rules sheet under one set of shared filters.
+
+    The shared filters (date range, optional DC code range) restrict the
+    facts; invoice totals and top-N sets are taken over all sales first, as
+    the dashboards apply them before ordinary filters.  Each sheet is written
+    as a Parquet table; the result lists the sheets with their row counts.
+    """
+    t = Tables(spark, data_dir)
+    out = os.path.join(out_dir or export_root(spark), "dashboards")
+    all_facts = _facts(t)
+    lines = t.invoice_lines
+    facts = prep.filter_dates(all_facts, start, end)
+    if dc_range:
+        facts = prep.filter_range(facts, "dc_code", *dc_range)
+    top = sales.top_dcs_by_amount(all_facts, 3).select("rank", "dc_code")
+    sheets = {
+        "total_sales": sales.total_sales(facts),
+        "median_invoice_amount": sales.median_invoice_amount(facts),
+        "median_invoice_qty": sales.median_invoice_qty(facts),
+        "monthly_sales": sales.monthly_sales(facts),
+        "sales_trend": sales.sales_trend(facts),
+        "category_mix": sales.category_mix(facts),
+        "monthly_category_sales": sales.monthly_category_sales(facts, int(start[:4])),
+        "category_month_matrix": sales.category_month_matrix(facts),
+        "product_table": sales.product_table(facts),
+        "region_table": sales.region_table(facts),
+        "province_map": sales.province_map(facts, t.customer_master),
+        "province_tiers": sales.province_tiers(facts),
+        "dc_ranking": sales.dc_ranking(facts),
+        "dc_by_district": sales.dc_by_district(facts, lines),
+        "top_dcs_by_amount": top.join(sales.dc_totals(facts), "dc_code", "left"),
+        "top_dcs_by_qty": sales.top_dcs_by_qty(all_facts, lines, 3),
+        "recommendations": recommend.sold_recommendations(spark, data_dir),
+        "rule_pairs": rules.rule_pairs(spark, data_dir),
+    }
+    written = []
+    for name, df in sheets.items():
+        path = os.path.join(out, name)
+        write_typed_table(df, path)
+        written.append(spark.read.parquet(path).select(F.lit(name).alias("sheet"), F.count(F.lit(1)).alias("rows")))
+    index = written[0]
+    for part in written[1:]:
+        index = index.unionByName(part)
+    return index

@@ -30,7 +30,8 @@ def write_csv_export(df: DataFrame, path: str, order_by: Sequence[str] | None =
         .option("escape", '"')
         .option("quoteAll", False)
         .option("encoding", "UTF-8")
-        .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 

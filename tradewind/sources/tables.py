@@ -97,6 +97,8 @@ def _csv_reader(spark: SparkSession):
         .option("escape", '"')
         .option("encoding", "UTF-8")
         .option("mode", "FAILFAST")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
     )
 
 
