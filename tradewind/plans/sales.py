@@ -408,3 +408,26 @@ def dashboard_refresh(
     for part in written[1:]:
         index = index.unionByName(part)
     return index
+
+
+def visit_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Planned calls kept and calls that led to a sale, per salesman and week.
+
+    ``planned`` counts rows with a plan, ``made`` calls made (planned or
+    not, the ``visit_call`` flag), ``kept`` planned calls made, ``effective`` calls that sold;
+    ``strike_rate`` is effective over made and ``plan_kept`` kept over
+    planned, null when the base is 0.  Minutes are summed over made calls.
+    """
+    visits = Tables(spark, data_dir).visit_plans
+    agg = visits.groupBy("salesman_code", "period_time").agg(
+        F.sum("plan").alias("planned"),
+        F.sum("visit_call").alias("made"),
+        F.sum("call_plan").alias("kept"),
+        F.sum("effective_call").alias("effective"),
+        F.sum("visit_minute").alias("minutes"),
+    )
+    return agg.select(
+        "salesman_code", "period_time", "planned", "made", "kept", "effective", "minutes",
+        F.try_divide(F.col("effective").cast("double"), F.col("made").cast("double")).alias("strike_rate"),
+        F.try_divide(F.col("kept").cast("double"), F.col("planned").cast("double")).alias("plan_kept"),
+    )
