@@ -130,3 +130,14 @@ def test_signature_ties_take_lowest_code(spark):
     products = spark.createDataFrame([(2, "two", None, None)], "product_code bigint, product_name string, category string, subcategory string")
     sig = sg.signature_products(profile, products).collect()
     assert [(r.product_code, r.product_name) for r in sig] == [(2, "two")]
+
+
+def test_large_territories_use_capped_rounds(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.01")
+    vectors = plans.customer_vectors(spark, data_dir)
+    km = sg.territory_kmeans(vectors)
+    exact = sg.capped_segments(vectors, km).toPandas()
+    rounds = sg.capped_segments(vectors, km, max_exact_cells=0).toPandas()
+    assert sorted(rounds.customer_code) == sorted(exact.customer_code)
+    assert rounds.groupby("segment").size().max() <= 45
+    assert rounds.distance.sum() >= exact.distance.sum() - 1e-9

@@ -8,8 +8,10 @@ library finds exact quantiles in three passes instead:
    ``p - eps`` and ``p + eps`` (``eps`` a few times the sketch's rank error);
 2. per group, count the values below and inside each bracket, and check that
    the wanted ranks fall inside it (a failed bracket widens to the whole group);
-3. only the values inside a bracket are ranked with a window, a small slice of
-   the group, and the exact quantile is read off by rank.
+3. only the values inside a bracket are ranked: equal values are counted
+   first, and a window of cumulative counts over the distinct values gives
+   each its rank range, so the exact quantile is read off by rank and heavy
+   ties never produce a large window.
 
 Every pass is a partial (map-side combined) aggregation or a join against one
 row per group, so no task ever holds a whole group.
@@ -103,13 +105,22 @@ def exact_percentiles(
             )
         ).alias("_b"),
     )
-    w = Window.partitionBy(*keys, F.col("_b.i")).orderBy("_v")
-    ranked = sel.withColumn("_rank", F.col("_b.below") + F.row_number().over(w))
-    picked = ranked.where((F.col("_rank") == F.col("_b.r_lo")) | (F.col("_rank") == F.col("_b.r_hi")))
+    # Ties collapse first: each distinct value inside a bracket carries its
+    # count, and cumulative counts give the rank range it covers.
+    counted = sel.groupBy(*keys, F.col("_b.i").alias("_i"), "_v").agg(
+        F.count(F.lit(1)).alias("_c"), F.first("_b").alias("_b")
+    )
+    w = Window.partitionBy(*keys, "_i").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counted.withColumn("_last", F.col("_b.below") + F.sum("_c").over(w))
+    ranked = ranked.withColumn("_first", F.col("_last") - F.col("_c") + 1)
+
+    def covers(rank):
+        return (F.col("_first") <= rank) & (rank <= F.col("_last"))
+
     vd = F.col("_v").cast("double")
-    per_prob = picked.groupBy(*keys, F.col("_b.i").alias("_i")).agg(
-        F.max(F.when(F.col("_rank") == F.col("_b.r_lo"), vd)).alias("_vlo"),
-        F.max(F.when(F.col("_rank") == F.col("_b.r_hi"), vd)).alias("_vhi"),
+    per_prob = ranked.groupBy(*keys, "_i").agg(
+        F.max(F.when(covers(F.col("_b.r_lo")), vd)).alias("_vlo"),
+        F.max(F.when(covers(F.col("_b.r_hi")), vd)).alias("_vhi"),
         F.first("_b.frac").alias("_frac"),
     )
     q = F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))

@@ -84,53 +84,53 @@ def _checkpointed(df: DataFrame) -> DataFrame:
 
 def centre_sizes(centres: DataFrame) -> DataFrame:
     """Members ``m`` and squared norm ``cn = S.S / m^2`` of every centre."""
-    return centres.groupBy("salesman_code", "cluster").agg(
-        F.first("m").alias("m"), (F.sum(F.col("s") * F.col("s")) / (F.first("m") * F.first("m"))).alias("cn")
+    return centres.groupBy("salesman_code", "cluster").agg(F.first("m").alias("m"), F.first("cn").alias("cn"))
+
+
+def centre_table(vectors: DataFrame, assignment: DataFrame) -> DataFrame:
+    """Centres of an assignment: product counts ``s``, with ``m`` and ``cn`` on every row."""
+    counts = (
+        vectors.join(assignment, ["salesman_code", "customer_code"])
+        .groupBy("salesman_code", "cluster", "product_code")
+        .agg(F.count(F.lit(1)).alias("s"))
     )
+    members = assignment.groupBy("salesman_code", "cluster").agg(F.count(F.lit(1)).alias("m"))
+    squares = counts.groupBy("salesman_code", "cluster").agg(F.sum(F.col("s") * F.col("s")).alias("ss"))
+    sizes = members.join(squares, ["salesman_code", "cluster"]).select(
+        "salesman_code", "cluster", "m", (F.col("ss") / (F.col("m") * F.col("m"))).alias("cn")
+    )
+    return counts.join(sizes, ["salesman_code", "cluster"])
 
 
-def _distances(vectors: DataFrame, centres: DataFrame) -> DataFrame:
+def _distances(vectors: DataFrame, customers: DataFrame, centres: DataFrame) -> DataFrame:
     """Squared distances from customers to the centres they share a product with.
 
-    ``centres`` holds ``(salesman_code, cluster, product_code, s, m)``: product
-    counts ``S`` over ``m`` members.  A centre sharing no product with ``x``
-    is at ``|x| + cn``; the nearest of those is the territory's smallest
-    ``cn``, added as one extra candidate per customer.
+    ``vectors`` carry each customer's product count ``xn``; ``centres`` carry
+    ``s`` per product and the centre's ``m`` and ``cn = S.S/m^2``.  A centre
+    sharing no product with ``x`` is at ``|x| + cn``; the nearest of those is
+    the territory's smallest ``cn``, added as one extra candidate per customer.
     """
-    sizes = centre_sizes(centres)
-    norms = vectors.groupBy("salesman_code", "customer_code").agg(F.count(F.lit(1)).alias("xn"))
-    dots = (
-        vectors.join(centres.select("salesman_code", "cluster", "product_code", "s"), ["salesman_code", "product_code"])
+    shared = (
+        vectors.join(centres, ["salesman_code", "product_code"])
         .groupBy("salesman_code", "customer_code", "cluster")
-        .agg(F.sum("s").alias("xs"))
-    )
-    shared = dots.join(sizes, ["salesman_code", "cluster"]).join(norms, ["salesman_code", "customer_code"]).select(
-        "salesman_code", "customer_code", "cluster",
-        (F.col("xn") - 2.0 * F.col("xs") / F.col("m") + F.col("cn")).alias("d2"),
+        .agg(F.sum("s").alias("xs"), F.first("xn").alias("xn"), F.first("m").alias("m"), F.first("cn").alias("cn"))
+        .select(
+            "salesman_code", "customer_code", "cluster",
+            (F.col("xn") - 2.0 * F.col("xs") / F.col("m") + F.col("cn")).alias("d2"),
+        )
     )
-    smallest = sizes.groupBy("salesman_code").agg(F.min(F.struct("cn", "cluster")).alias("_c"))
-    disjoint = norms.join(smallest, "salesman_code").select(
+    smallest = centres.groupBy("salesman_code").agg(F.min(F.struct("cn", "cluster")).alias("_c"))
+    disjoint = customers.join(smallest, "salesman_code").select(
         "salesman_code", "customer_code", F.col("_c.cluster").alias("cluster"),
         (F.col("xn") + F.col("_c.cn")).alias("d2"),
     )
     return shared.unionByName(disjoint)
 
 
-def centre_table(vectors: DataFrame, assignment: DataFrame) -> DataFrame:
-    """Centres of an assignment as product counts ``s`` with member count ``m``."""
-    counts = (
-        vectors.join(assignment, ["salesman_code", "customer_code"])
-        .groupBy("salesman_code", "cluster", "product_code")
-        .agg(F.count(F.lit(1)).alias("s"))
-    )
-    members = assignment.groupBy("salesman_code", "cluster").agg(F.count(F.lit(1)).alias("m"))
-    return counts.join(members, ["salesman_code", "cluster"])
-
-
-def nearest_centre(vectors: DataFrame, centres: DataFrame) -> DataFrame:
+def nearest_centre(vectors: DataFrame, customers: DataFrame, centres: DataFrame) -> DataFrame:
     """Each customer's nearest centre, ties to the lowest cluster number."""
     return (
-        _distances(vectors, centres)
+        _distances(vectors, customers, centres)
         .groupBy("salesman_code", "customer_code")
         .agg(F.min(F.struct("d2", "cluster")).alias("_b"))
         .select("salesman_code", "customer_code", F.col("_b.cluster").alias("cluster"))
@@ -158,16 +158,19 @@ def territory_kmeans(
         "_r", F.row_number().over(Window.partitionBy("salesman_code").orderBy("customer_code")) - 1
     )
     single = ranked.where(F.col("k") == 1).select("salesman_code", "customer_code", F.lit(0).alias("cluster"))
-    # The iterated input is fixed: compute it once and keep it off the raw lines.
-    multi_vec = _checkpointed(vectors.join(sizes_k.where(F.col("k") > 1), "salesman_code", "left_semi"))
+    # The iterated input is fixed: compute it once, with each customer's
+    # product count, and keep it off the raw lines.
+    multi = vectors.join(sizes_k.where(F.col("k") > 1), "salesman_code", "left_semi")
+    norms = _checkpointed(multi.groupBy("salesman_code", "customer_code").agg(F.count(F.lit(1)).alias("xn")))
+    multi_vec = _checkpointed(multi.join(norms, ["salesman_code", "customer_code"]))
     seeds = ranked.where((F.col("k") > 1) & (F.col("_r") < F.col("k"))).select(
         "salesman_code", "customer_code", F.col("_r").cast("int").alias("cluster")
     )
-    centres = _checkpointed(centre_table(multi_vec, seeds))
+    centres = _checkpointed(centre_table(multi_vec.drop("xn"), seeds))
     assignment = seeds.limit(0)
     previous = None
     for _ in range(max_rounds):
-        assignment = nearest_centre(multi_vec, centres).persist()
+        assignment = nearest_centre(multi_vec, norms, centres).persist()
         if previous is not None:
             # The centres are a function of the assignment: no move, no change.
             moved = (
@@ -180,7 +183,7 @@ def territory_kmeans(
             if moved == 0:
                 break
         previous = assignment
-        moved_centres = centre_table(multi_vec, assignment)
+        moved_centres = centre_table(multi_vec.drop("xn"), assignment)
         kept = centres.join(
             moved_centres.select("salesman_code", "cluster").distinct(), ["salesman_code", "cluster"], "left_anti"
         )
@@ -266,14 +269,11 @@ def _segment_group(capacity: int):
     return solve
 
 
-def capped_segments(vectors: DataFrame, kmeans: tuple[DataFrame, DataFrame], capacity: int = CAPACITY) -> DataFrame:
-    """Each territory's customers assigned to its centres, at most ``capacity`` each.
+MAX_EXACT_CELLS = 4_000_000
 
-    The customer x centre distances of a territory (``n * k`` values, with
-    ``k = ceil(n / capacity)``) go to one pandas task, which solves the
-    transportation problem exactly; territories are solved in parallel.
-    """
-    _, centres = kmeans
+
+def _distance_table(vectors: DataFrame, centres: DataFrame) -> DataFrame:
+    """Unsquared distance from every territory customer to every centre of its territory."""
     sizes = centre_sizes(centres)
     customers = vectors.select("salesman_code", "customer_code").distinct()
     norms = vectors.groupBy("salesman_code", "customer_code").agg(F.count(F.lit(1)).alias("xn"))
@@ -283,16 +283,86 @@ def capped_segments(vectors: DataFrame, kmeans: tuple[DataFrame, DataFrame], cap
         .groupBy("salesman_code", "customer_code", "cluster")
         .agg(F.sum("s").alias("xs"))
     )
-    full = (
+    d2 = F.col("xn") - 2.0 * F.coalesce("xs", F.lit(0)) / F.col("m") + F.col("cn")
+    return (
         pairs.join(dots, ["salesman_code", "customer_code", "cluster"], "left")
         .join(norms, ["salesman_code", "customer_code"])
-        .select(
-            "salesman_code", "customer_code", "cluster",
-            (F.col("xn") - 2.0 * F.coalesce("xs", F.lit(0)) / F.col("m") + F.col("cn")).alias("d2"),
-        )
+        .select("salesman_code", "customer_code", "cluster", d2.alias("d2"))
     )
+
+
+def greedy_capped_rounds(distances: DataFrame, capacity: int) -> DataFrame:
+    """Capacity-capped assignment by distributed rounds, for territories too large for one task.
+
+    Each round, every unassigned customer proposes to its nearest centre that
+    still has room, and each centre admits its closest proposers up to its
+    remaining room.  Every round admits at least one customer per proposed
+    centre, so it ends; the result respects the cap but is only approximately
+    least-cost.
+    """
+    d = distances.select(
+        "salesman_code", "customer_code", "cluster", F.sqrt(F.greatest(F.col("d2"), F.lit(0.0))).alias("distance")
+    )
+    d = _checkpointed(d)
+    assigned = d.limit(0).select("salesman_code", "customer_code", "cluster", "distance")
+    while True:
+        load = assigned.groupBy("salesman_code", "cluster").agg(F.count(F.lit(1)).alias("_load"))
+        open_ = (
+            d.select("salesman_code", "cluster").distinct()
+            .join(load, ["salesman_code", "cluster"], "left")
+            .select("salesman_code", "cluster", (F.lit(capacity) - F.coalesce("_load", F.lit(0))).alias("_room"))
+            .where(F.col("_room") > 0)
+        )
+        waiting = d.join(assigned.select("customer_code"), "customer_code", "left_anti").join(
+            open_, ["salesman_code", "cluster"]
+        )
+        proposals = waiting.groupBy("salesman_code", "customer_code").agg(
+            F.min(F.struct("distance", "cluster", "_room")).alias("_p")
+        ).select("salesman_code", "customer_code", "_p.*")
+        w = Window.partitionBy("salesman_code", "cluster").orderBy("distance", "customer_code")
+        admitted = proposals.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= F.col("_room"))
+        admitted = admitted.select("salesman_code", "customer_code", "cluster", "distance")
+        assigned = _checkpointed(assigned.unionByName(admitted))
+        if proposals.limit(1).count() == 0:
+            break
+    return assigned
+
+
+def capped_segments(
+    vectors: DataFrame,
+    kmeans: tuple[DataFrame, DataFrame],
+    capacity: int = CAPACITY,
+    max_exact_cells: int = MAX_EXACT_CELLS,
+) -> DataFrame:
+    """Each territory's customers assigned to its centres, at most ``capacity`` each.
+
+    A territory's customer x centre distances (``n * k`` values, with
+    ``k = ceil(n / capacity)``) go to one pandas task, which solves the
+    transportation problem exactly; territories are solved in parallel.  A
+    territory with more than ``max_exact_cells`` distances is assigned by
+    distributed greedy rounds instead (``greedy_capped_rounds``), which keep
+    the cap but not the exact optimum.
+    """
+    _, centres = kmeans
+    full = _distance_table(vectors, centres)
+    cells = full.groupBy("salesman_code").agg(F.count(F.lit(1)).alias("_cells"))
+    exact_t = cells.where(F.col("_cells") <= max_exact_cells).select("salesman_code")
+    large_t = cells.where(F.col("_cells") > max_exact_cells).select("salesman_code")
     schema = "salesman_code string, customer_code string, segment string, distance double"
-    return full.groupBy("salesman_code").applyInPandas(_segment_group(capacity), schema)
+    exact = (
+        full.join(exact_t, "salesman_code", "left_semi")
+        .groupBy("salesman_code")
+        .applyInPandas(_segment_group(capacity), schema)
+    )
+    if large_t.limit(1).count() == 0:
+        return exact
+    greedy = greedy_capped_rounds(full.join(large_t, "salesman_code", "left_semi"), capacity)
+    return exact.unionByName(
+        greedy.select(
+            "salesman_code", "customer_code",
+            F.concat_ws("_", "salesman_code", F.col("cluster").cast("string")).alias("segment"), "distance",
+        )
+    )
 
 
 # ---------------------------------------------------------------- profiles
