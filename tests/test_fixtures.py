@@ -121,3 +121,14 @@ def test_province_tiers_fixture(spark):
     tiers = {r.province: (r.tier, r.tiers) for r in sales.province_tiers(facts).collect()}
     assert [tiers[f"P{i}"][0] for i in range(9)] == [1, 1, 1, 2, 2, 2, 3, 3, 3]
     assert {t for _, t in tiers.values()} == {3}
+
+
+def test_widen_pads_to_longest_list(lines):
+    itemsets, n = mb.frequent_itemsets(mb.invoice_baskets(lines), 0.25)
+    rules = mb.filter_rules(mb.association_rules(itemsets, n), 0.5, 2.0).select("antecedents", "consequents", "lift")
+    wide = mb.widen(rules, ["antecedents", "consequents"])
+    assert [c for c in wide.columns if c.startswith("antecedents_")] == ["antecedents_0", "antecedents_1"]
+    assert [c for c in wide.columns if c.startswith("consequents_")] == ["consequents_0", "consequents_1"]
+    for r in wide.collect():
+        ants = [r.antecedents_0, r.antecedents_1]
+        assert ants[0] is not None and (ants[1] is None or ants[1] > ants[0])
