@@ -33,7 +33,8 @@ DEDUP_DELAY = "7 days"
 
 def stream_folder(spark: SparkSession, name: str, source: str) -> str:
     """A stable folder for one stream over one source, so a rerun resumes it."""
-    tag = f"{zlib.crc32(os.path.abspath(source).encode('utf-8')):08x}"
+    where = source if "://" in source else os.path.abspath(source)
+    tag = f"{zlib.crc32(where.encode('utf-8')):08x}"
     return os.path.join(os.path.dirname(shared_dir(spark).rstrip("/")), "streams", f"{name}-{tag}")
 
 
