@@ -253,8 +253,14 @@ def format_rules(enriched: DataFrame) -> DataFrame:
     )
 
 
-def rule_categories(enriched: DataFrame) -> DataFrame:
-    """A label per side: its distinct non-null categories in item order."""
+def rule_categories(enriched: DataFrame, base_category: str | None = None) -> DataFrame:
+    """A label per side: its distinct non-null categories in item order.
+
+    With ``base_category``, only rules whose antecedents include an item of
+    that category are kept, as the rules dashboard's category parameter does.
+    """
+    if base_category is not None:
+        enriched = enriched.where(F.array_contains("ant_categories", base_category))
 
     def label(c: str) -> Column:
         cats = F.array_distinct(F.filter(c, lambda x: x.isNotNull()))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -189,3 +189,28 @@ def scalar_total(df: DataFrame, measure: str) -> Column:
 
 def to_double(c: str) -> Column:
     return F.col(c).cast(T.DoubleType())
+
+
+def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int | None = None, alias: str = "rank") -> DataFrame:
+    """Number rows from 1 within each ``keys`` group by ``order``; keep the first ``k`` when given.
+
+    ``order`` should be a total order (end with a unique column) so ties are
+    broken the same way on every run.
+    """
+    w = Window.partitionBy(*keys).orderBy(*order)
+    ranked = df.withColumn(alias, F.row_number().over(w).cast("int"))
+    return ranked.where(F.col(alias) <= k) if k is not None else ranked
+
+
+def sort_by_members(df: DataFrame, col: str, members: Sequence) -> DataFrame:
+    """Order rows by an explicit member list; values not listed come last, by value."""
+    position = F.array_position(F.array(*[F.lit(m) for m in members]), F.col(col))
+    return df.orderBy(F.when(position > 0, position).otherwise(F.lit(len(members) + 1)), F.col(col))
+
+
+def union_all(*dfs: DataFrame) -> DataFrame:
+    """Append results with the same columns, matched by name."""
+    out = dfs[0]
+    for other in dfs[1:]:
+        out = out.unionByName(other)
+    return out

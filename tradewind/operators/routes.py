@@ -21,12 +21,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SLOTS = 10
-
+from tradewind.functions.columns import planar_distance
 
-def planar(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
-    dlat, dlon = lat1 - lat2, lon1 - lon2
-    return F.sqrt(dlat * dlat + dlon * dlon)
+SLOTS = 10
 
 
 def stop_distances(stops: DataFrame) -> DataFrame:
@@ -36,7 +33,7 @@ def stop_distances(stops: DataFrame) -> DataFrame:
     pairs = a.join(b, "segment").where(F.col("from_customer") < F.col("to_customer"))
     return pairs.select(
         "segment", "from_customer", "to_customer",
-        planar(F.col("la1"), F.col("lo1"), F.col("la2"), F.col("lo2")).alias("distance"),
+        planar_distance(F.col("la1"), F.col("lo1"), F.col("la2"), F.col("lo2")).alias("distance"),
     )
 
 
@@ -58,7 +55,7 @@ def sequence_routes(stops: DataFrame) -> DataFrame:
             F.transform(
                 acc["rest"],
                 lambda x: F.struct(
-                    planar(x["la"], x["lo"], cur["la"], cur["lo"]).alias("d"), x["c"].alias("c"), x["la"].alias("la"), x["lo"].alias("lo")
+                    planar_distance(x["la"], x["lo"], cur["la"], cur["lo"]).alias("d"), x["c"].alias("c"), x["la"].alias("la"), x["lo"].alias("lo")
                 ),
             )
         )
@@ -79,7 +76,7 @@ def route_lengths(routes: DataFrame, stops: DataFrame) -> DataFrame:
     """Leg from the previous stop (null at the start) and the route's total length."""
     located = routes.join(stops.select("customer_code", "latitude", "longitude"), "customer_code")
     w = Window.partitionBy("segment").orderBy("sequence_id")
-    leg = planar(F.col("latitude"), F.col("longitude"), F.lag("latitude").over(w), F.lag("longitude").over(w))
+    leg = planar_distance(F.col("latitude"), F.col("longitude"), F.lag("latitude").over(w), F.lag("longitude").over(w))
     legs = located.select("segment", "sequence_id", "customer_code", leg.alias("leg"))
     total = F.coalesce(F.sum("leg").over(Window.partitionBy("segment")), F.lit(0.0))
     return legs.select("segment", "sequence_id", "customer_code", "leg", total.alias("route_length"))

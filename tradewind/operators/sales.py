@@ -16,6 +16,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradewind.functions.columns import month_name
 from tradewind.functions.stats import exact_median, exact_percentiles, join_null_safe
 from tradewind.operators.prep import percent_of_total, scalar_total, unique_customers
 
@@ -117,7 +118,7 @@ def sales_by_month_name(lines: DataFrame) -> DataFrame:
     """Net amount per English month name, years merged."""
     return (
         lines.where(F.col("invoice_date").isNotNull())
-        .groupBy(F.date_format("invoice_date", "MMMM").alias("month_name"))
+        .groupBy(month_name("invoice_date").alias("month_name"))
         .agg(F.sum("net_amount").alias("net_amount"))
     )
 
@@ -162,6 +163,16 @@ def monthly_category_sales(lines: DataFrame, year: int) -> DataFrame:
     )
 
 
+def category_month_pivot(lines: DataFrame) -> DataFrame:
+    """The wide form of the category x month matrix: one column per month 1-12 plus a row total."""
+    dated = lines.where(F.col("invoice_date").isNotNull()).select(
+        "category", F.month("invoice_date").alias("month"), "net_amount"
+    )
+    wide = dated.groupBy("category").pivot("month", list(range(1, 13))).agg(F.sum("net_amount"))
+    totals = dated.groupBy("category").agg(F.sum("net_amount").alias("total"))
+    return wide.join(totals, wide["category"].eqNullSafe(totals["category"])).drop(totals["category"])
+
+
 def category_month_matrix(lines: DataFrame) -> DataFrame:
     """Category x month-of-year cells with category, month and grand totals."""
     dated = lines.where(F.col("invoice_date").isNotNull()).select(

@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradewind import schemas
@@ -55,3 +56,10 @@ def read_recommendations(spark: SparkSession, path: str, columns: Sequence[str]
 
 def read_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return read_csv_table(spark, path, schema)
+
+
+def read_rules(spark: SparkSession, path: str) -> DataFrame:
+    """Read a rule export back: text sides and numbered columns as text, metrics as doubles."""
+    raw = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
+    metrics = {"antecedent_support", "consequent_support", "support", "confidence", "lift", "leverage", "conviction"}
+    return raw.select(*[F.col(c).cast("double").alias(c) if c in metrics else F.col(c) for c in raw.columns])
