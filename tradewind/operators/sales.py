@@ -71,7 +71,7 @@ def invoice_stats(groups: DataFrame, keys: Sequence[str], lines: DataFrame, medi
         F.count(F.lit(1)).alias("invoices"),
         F.sum("inv_qty").alias("qty_sum"),
         F.avg("inv_qty").alias("qty_mean"),
-        F.sum("inv_amount").alias("amount_sum"),
+        F.sum("inv_amount").cast("decimal(28,4)").alias("amount_sum"),
     )
     return _with_medians(base, per_invoice, keys, medians)
 
@@ -252,7 +252,7 @@ def _leveled_table(
     keys = ["level", *hierarchy]
     exp = _levels(lines.select(*hierarchy, "invoice_id", "net_amount"), hierarchy, level_sets)
     per_invoice = exp.groupBy(*keys, "invoice_id").agg(F.sum("net_amount").alias("_net"))
-    amounts = per_invoice.groupBy(*keys).agg(F.sum("_net").alias("net_amount"))
+    amounts = per_invoice.groupBy(*keys).agg(F.sum("_net").cast("decimal(28,4)").alias("net_amount"))
     stats = invoice_stats(per_invoice, keys, lines, medians)
     out = join_null_safe(amounts, stats, keys, "left")
     return percent_of_total(out, "net_amount", scalar_total(lines, "net_amount"))
