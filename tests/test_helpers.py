@@ -50,3 +50,13 @@ def test_rule_export_reads_back(spark, sf001):
     assert back.count() == rows.count()
     assert dict(back.dtypes)["lift"] == "double"
     assert "antecedents_0" in back.columns and "consequent" in back.columns
+
+
+def test_revenue_and_year_filter(spark):
+    df = spark.createDataFrame(
+        [(2.0, 10.0, Decimal("1.5"), "2022-03-01"), (-1.0, 10.0, Decimal("0"), "2021-12-31"), (None, 5.0, Decimal("0"), None)],
+        "qty double, unit_price double, discount decimal(18,4), d string",
+    ).withColumn("invoice_date", F.to_date("d"))
+    revenue = [r.revenue for r in prep.with_revenue(df).collect()]
+    assert revenue == [18.5, -10.0, None]
+    assert [r.d for r in prep.filter_year(df, 2022).collect()] == ["2022-03-01"]

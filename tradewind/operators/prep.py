@@ -11,23 +11,6 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-LINE_COLUMNS = [
-    "line_id",
-    "invoice_id",
-    "invoice_date",
-    "customer_code",
-    "product_code",
-    "qty",
-    "net_amount",
-    "discount",
-    "unit_price",
-    "product_name",
-    "category",
-    "subcategory",
-    "extracted_at",
-]
 
 # Customer attributes each sales line takes from the customer master.
 FACT_ATTRIBUTES = ["dc_code", "salesman_code", "region", "province", "district"]
@@ -187,10 +170,6 @@ def scalar_total(df: DataFrame, measure: str) -> Column:
     return df.select(F.sum(measure)).scalar()
 
 
-def to_double(c: str) -> Column:
-    return F.col(c).cast(T.DoubleType())
-
-
 def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int | None = None, alias: str = "rank") -> DataFrame:
     """Number rows from 1 within each ``keys`` group by ``order``; keep the first ``k`` when given.
 
