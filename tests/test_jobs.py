@@ -27,3 +27,29 @@ def test_nightly_batch_rerun_gives_identical_exports(spark, data_root):
     assert recs.count() == len(first["recommendations"])
     route = read_csv_table(spark, os.path.join(out, "route_plan"), schemas.CUSTOMER_POINTS)
     assert route.where("customer_code IS NULL").count() == 0
+
+
+def test_large_basket_job_reads_json_config_and_writes_flat_export(spark, data_root):
+    import json
+
+    from tradewind.plans import rules
+
+    data_dir = os.path.join(data_root, "sf0.01")
+    folder = tempfile.mkdtemp(prefix="tw-large-")
+    config_path = os.path.join(folder, "mba_config.json")
+    out = os.path.join(folder, "mba_rules")
+    with open(config_path, "w", encoding="utf-8") as f:
+        json.dump({"min_lift": 2, "min_confidence": 0.5,
+                   "transaction_file_name": os.path.join(data_dir, "invoice_lines.parquet"),
+                   "output_file_name": out}, f)
+    config = rules.LargeBasketConfig.from_json(spark, config_path)
+    assert (config.min_lift, config.min_confidence, config.output_file_name) == (2.0, 0.5, out)
+    result = rules.run_large_basket_job(spark, config)
+    rules.run_large_basket_job(spark, config)
+    export = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(out)
+    assert export.count() == result.count()
+    longest = result.selectExpr("max(size(antecedents)) AS a").first().a
+    assert [c for c in export.columns if c.startswith("antecedents_") and c != "antecedents_text"] == [
+        f"antecedents_{i}" for i in range(longest)
+    ]
+    assert "con_totals_0" in export.columns and "antecedents" not in export.columns
