@@ -64,6 +64,27 @@ def test_recommendation_export_round_trip(spark, sf001):
         assert x.cosine_similarity == pytest.approx(y.cosine_similarity, rel=1e-12, abs=1e-12)
 
 
+def _land(lines, landing, months, start):
+    for i, m in enumerate(months, start=start):
+        tmp = os.path.join(landing, f"tmp{i}")
+        lines.where(F.month("extracted_at") == m).coalesce(1).write.parquet(tmp)
+        src = [p for p in os.listdir(tmp) if p.endswith(".parquet")][0]
+        os.rename(os.path.join(tmp, src), os.path.join(landing, f"invoice_lines_{i:02d}.parquet"))
+
+
+def test_daily_dc_sales_resumes_and_updates_late_days(spark, odd):
+    lines = spark.read.parquet(os.path.join(odd, "invoice_lines.parquet"))
+    master = spark.read.parquet(os.path.join(odd, "customer_master.parquet"))
+    landing = tempfile.mkdtemp(prefix="tw-landing-")
+    base = tempfile.mkdtemp(prefix="tw-daily-")
+    table, ckpt = os.path.join(base, "table"), os.path.join(base, "checkpoint")
+    _land(lines, landing, [2, 3, 4], 0)
+    st.daily_dc_sales(spark, landing, master, table, ckpt)
+    _land(lines, landing, [5, 6, 7, 8, 9], 3)
+    result = st.daily_dc_sales(spark, landing, master, table, ckpt)
+    assert_same(result, odd, reference_sql("stream_daily_dc_sales"))
+
+
 def test_ingest_resumes_without_loss_or_copies(spark, odd):
     lines = spark.read.parquet(os.path.join(odd, "invoice_lines.parquet"))
     landing = tempfile.mkdtemp(prefix="tw-landing-")
