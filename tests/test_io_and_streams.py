@@ -138,3 +138,15 @@ def test_approx_invoice_quantiles_within_rank_tolerance(spark, odd):
             target = -(-int(p * n * 1000) // 1000)
             ranks = [i + 1 for i, v in enumerate(values) if v == q]
             assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n + 1
+
+
+def test_product_totals_resume_across_waves(spark, odd):
+    lines = spark.read.parquet(os.path.join(odd, "invoice_lines.parquet"))
+    landing = tempfile.mkdtemp(prefix="tw-landing-")
+    base = tempfile.mkdtemp(prefix="tw-products-")
+    table, ckpt = os.path.join(base, "table"), os.path.join(base, "checkpoint")
+    _land(lines, landing, [2, 3], 0)
+    st.product_totals(spark, landing, table, ckpt)
+    _land(lines, landing, [4, 5, 6, 7, 8, 9], 2)
+    result = st.product_totals(spark, landing, table, ckpt)
+    assert_same(result, odd, reference_sql("stream_product_totals"))
