@@ -8,7 +8,8 @@ that may reach the threshold are compared exactly.
 Groups can be huge, so pairs inside a group are never listed.  Each round,
 the members of a bucket are compared with one chosen member; those linked
 become one component, and buckets inside one component are done.  Only members
-that no round could link are compared with all others of their bucket.
+that no round could link are compared with all others of their bucket: as
+pairs in small buckets, as blocks of bounded size in large ones.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ SHINGLE = 5
 MINIMA, BAND = 128, 4
 LONGS = MINIMA * 4 // 64
 PIVOT_ROUNDS = 3
+#: Buckets of more members are compared in blocks, which yield links and not pairs.
+PAIRED_MEMBERS, BLOCK = 32, 300
 #: Five standard deviations of the estimate below the threshold of 0.75.
 LEAST_ESTIMATE = 0.55
 #: Rows of (key, doc_id) that are surely small enough for every executor; more are shuffled.
@@ -154,6 +157,49 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return common.where(F.lit(100) * F.col("n") >= F.lit(percent) * (F.col("sizes") - F.col("n")))
 
 
+def links_between(
+    left: list[np.ndarray], left_labels: np.ndarray, right: list[np.ndarray], right_labels: np.ndarray, percent: int
+) -> set[tuple[int, int]]:
+    """Pairs of different labels that similar enough sets of two blocks link."""
+    sizes = np.array([len(x) for x in right])
+    values, owners = np.concatenate(right), np.repeat(np.arange(len(right)), sizes)
+    order = np.argsort(values, kind="stable")
+    values, owners = values[order], owners[order]
+    found: set[tuple[int, int]] = set()
+    for shingled, label in zip(left, left_labels.tolist(), strict=True):
+        if (right_labels == label).all():
+            continue
+        low, high = np.searchsorted(values, shingled), np.searchsorted(values, shingled, "right")
+        count = high - low
+        at = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+        common = np.bincount(owners[at], minlength=len(right))
+        close = (100 * common >= percent * (len(shingled) + sizes - common)) & (right_labels != label)
+        found.update((min(label, x), max(label, x)) for x in set(right_labels[close].tolist()))
+    return found
+
+
+def block_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (labels ``a``, ``b``) within large buckets: ``band``, ``key``, ``label``, and the bucket's ``size``."""
+    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    dealt = members.withColumn("block", F.pmod(F.xxhash64("key"), blocks).cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    dealt = dealt.withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")})
+
+    def compare(group: pa.Table) -> pa.Table:
+        labels, block = group["label"].to_numpy(), group["block"].to_numpy()
+        every = [x.values.to_numpy() for x in group["shingles"]]
+        first, last = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
+        i, j = group["i"][0].as_py(), group["j"][0].as_py()
+        found: set[tuple[int, int]] = set()
+        if i == j or block.min() != block.max():
+            few, many = sorted((first, last), key=lambda x: len(set(labels[x].tolist())), reverse=True)
+            found = links_between([every[k] for k in few], labels[few], [every[k] for k in many], labels[many], percent)
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+    full = dealt.join(sets, "key").select("band", "i", "j", "block", "label", "shingles")
+    return full.groupBy("band", "i", "j").applyInArrow(compare, "a long, b long").distinct()
+
+
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     """Components of documents whose shingle sets have a similarity of ``percent`` or more.
 
@@ -188,26 +234,32 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         scored = pairs.join(a, "a").join(b, "b").withColumn("estimate", estimate("bits_a", "bits_b"))
         return scored.where(F.col("estimate") >= LEAST_ESTIMATE - (75 - percent) / 100).drop("bits_a", "bits_b")
 
-    def merged(members: DataFrame, pairs: DataFrame) -> DataFrame:
-        links = saved(confirmed(pairs, sets, percent).select(F.col("la").alias("a"), F.col("lb").alias("b")).distinct(), "links")
+    def confirmed_links(pairs: DataFrame) -> DataFrame:
+        return confirmed(pairs, sets, percent).select(F.col("la").alias("a"), F.col("lb").alias("b")).distinct()
+
+    def merged(members: DataFrame, links: DataFrame) -> DataFrame:
+        links = saved(links, "links")
         if links.isEmpty():
             return members
         roots = components(links).withColumnRenamed("node", "label")
         return saved(members.join(roots, "label", "left").select("band", "key", F.coalesce("root", "label").alias("label")), "members")
 
     def unsettled(members: DataFrame) -> DataFrame:
+        size = F.count("*").alias("size")
         chosen = F.min(F.struct(F.xxhash64("key", F.lit(turn)).alias("turn"), "key", "label")).alias("pivot")
-        return members.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high"), chosen).where("low < high")
+        return members.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high"), size, chosen).where("low < high")
 
     for turn in range(PIVOT_ROUNDS):
         pivots = unsettled(members).select("band", F.col("pivot.key").alias("b"), F.col("pivot.label").alias("lb"))
         pairs = members.join(pivots, "band").where("label != lb").select(F.col("key").alias("a"), F.col("label").alias("la"), "b", "lb").distinct()
         best = likely(pairs).groupBy("a", "la").agg(F.max_by(F.struct("b", "lb"), "estimate").alias("best"))
-        members = merged(members, best.select("a", "la", "best.b", "best.lb"))
-    left = saved(members.join(unsettled(members).select("band"), "band"), "unsettled")
-    a, b = (left.select("band", F.col("key").alias(k), F.col("label").alias(f"l{k}")) for k in "ab")
-    rest = a.join(b, "band").where("la < lb").drop("band").distinct()
-    members = merged(members, likely(rest))
+        members = merged(members, confirmed_links(best.select("a", "la", "best.b", "best.lb")))
+    left = saved(members.join(unsettled(members).select("band", "size"), "band"), "unsettled")
+    few = left.where(F.col("size") <= PAIRED_MEMBERS)
+    a, b = (few.select("band", F.col("key").alias(k), F.col("label").alias(f"l{k}")) for k in "ab")
+    rest = likely(a.join(b, "band").where("la < lb").drop("band").distinct())
+    large = block_links(left.where(F.col("size") > PAIRED_MEMBERS), sets, percent)
+    members = merged(members, confirmed_links(rest).union(large))
 
     labels = members.select("key", "label").distinct()
     labelled = classes.join(labels, "key", "left").withColumn("label", F.coalesce("label", "key"))
