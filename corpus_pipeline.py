@@ -44,9 +44,9 @@ def drop_test_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """``doc_id``, token ids, their number, and whether they decode to the text's exact bytes."""
     ranks = bpe.read_ranks(queries.tokenizer_dir())
-    encoded = docs.select("doc_id", "text", bpe.encode(F.col("text"), ranks).alias("ids"))
-    exact = bpe.decode(F.col("ids"), ranks) == F.encode(F.coalesce("text", F.lit("")), "UTF-8")
-    return encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), exact.alias("exact"))
+    encoded = docs.select("doc_id", "text", bpe.round_trip(F.col("text"), ranks).alias("tokens"))
+    exact = F.col("tokens.decoded") == F.encode(F.coalesce("text", F.lit("")), "UTF-8")
+    return encoded.select("doc_id", "tokens.ids", F.size("tokens.ids").cast("long").alias("n_tokens"), exact.alias("exact"))
 
 
 STAGES = [

@@ -7,6 +7,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 import tiktoken
 from pyspark.sql import Column
@@ -44,11 +45,10 @@ def safe_pieces(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
     yield text[at:]
 
 
-def encode_text(encoding: tiktoken.Encoding, text: str) -> list[int]:
-    ids: list[int] = []
-    for piece in safe_pieces(text):
-        ids += encoding.encode_ordinary(piece)
-    return ids
+def encode_text(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    """Token ids as a compact array; lists of Python numbers would take nine times the memory."""
+    found = [encoding.encode_to_numpy(piece, disallowed_special=()) for piece in safe_pieces(text)]
+    return np.concatenate(found).astype(np.int32)
 
 
 def encode(text: Column, ranks: str) -> Column:
@@ -80,6 +80,23 @@ def decode(ids: Column, ranks: str) -> Column:
     return data(ids)
 
 
+def round_trip(text: Column, ranks: str) -> Column:
+    """``struct<ids, decoded>``: token ids of each whole text and the bytes they decode to.
+
+    Both steps run in one Python worker, text by text.  Null counts as empty.
+    """
+
+    @F.pandas_udf("ids array<int>, decoded binary")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoding = _encoding(ranks)
+        for texts in batches:
+            ids = [encode_text(encoding, t or "") for t in texts]
+            decoded = [encoding.decode_bytes(i.tolist()) for i in ids]
+            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": pd.Series(decoded, dtype=object)})
+
+    return both(text)
+
+
 def read_ranks(folder: str, name: str = "byte_bpe_50k.tiktoken") -> str:
     """Content of a rank file, read once where the job starts and sent to the tasks."""
     with open(f"{folder}/{name}", encoding="ascii") as file:

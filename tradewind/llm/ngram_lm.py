@@ -1,6 +1,7 @@
 """Stupid-backoff language-model scores, computed relationally.
 
-Words are hashed to 2**20 ids, so one count for each id fits every task.
+Words are hashed to 2**22 ids, so one count for each id fits every task; words that
+share an id share its counts.
 Bigrams are counted in a table partitioned by their hash, which is joined to
 the bigrams of each document and summed per document.  Bigrams of the very
 commonest words would fill single partitions; they are counted in a small
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tradewind.llm.hashing import WHITE, codes_of, pieces, words
 
-BITS = 20
+BITS = 22
 COMMON = 256
 BACKOFF = 0.4
 #: Documents in which the commonest words are looked up.  The choice sets only how bigrams are counted.
@@ -34,8 +36,16 @@ def word_ids(text: str | None) -> np.ndarray:
     return np.concatenate(found).astype(np.int64)
 
 
-def _common_pairs(ids: np.ndarray, rank: np.ndarray) -> np.ndarray:
+@lru_cache(maxsize=2)
+def _ranks(common: tuple[int, ...]) -> np.ndarray:
+    rank = np.full(1 << BITS, -1, np.int32)
+    rank[list(common)] = np.arange(len(common))
+    return rank
+
+
+def _common_pairs(ids: np.ndarray, common: tuple[int, ...]) -> np.ndarray:
     """Number of each bigram of two common words, -1 for other bigrams."""
+    rank = _ranks(common)
     first, second = rank[ids[:-1]], rank[ids[1:]]
     return np.where((first >= 0) & (second >= 0), first * COMMON + second, -1)
 
@@ -44,26 +54,25 @@ def _common_pairs(ids: np.ndarray, rank: np.ndarray) -> np.ndarray:
 class Counts:
     """Corpus counts that every task holds: of word ids and of bigrams of common words."""
 
-    single: np.ndarray
+    log_single: np.ndarray
+    log_all: float
     pair: np.ndarray
-    rank: np.ndarray
+    common: tuple[int, ...]
 
     def backoff(self, second: np.ndarray) -> np.ndarray:
         """Log score of words after a context they never follow elsewhere."""
-        return np.log(BACKOFF * np.maximum(self.single[second], 1) / max(1, self.single.sum()))
+        return self.log_single[second] + (np.log(BACKOFF) - self.log_all)
 
     def gain(self, first: np.ndarray, second: np.ndarray, count: np.ndarray) -> np.ndarray:
         """What a bigram found ``count`` times in the corpus scores above backing off."""
-        return np.log(count / np.maximum(self.single[first], 1)) - self.backoff(second)
+        return np.log(count) - self.log_single[first] - self.backoff(second)
 
 
 def count_words(docs: DataFrame) -> Counts:
     """Count all words, and the bigrams of common words, of every text."""
     ids = [word_ids(t.as_py()) for t in docs.select("text").limit(COMMON_SAMPLE).toArrow()["text"]]
     seen = np.bincount(np.concatenate([np.zeros(0, np.int64), *ids]), minlength=1 << BITS)
-    rank = np.full(1 << BITS, -1, np.int64)
-    top = np.argsort(-seen, kind="stable")[:COMMON]
-    rank[top] = np.arange(COMMON)
+    common = tuple(np.argsort(-seen, kind="stable")[:COMMON].tolist())
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((1 << BITS) + COMMON**2, np.int64)
@@ -71,7 +80,7 @@ def count_words(docs: DataFrame) -> Counts:
             for text in batch.column(0):
                 found = word_ids(text.as_py())
                 np.add.at(total, found, 1)
-                pairs = _common_pairs(found, rank)
+                pairs = _common_pairs(found, common)
                 np.add.at(total, pairs[pairs >= 0] + (1 << BITS), 1)
         rows = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(total[rows])], ["id", "n"])
@@ -79,7 +88,8 @@ def count_words(docs: DataFrame) -> Counts:
     counted = docs.select("text").mapInArrow(partial, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
     total = np.zeros((1 << BITS) + COMMON**2, np.int64)
     total[counted["id"].to_numpy()] = counted["n"].to_numpy()
-    return Counts(total[: 1 << BITS], total[1 << BITS :], rank)
+    single = total[: 1 << BITS]
+    return Counts(np.log(np.maximum(single, 1)).astype(np.float32), float(np.log(max(1, single.sum()))), total[1 << BITS :], common)
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -93,13 +103,14 @@ def score_documents(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     counts = count_words(docs)
+    common, shared = counts.common, docs.sparkSession.sparkContext.broadcast(counts)  # 16 MB at any corpus size
 
     def rare_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, sizes, repeats = [np.zeros(0, np.int64)], [], [np.zeros(0, np.int64)]
             for text in batch.column(1):
                 ids = word_ids(text.as_py())
-                rare = _common_pairs(ids, counts.rank) < 0
+                rare = _common_pairs(ids, common) < 0
                 key, n = np.unique((ids[:-1] << BITS | ids[1:])[rare], return_counts=True)
                 keys.append(key)
                 repeats.append(n)
@@ -112,14 +123,17 @@ def score_documents(docs: DataFrame) -> DataFrame:
 
     @F.pandas_udf("score double, n_words long")
     def local(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        counts = shared.value
         for texts in batches:
             rows = []
             for text in texts:
                 ids = word_ids(text)
                 score = counts.backoff(ids).sum() - (np.log(BACKOFF) if len(ids) else 0)  # the first has no context
-                pair, at, n = np.unique(_common_pairs(ids, counts.rank), return_index=True, return_counts=True)
-                elsewhere = (pair >= 0) & (counts.pair[pair] > n)
-                at, n, pair = at[elsewhere], n[elsewhere], pair[elsewhere]
+                pairs = _common_pairs(ids, common)
+                places = np.flatnonzero(pairs >= 0)
+                pair, first, n = np.unique(pairs[places], return_index=True, return_counts=True)
+                elsewhere = counts.pair[pair] > n
+                at, n, pair = places[first[elsewhere]], n[elsewhere], pair[elsewhere]
                 score += (n * counts.gain(ids[at], ids[at + 1], counts.pair[pair])).sum()
                 rows.append((float(score), len(ids)))
             yield pd.DataFrame(rows, columns=["score", "n_words"])
@@ -127,7 +141,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     @F.pandas_udf("double")
     def gain(key: pd.Series, count: pd.Series) -> pd.Series:
         k = key.to_numpy()
-        return pd.Series(counts.gain(k >> BITS, k & ((1 << BITS) - 1), count.to_numpy()))
+        return pd.Series(shared.value.gain(k >> BITS, k & ((1 << BITS) - 1), count.to_numpy()))
 
     # one exchange by the bigram's hash serves the count table and the join
     bigrams = docs.mapInArrow(rare_bigrams, "key long not null, doc_id long, n long not null").repartition("key")

@@ -38,13 +38,12 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Byte-level BPE ids of every document, and digests of them and of the text they decode to."""
     ranks = bpe.read_ranks(tokenizer_dir())
-    encoded = table(spark, data_dir, "documents").select("doc_id", bpe.encode(F.col("text"), ranks).alias("ids"))
-    decoded = encoded.select("doc_id", "ids", bpe.decode(F.col("ids"), ranks).alias("decoded"))
-    return decoded.select(
+    encoded = table(spark, data_dir, "documents").select("doc_id", bpe.round_trip(F.col("text"), ranks).alias("tokens"))
+    return encoded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.size("tokens.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("tokens.ids", " "), 256).alias("ids_sha256"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
     )
 
 
