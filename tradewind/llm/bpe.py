@@ -21,6 +21,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: the two pattern libraries only.
 SAFE_CUT = re.compile(r"(?<=[^\s\x1c-\x1f\x85])(?=[ \t\r\n])")
 PIECE_CHARS = 200_000
+#: Texts whose results are held at once.
+SLICE = 100
 
 
 def parse_ranks(lines: str) -> dict[bytes, int]:
@@ -90,9 +92,10 @@ def round_trip(text: Column, ranks: str) -> Column:
     def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoding = _encoding(ranks)
         for texts in batches:
-            ids = [encode_text(encoding, t or "") for t in texts]
-            decoded = [encoding.decode_bytes(i.tolist()) for i in ids]
-            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": pd.Series(decoded, dtype=object)})
+            for at in range(0, len(texts), SLICE):
+                ids = [encode_text(encoding, t or "") for t in texts.iloc[at : at + SLICE]]
+                decoded = [encoding.decode_bytes(i.tolist()) for i in ids]
+                yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": pd.Series(decoded, dtype=object)})
 
     return both(text)
 
