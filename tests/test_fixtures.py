@@ -132,3 +132,19 @@ def test_widen_pads_to_longest_list(lines):
     for r in wide.collect():
         ants = [r.antecedents_0, r.antecedents_1]
         assert ants[0] is not None and (ants[1] is None or ants[1] > ants[0])
+
+
+def test_province_tiers_ignore_row_order(spark):
+    amounts = [1, 2, 4, 7, 11, 30, 33, 41, 90, 95, 120, 300]
+    rows = [(f"p{i}", Decimal(a)) for i, a in enumerate(amounts)]
+    found = []
+    for parts, order in ((1, rows), (5, rows[::-1]), (3, rows[::2] + rows[1::2])):
+        facts = spark.createDataFrame(order, "province string, net_amount decimal(18,4)").repartition(parts)
+        found.append(sorted((r.province, r.tier, r.tiers) for r in sales.province_tiers(facts).collect()))
+    assert found[0] == found[1] == found[2]
+    tiers = {p: t for p, t, _ in found[0]}
+    groups = {}
+    for p, a in rows:
+        groups.setdefault(tiers[p], []).append(float(a))
+    means = {t: sum(v) / len(v) for t, v in groups.items()}
+    assert all(min(means, key=lambda t: abs(means[t] - a)) == tiers[p] for p, a in ((p, float(a)) for p, a in rows))

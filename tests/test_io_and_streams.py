@@ -140,3 +140,22 @@ def test_product_totals_resume_across_waves(spark, odd):
     _land(lines, landing, [4, 5, 6, 7, 8, 9], 2)
     result = st.product_totals(spark, landing, table, ckpt)
     assert_same(result, odd, reference_sql("stream_product_totals"))
+
+
+@pytest.mark.parametrize("layout", ["folder", "replaced"])
+def test_streams_match_the_source_in_any_layout(spark, odd, layout):
+    lines = spark.read.parquet(os.path.join(odd, "invoice_lines.parquet"))
+    landing, base = tempfile.mkdtemp(prefix="tw-landing-"), tempfile.mkdtemp(prefix="tw-layout-")
+    name = os.path.join(landing, "invoice_lines.parquet")
+    if layout == "folder":  # part files, latest lines first
+        lines.repartitionByRange(4, F.col("extracted_at").desc()).write.parquet(name)
+    else:  # tonight's extract takes the place of yesterday's, under its name
+        for rows in (lines.where(F.month("extracted_at") < 5), lines):
+            parts = tempfile.mkdtemp(prefix="tw-parts-") + "/out"
+            rows.coalesce(1).write.parquet(parts)
+            os.replace(next(os.path.join(parts, f) for f in os.listdir(parts) if f.endswith(".parquet")), name)
+            st.ingest_lines(spark, landing, f"{base}/table", f"{base}/checkpoint")
+            st.product_totals(spark, landing, f"{base}/products", f"{base}/products-checkpoint")
+    assert_same(st.ingest_lines(spark, landing, f"{base}/table", f"{base}/checkpoint"), odd, reference_sql("stream_invoice_ingest"))
+    totals = st.product_totals(spark, landing, f"{base}/products", f"{base}/products-checkpoint")
+    assert_same(totals, odd, reference_sql("stream_product_totals"))

@@ -110,17 +110,6 @@ def test_route_plan_shape(spark, data_root):
         assert len(seg) <= 45
 
 
-def test_learned_routes_visit_every_stop(spark, data_root):
-    data_dir = os.path.join(data_root, "sf0.01")
-    learned = plans.learned_segment_routes(spark, data_dir).toPandas()
-    fixed = plans.segment_routes(spark, data_dir).toPandas()
-    assert sorted(learned.customer_code) == sorted(fixed.customer_code)
-    for _, seg in learned.groupby("segment"):
-        assert sorted(seg.sequence_id) == list(range(len(seg)))
-    again = plans.learned_segment_routes(spark, data_dir).toPandas()
-    key = ["segment", "sequence_id"]
-    assert learned.sort_values(key).customer_code.tolist() == again.sort_values(key).customer_code.tolist()
-
 
 def test_signature_ties_take_lowest_code(spark):
     profile = spark.createDataFrame(

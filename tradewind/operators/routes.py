@@ -7,17 +7,11 @@ raw degrees: ``sqrt(dlat^2 + dlon^2)``.
 The visiting order is an open path with no depot: start at the lowest
 customer code, then repeatedly go to the nearest unvisited member (ties to
 the lowest code).  It is built inside the JVM with higher-order functions over
-the segment's member list.  A reinforcement-learning router that learns the
-order from stop-to-stop rewards, one Q-table per segment, is available as
-``learned_routes``; its greedy policy converges to the same nearest-stop rule.
+the segment's member list.
 """
 
 from __future__ import annotations
 
-import zlib
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -104,73 +98,3 @@ def route_plan(stops: DataFrame, stamped: DataFrame, routes: DataFrame, recs: Da
         "customer_code", "latitude", "longitude", "salesman_code", "segment", "sequence_id",
         "product_code", "product_name", "category", "subcategory", "slot", "product_reco",
     )
-
-
-# ---------------------------------------------------------------- learned router
-
-
-def _q_route(coords: np.ndarray, episodes: int, seed: int, alpha: float = 0.5, gamma: float = 0.95) -> list[int]:
-    """Q-learning over stop-to-stop moves; returns the greedy route from stop 0.
-
-    State is the current stop, an action the next unvisited stop, and the
-    reward minus the distance travelled.  Exploration decays geometrically.
-    """
-    n = len(coords)
-    if n == 1:
-        return [0]
-    dist = np.sqrt(((coords[:, None, :] - coords[None, :, :]) ** 2).sum(axis=2))
-    q = np.zeros((n, n))
-    rng = np.random.default_rng(seed)
-    eps, decay, eps_min = 1.0, 0.999, 0.01
-    for _ in range(episodes):
-        s = int(rng.integers(n))
-        visited = np.zeros(n, dtype=bool)
-        visited[s] = True
-        while not visited.all():
-            options = np.nonzero(~visited)[0]
-            if rng.random() < eps:
-                a = int(rng.choice(options))
-            else:
-                a = int(options[np.argmax(q[s, options])])
-            visited[a] = True
-            rest = np.nonzero(~visited)[0]
-            future = q[a, rest].max() if rest.size else 0.0
-            q[s, a] += alpha * (-dist[s, a] + gamma * future - q[s, a])
-            s = a
-            eps = max(eps_min, eps * decay)
-    route, visited = [0], np.zeros(n, dtype=bool)
-    visited[0] = True
-    while not visited.all():
-        options = np.nonzero(~visited)[0]
-        a = int(options[np.argmax(q[route[-1], options])])
-        visited[a] = True
-        route.append(a)
-    return route
-
-
-def learned_routes(stops: DataFrame, episodes: int = 1000) -> DataFrame:
-    """Visiting order learned per segment by a seeded Q-learning agent.
-
-    Each segment (at most 45 stops) is one pandas task; segments are solved
-    in parallel.  The seed derives from the segment label, so reruns repeat.
-    """
-
-    def learn(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("customer_code").reset_index(drop=True)
-        coords = pdf[["latitude", "longitude"]].to_numpy(dtype=float)
-        segment = pdf["segment"].iloc[0]
-        order = _q_route(coords, episodes, zlib.crc32(segment.encode("utf-8")))
-        leg = [None] + [float(np.hypot(*(coords[b] - coords[a]))) for a, b in zip(order, order[1:])]
-        total = float(sum(x for x in leg if x is not None))
-        return pd.DataFrame(
-            {
-                "segment": segment,
-                "customer_code": pdf["customer_code"].to_numpy()[order],
-                "sequence_id": np.arange(len(order), dtype=np.int32),
-                "leg": leg,
-                "route_length": total,
-            }
-        )
-
-    schema = "segment string, customer_code string, sequence_id int, leg double, route_length double"
-    return stops.select("segment", "customer_code", "latitude", "longitude").groupBy("segment").applyInPandas(learn, schema)

@@ -9,10 +9,10 @@ lines; medians are exact (see ``tradewind.functions.stats``).
 
 from __future__ import annotations
 
+import math
+from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -316,66 +316,58 @@ def province_map(facts: DataFrame, master: DataFrame) -> DataFrame:
     return amounts.join(places, "province", "left").select("province", "net_amount", "latitude", "longitude")
 
 
-def _calinski_harabasz(total_ss: float, within_ss: float, n: int, k: int) -> float:
-    if within_ss <= 0:
-        return float("inf")
-    return ((total_ss - within_ss) / (k - 1)) / (within_ss / (n - k))
+def best_splits(values: list[float], counts: list[int], most: int) -> list[tuple[float, list[int]]]:
+    """Least within-group sum of squares of ascending ``values`` in 1 to ``most`` runs, and where the runs start."""
+    total, square, weight = [0.0], [0.0], [0]
+    for v, n in zip(values, counts):
+        total.append(total[-1] + n * v)
+        square.append(square[-1] + n * v * v)
+        weight.append(weight[-1] + n)
+
+    def spread(i: int, j: int) -> float:
+        return max(0.0, square[j] - square[i] - (total[j] - total[i]) ** 2 / (weight[j] - weight[i]))
+
+    size = len(values)
+    best = [(spread(0, j), [0]) for j in range(1, size + 1)]
+    found = [best[-1]]
+    for k in range(2, most + 1):
+        best = [
+            min((best[i - 1][0] + spread(i, j), best[i - 1][1] + [i]) for i in range(k - 1, j)) if j >= k else (math.inf, [])
+            for j in range(1, size + 1)
+        ]
+        found.append(best[-1])
+    return found
 
 
-def province_tiers(facts: DataFrame, k: int | None = None, max_k: int = 10, seed: int = 7) -> DataFrame:
-    """Sales tiers of provinces by one-dimensional k-means on their summed amount.
+def province_tiers(facts: DataFrame, k: int | None = None, max_k: int = 10) -> DataFrame:
+    """Sales tiers of provinces: the best one-dimensional clusters of their summed amounts.
 
     With ``k`` unset, the number of tiers is the first local maximum of the
-    Calinski-Harabasz index over 2..``max_k``.  Tiers are numbered by
-    ascending centre, so more sales never means a lower tier.  The input is
-    one row per province (a fixed, small dimension); MLlib fits each ``k``.
+    Calinski-Harabasz index over 2..``max_k``; fewer than three provinces are
+    one tier.  Tiers are numbered by ascending mean, so more sales never means a
+    lower tier.  There are 77 provinces at any data size, so their sums are
+    split on the driver, exactly; the order of rows has no influence.
+    Provinces without any amount are in the lowest tier.
     """
-    amounts = (
-        facts.where(F.col("province").isNotNull())
-        .groupBy("province")
-        .agg(F.sum("net_amount").alias("net_amount"))
-    )
-    feats = VectorAssembler(inputCols=["x"], outputCol="features").transform(
-        amounts.withColumn("x", F.col("net_amount").cast("double"))
-    ).persist()
-    summary = feats.agg(
-        F.count(F.lit(1)).alias("n"), F.count_distinct("x").alias("d"), F.var_pop("x").alias("v")
-    ).first()
-    n, distinct = int(summary["n"]), int(summary["d"])
-    total_ss = float(summary["v"] or 0.0) * n
-    upper = min(max_k, distinct, max(n - 1, 1))
-
-    def fit(kk: int):
-        model = KMeans(k=kk, seed=seed, maxIter=300, tol=0.0, initMode="k-means||").fit(feats)
-        return model, float(model.summary.trainingCost)
-
-    model = None
-    if k is None:
-        if n >= 3 and upper >= 2:
-            best, best_score = None, None
-            for kk in range(2, upper + 1):
-                candidate, cost = fit(kk)
-                score = _calinski_harabasz(total_ss, cost, n, kk)
-                if best_score is not None and score < best_score:
+    amounts = facts.where(F.col("province").isNotNull()).groupBy("province").agg(F.sum("net_amount").alias("net_amount"))
+    sums = Counter(r["net_amount"] for r in amounts.collect() if r["net_amount"] is not None)
+    ordered, n = sorted(sums), sum(sums.values())
+    most = min(k or max_k, len(ordered) if k else min(len(ordered), n - 1))
+    starts = [0]
+    if ordered and most > 1 and (k or n >= 3):
+        centre = float(sum(v * c for v, c in sums.items())) / n  # smaller numbers lose fewer digits
+        splits = best_splits([float(v) - centre for v in ordered], [sums[v] for v in ordered], most)
+        starts = splits[-1][1]
+        if k is None:
+            whole, last = splits[0][0], -1.0
+            for tiers, (within, at) in enumerate(splits[1:], start=2):
+                score = (whole - within) / (tiers - 1) / (within / (n - tiers)) if within > 0 else math.inf
+                if score < last:
                     break
-                best, best_score = candidate, score
-            model = best
-    elif min(k, distinct) > 1:
-        model = fit(min(k, distinct))[0]
-
-    if model is None:
-        return amounts.select(
-            "province", "net_amount", F.lit(1).alias("tier"), F.lit(1).alias("tiers")
-        )
-    centres = sorted((float(c[0]), i) for i, c in enumerate(model.clusterCenters()))
-    order = {i: rank + 1 for rank, (_, i) in enumerate(centres)}
-    mapping = F.create_map(*[x for i, r in order.items() for x in (F.lit(i), F.lit(r))])
-    return model.transform(feats).select(
-        "province",
-        "net_amount",
-        mapping[F.col("prediction")].cast("int").alias("tier"),
-        F.lit(len(centres)).cast("int").alias("tiers"),
-    )
+                starts, last = at, score
+    bounds = F.array(*(F.lit(ordered[i]) for i in starts[1:])) if len(starts) > 1 else None
+    tier = F.lit(1) if bounds is None else F.coalesce(F.size(F.filter(bounds, lambda b: b <= F.col("net_amount"))), F.lit(0)) + 1
+    return amounts.select("province", "net_amount", tier.cast("int").alias("tier"), F.lit(len(starts)).cast("int").alias("tiers"))
 
 
 # ---------------------------------------------------------------- rankings

@@ -92,14 +92,6 @@ def stop_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return rt.stop_recommendations(_stamped(stops, vectors, lines), sim.recommendations(lines, recommend.TOP_K))
 
 
-def learned_segment_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Visiting order per fixed segment learned by the Q-learning router."""
-    stops, _, _ = _fixed(spark, data_dir)
-    return rt.learned_routes(stops)
-
-
-# ---------------------------------------------------------------- jobs
-
 
 def build_route_plan(points: DataFrame, lines: DataFrame, recs: DataFrame) -> DataFrame:
     """Capped k-means segments, nearest-neighbour routes and ten pitch slots per stop."""

@@ -1,25 +1,24 @@
 """Structured Streaming over the nightly invoice-line extract.
 
-Lines arrive as Parquet files in a landing folder, in extraction order.  A
-line may be delivered twice (an exact copy with the same ``line_id``): the
-streams drop such copies with a watermark on ``extracted_at`` (the
-arrival time, not the invoice date), so lines that arrive weeks after their
-invoice date are never dropped as late.
-
-Every query checkpoints to the shared folder and runs with an
-``availableNow`` trigger, so a run stopped part-way resumes from its last
-committed batch.  Sinks never double rows on a replay:
-
-* the ingested lines go to Spark's file sink, which is exactly-once;
-* per-group results go to an append-only changelog keyed by batch id, and
-  readers take each group's row of the highest batch, so a replayed batch
-  only repeats identical rows.
+Lines arrive as Parquet files or folders of part files, in any order.  A line
+may be delivered twice (an exact copy with the same ``line_id``), so each batch
+appends only lines that the table doesn't hold yet.  That check also makes a
+replayed batch harmless: a run stopped part-way resumes without lost or
+doubled rows, and no state grows in the stream.
+
+The file source reads each file name once.  After the stream has caught up,
+lines of files that were replaced under their old name are appended too.
+
+Totals are recomputed from the stored lines for the groups that a batch
+touches, and appended to a table.  Stored lines are never removed, so a
+group's row with most lines is its latest.
 """
 
 from __future__ import annotations
 
 import os
 import zlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +27,7 @@ from tradewind import schemas
 from tradewind.operators.prep import unique_customers
 from tradewind.session import shared_dir
 
-DEDUP_DELAY = "7 days"
+LINE_FILES = "invoice_lines*.parquet"
 
 
 def stream_folder(spark: SparkSession, name: str, source: str) -> str:
@@ -38,84 +37,94 @@ def stream_folder(spark: SparkSession, name: str, source: str) -> str:
     return os.path.join(os.path.dirname(shared_dir(spark).rstrip("/")), "streams", f"{name}-{tag}")
 
 
-def read_line_stream(
-    spark: SparkSession, source_dir: str, file_glob: str = "invoice_lines*.parquet", max_files: int = 1
-) -> DataFrame:
-    """Invoice-line files landing in ``source_dir``, oldest first, as a stream."""
-    return (
-        spark.readStream.schema(schemas.INVOICE_LINES)
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", max_files)
-        .parquet(source_dir)
-    )
-
-
-def drop_redeliveries(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Keep the first delivery of each ``line_id``; state is kept for ``delay`` of arrival time."""
-    return stream.withWatermark("extracted_at", delay).dropDuplicatesWithinWatermark(["line_id"])
+def read_line_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Invoice-line files, and part files in folders named like them, as a stream."""
+    return spark.readStream.schema(schemas.INVOICE_LINES).parquet(f"{source_dir}/{LINE_FILES}")
 
 
-def _run(writer, checkpoint: str) -> None:
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+def append_new(lines: DataFrame, table: str) -> None:
+    """Append the lines whose ``line_id`` the table lacks.
 
+    Copies carry the same extraction time, so only stored lines of the batch's
+    extraction times are looked through.
+    """
+    spark = lines.sparkSession
+    span = lines.agg(F.min("extracted_at").alias("low"), F.max("extracted_at").alias("high")).first()
+    stored = spark.read.schema(schemas.INVOICE_LINES).parquet(table)
+    if span["low"] is not None:
+        stored = stored.where(F.col("extracted_at").isNull() | F.col("extracted_at").between(span["low"], span["high"]))
+    known = stored.select("line_id")
+    new = lines.dropDuplicates(["line_id"]).join(known, lines["line_id"].eqNullSafe(known["line_id"]), "left_anti")
+    new.write.mode("append").parquet(table)
+
+
+def ingest_lines(
+    spark: SparkSession,
+    source_dir: str,
+    table: str,
+    checkpoint: str,
+    then: Callable[[DataFrame, DataFrame], None] | None = None,
+) -> DataFrame:
+    """Bring the lines table up to date with the source folder, and return it.
 
-def ingest_lines(spark: SparkSession, source_dir: str, table: str, checkpoint: str, **source) -> DataFrame:
-    """Append newly landed lines to the lines table, dropping re-deliveries."""
-    lines = drop_redeliveries(read_line_stream(spark, source_dir, **source))
-    _run(lines.writeStream.format("parquet").outputMode("append").option("path", table), checkpoint)
+    ``then`` gets each batch and the stored lines, after the batch was stored.
+    """
+    spark.createDataFrame([], schemas.INVOICE_LINES).write.mode("ignore").parquet(table)
+
+    def store(lines: DataFrame, _: int = 0) -> None:
+        append_new(lines, table)
+        if then is not None:
+            then(lines, spark.read.schema(schemas.INVOICE_LINES).parquet(table))
+
+    stream = read_line_stream(spark, source_dir).writeStream.foreachBatch(store)
+    stream.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+    source = spark.read.schema(schemas.INVOICE_LINES).parquet(f"{source_dir}/{LINE_FILES}")
+    known = spark.read.schema(schemas.INVOICE_LINES).parquet(table).select("line_id")
+    replaced = source.join(known, source["line_id"].eqNullSafe(known["line_id"]), "left_anti")
+    if not replaced.isEmpty():
+        store(replaced.checkpoint())  # what is new must not change while it is being stored
     return spark.read.schema(schemas.INVOICE_LINES).parquet(table)
 
 
-def _changelog_writer(table: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(table)
+def keep_totals(table: str, keys: list[str], total: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, DataFrame], None]:
+    """Recompute ``total`` (by ``keys``, with a count ``lines``) for the groups that a batch touches."""
 
-    return write
+    def update(batch: DataFrame, stored: DataFrame) -> None:
+        touched = batch.select(*keys).distinct()
+        same = [stored[k].eqNullSafe(touched[k]) for k in keys]
+        total(stored.join(touched, same, "left_semi")).write.mode("append").parquet(table)
+
+    return update
 
 
 def read_latest(spark: SparkSession, table: str, keys: list[str], values: list[str]) -> DataFrame:
-    """Each group's values from its highest batch in a changelog table."""
-    log = spark.read.parquet(table)
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
+    """Each group's values from its row with most lines."""
+    latest = spark.read.parquet(table).groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("lines")).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
-def daily_dc_sales(
-    spark: SparkSession, source_dir: str, master: DataFrame, table: str, checkpoint: str, **source
-) -> DataFrame:
+def daily_dc_sales(spark: SparkSession, source_dir: str, master: DataFrame, table: str, checkpoint: str) -> DataFrame:
     """Daily net amount and lines per DC, late lines updating their own invoice day."""
-    lines = drop_redeliveries(read_line_stream(spark, source_dir, **source))
     centres = unique_customers(master.select("line_id", "customer_code", "dc_code")).select("customer_code", "dc_code")
-    per_day = (
-        lines.join(centres, "customer_code", "left")
-        .groupBy("invoice_date", "dc_code")
-        .agg(F.sum("net_amount").alias("net_amount"), F.count(F.lit(1)).alias("lines"))
-    )
-    _run(per_day.writeStream.outputMode("update").foreachBatch(_changelog_writer(table)), checkpoint)
-    return read_latest(spark, table, ["invoice_date", "dc_code"], ["net_amount", "lines"])
 
+    def total(lines: DataFrame) -> DataFrame:
+        per_day = lines.join(centres, "customer_code", "left").groupBy("invoice_date", "dc_code")
+        return per_day.agg(F.sum("net_amount").alias("net_amount"), F.count(F.lit(1)).alias("lines"))
 
-def product_totals(spark: SparkSession, source_dir: str, table: str, checkpoint: str, **source) -> DataFrame:
-    """Running net amount, quantity and distinct invoices per product.
+    ingest_lines(spark, source_dir, f"{table}/lines", checkpoint, keep_totals(f"{table}/totals", ["invoice_date"], total))
+    return read_latest(spark, f"{table}/totals", ["invoice_date", "dc_code"], ["net_amount", "lines"])
 
-    Sums come from the de-duplicated lines; the invoice count from a second
-    stream keeping each (product, invoice) pair once.  Both keep per-product
-    changelogs, joined when read.
-    """
-    lines = drop_redeliveries(read_line_stream(spark, source_dir, **source)).where(F.col("product_code").isNotNull())
-    sums = lines.groupBy("product_code").agg(F.sum("net_amount").alias("net_amount"), F.sum("qty").alias("qty"))
-    _run(sums.writeStream.outputMode("update").foreachBatch(_changelog_writer(table + "/sums")), checkpoint + "/sums")
-    pairs = read_line_stream(spark, source_dir, **source).where(F.col("product_code").isNotNull())
-    invoices = pairs.dropDuplicates(["product_code", "invoice_id"]).groupBy("product_code").agg(
-        F.count(F.lit(1)).alias("invoices")
-    )
-    _run(
-        invoices.writeStream.outputMode("update").foreachBatch(_changelog_writer(table + "/invoices")),
-        checkpoint + "/invoices",
-    )
-    totals = read_latest(spark, table + "/sums", ["product_code"], ["net_amount", "qty"])
-    counts = read_latest(spark, table + "/invoices", ["product_code"], ["invoices"])
-    return totals.join(counts, "product_code", "full").select("product_code", "net_amount", "qty", "invoices")
+
+def product_totals(spark: SparkSession, source_dir: str, table: str, checkpoint: str) -> DataFrame:
+    """Running net amount, quantity and distinct invoices per product."""
+
+    def total(lines: DataFrame) -> DataFrame:
+        return lines.where("product_code is not null").groupBy("product_code").agg(
+            F.sum("net_amount").alias("net_amount"),
+            F.sum("qty").alias("qty"),
+            F.count_distinct("invoice_id").alias("invoices"),
+            F.count(F.lit(1)).alias("lines"),
+        )
+
+    ingest_lines(spark, source_dir, f"{table}/lines", checkpoint, keep_totals(f"{table}/totals", ["product_code"], total))
+    return read_latest(spark, f"{table}/totals", ["product_code"], ["net_amount", "qty", "invoices"])
