@@ -118,7 +118,7 @@ def test_languages_are_told_apart(spark, docs):
 def test_toxic_sentences_are_found():
     rng = random.Random(1)
     clean = [". ".join(" ".join(rng.choices("the a of in tree house road".split(), k=8)) for _ in range(6)) for _ in range(400)]
-    toxic = [t + ". the tree zorgling" + rng.choice(["", "s", "ish"]) + " house" for t in clean[:200]]
+    toxic = [t + ". the tree zorgling" + rng.choice("aeiou") + rng.choice("bdfgk") + " house" for t in clean[:200]]
     model = toxicity.train(toxic + clean[200:], [1] * 200 + [0] * 200)
     score, sentences = model.judge("A road. What a zorglingic house! The tree.")
     assert score > 0.7 and sentences == ["What a zorglingic house!"]

@@ -90,7 +90,10 @@ class LanguageModel:
 
 def _bags(examples: list[np.ndarray]) -> np.ndarray:
     """Each example's share of every bucket: multiplied with the embeddings, their average."""
-    return np.stack([np.bincount(x, minlength=1 << BITS) / max(1, len(x)) for x in examples]).astype(np.float32)
+    bags = np.zeros((len(examples), 1 << BITS), np.float32)
+    for bag, x in zip(bags, examples, strict=True):
+        bag[:] = np.bincount(x, minlength=1 << BITS) / max(1, len(x))
+    return bags
 
 
 def train(
@@ -140,15 +143,17 @@ def train(
     table = emb @ out
     if not len(held):
         return LanguageModel(names, table, bias)
-    z = np.concatenate([_bags([fragment(data[i]) for i in held]) @ table + bias for _ in range(3)])
-    truth = np.tile(y[held], 3)
+    held = np.tile(held, 3)
+    parts = [held[i : i + batch] for i in range(0, len(held), batch)]
+    z = np.concatenate([_bags([fragment(data[i]) for i in rows]) @ table + bias for rows in parts])
+    truth = y[held]
 
     def loss(t: float) -> float:
         return -np.log(softmax(z / t)[np.arange(len(truth)), truth] + 1e-12).mean()
 
     temperature = float(min(np.geomspace(0.05, 5, 60), key=loss))
     model = LanguageModel(names, table, bias, temperature)
-    scores = [model.probabilities(texts[i]).max() for i in held if has_letters(texts[i])]
+    scores = [model.probabilities(texts[i]).max() for i in set(held.tolist()) if has_letters(texts[i])]
     least = min(0.5, float(np.quantile(scores, rejected_share))) if scores else 0.0
     return LanguageModel(names, table, bias, temperature, least)
 
