@@ -31,7 +31,7 @@ def sentence_features(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     bounds = np.unique(np.concatenate([[0], ends, [len(codes)]]))
     sentence = np.searchsorted(bounds, found.starts, "right") - 1
     _, once = np.unique(sentence << BITS | buckets[:, 0], return_index=True)
-    return buckets[once], sentence[once], bounds
+    return buckets[once].astype(np.int32), sentence[once].astype(np.int32), bounds
 
 
 def sigmoid(z: np.ndarray) -> np.ndarray:
