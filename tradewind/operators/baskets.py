@@ -126,7 +126,7 @@ def frequent_itemsets(
 # ---------------------------------------------------------------- rules
 
 
-def association_rules(itemsets: DataFrame, n_baskets: int, max_len: int | None = None) -> DataFrame:
+def association_rules(itemsets: DataFrame, n_baskets: int) -> DataFrame:
     """Every split ``A -> C`` of every frequent itemset of two or more items.
 
     A bit mask over the sorted items picks the antecedent; the consequent is
@@ -135,8 +135,6 @@ def association_rules(itemsets: DataFrame, n_baskets: int, max_len: int | None =
     ``n``, ``n_a`` and ``n_c`` for exact threshold checks.
     """
     sets = itemsets.where(F.col("length") >= 2)
-    if max_len:
-        sets = sets.where(F.col("length") <= max_len)
     def bit(i: Column) -> Column:
         return F.pow(F.lit(2), i).cast("long")
 
@@ -195,6 +193,44 @@ def filter_rules(
     return rules.where(keep).orderBy(F.col("lift").desc(), "antecedents", "consequents")
 
 
+def rule_trend(rules: DataFrame, lines: DataFrame) -> DataFrame:
+    """Support and lift of each rule among the baskets of every month.
+
+    A basket belongs to the month of its invoice's earliest date; undated ones
+    to none.  Equal baskets of a month are counted first and then matched once,
+    by a set's first item.  Lift is null where a side doesn't occur.
+    """
+    baskets = (
+        lines.groupBy("invoice_id")
+        .agg(F.array_sort(F.collect_set("product_code")).alias("items"), F.min("invoice_date").alias("_first"))
+        .where((F.size("items") > 0) & F.col("_first").isNotNull())
+        .groupBy(F.trunc("_first", "month").alias("month"), "items")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    months = baskets.groupBy("month").agg(F.sum("_n").alias("baskets"))
+    calendar = months.agg(F.collect_list(F.struct("month", "baskets"))).scalar()
+    both = F.array_sort(F.concat("antecedents", "consequents"))
+    sets = rules.select(F.explode(F.array("antecedents", "consequents", both)).alias("_set")).distinct()
+    found = (
+        baskets.withColumn("_item", F.explode("items"))
+        .join(sets.withColumn("_item", F.get("_set", F.lit(0))), "_item")
+        .where(F.size(F.array_except("_set", "items")) == 0)
+        .groupBy("_set", "month")
+        .agg(F.sum("_n").alias("_n"))
+    )
+    trend = rules.withColumn("_both", both).withColumn("_month", F.explode(calendar)).select("*", "_month.*")
+    for side, count in [("antecedents", "n_a"), ("consequents", "n_c"), ("_both", "n")]:
+        counts = found.select(F.col("_set").alias(side), "month", F.col("_n").alias(count))
+        trend = trend.join(counts, [side, "month"], "left")
+    n, n_a, n_c, total = (F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in ("n", "n_a", "n_c", "baskets"))
+    support = n / total
+    return trend.select(
+        "antecedents", "consequents", "month", "baskets",
+        support.alias("support"),
+        F.try_divide(support, (n_a / total) * (n_c / total)).alias("lift"),
+    )
+
+
 def explode_consequents(rules: DataFrame) -> DataFrame:
     """One row per consequent item; metrics stay those of the whole rule."""
     rows = rules.select("*", F.posexplode("consequents").alias("_pos", "consequent"))

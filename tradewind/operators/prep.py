@@ -21,6 +21,11 @@ def revenue_col() -> Column:
     return F.col("unit_price") * F.col("qty") - F.col("discount").cast("double")
 
 
+def revenue_sum() -> Column:
+    """Total line revenue, the same in any row order: each line is a decimal before it is added."""
+    return F.sum(revenue_col().cast("decimal(28,6)"))
+
+
 def with_revenue(lines: DataFrame) -> DataFrame:
     return lines.withColumn("revenue", revenue_col())
 

@@ -76,6 +76,55 @@ def route_lengths(routes: DataFrame, stops: DataFrame) -> DataFrame:
     return legs.select("segment", "sequence_id", "customer_code", "leg", total.alias("route_length"))
 
 
+def territory_balance(segments: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per salesman: segment sizes, mean distance to the centre, and route lengths."""
+    stops = segments.select("customer_code", "segment").join(customers, "customer_code")
+    lengths = route_lengths(sequence_routes(stops), stops).groupBy("segment").agg(F.max("route_length").alias("length"))
+    sizes = segments.groupBy("salesman_code", "segment").agg(F.count(F.lit(1)).alias("members"), F.sum("distance").alias("far"))
+    return sizes.join(lengths, "segment").groupBy("salesman_code").agg(
+        F.sum("members").alias("customers"),
+        F.count(F.lit(1)).cast("int").alias("segments"),
+        F.min("members").alias("smallest_segment"),
+        F.max("members").alias("largest_segment"),
+        (F.sum("far") / F.sum("members")).alias("mean_distance"),
+        F.sum("length").alias("route_length"),
+        F.min("length").alias("shortest_route"),
+        F.max("length").alias("longest_route"),
+    )
+
+
+def route_savings(stops: DataFrame, visits: DataFrame) -> DataFrame:
+    """What the planned visiting order costs: its daily paths against nearest-neighbour ones.
+
+    A day's stops are the segment's customers with a planned, numbered visit
+    by their own salesman, each at its lowest number.  Lengths are summed over
+    days; segments without stops have 0.
+    """
+    planned = visits.where((F.col("plan") == 1) & F.col("seq_no").isNotNull() & F.col("date_plan").isNotNull())
+    daily = (
+        planned.groupBy("customer_code", "salesman_code", "date_plan")
+        .agg(F.min("seq_no").alias("seq_no"))
+        .join(stops, ["customer_code", "salesman_code"])
+        .select(
+            F.struct("segment", "date_plan").alias("segment"), "customer_code", "latitude", "longitude",
+            F.struct("seq_no", "customer_code").alias("sequence_id"),
+        )
+    )
+
+    def length(routes: DataFrame, name: str) -> DataFrame:
+        legs = route_lengths(routes, stops)
+        return legs.groupBy("segment.segment").agg(
+            F.count_distinct("segment.date_plan").alias("days"),
+            F.count(F.lit(1)).alias("stops"),
+            F.coalesce(F.sum("leg"), F.lit(0.0)).alias(name),
+        )
+
+    by_plan = length(daily.select("segment", "customer_code", "sequence_id"), "planned_length")
+    by_distance = length(sequence_routes(daily), "nearest_length").select("segment", "nearest_length")
+    found = stops.select("segment").distinct().join(by_plan, "segment", "left").join(by_distance, "segment", "left").na.fill(0)
+    return found.withColumn("saving", F.round(F.col("planned_length") - F.col("nearest_length"), 6))
+
+
 def stop_recommendations(stamped: DataFrame, recs: DataFrame, slots: int = SLOTS) -> DataFrame:
     """Ten ranked products per stop from its segment's signature product, 0 when absent."""
     per_slot = stamped.select(

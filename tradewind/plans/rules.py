@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from tradewind.operators import baskets as mb
 from tradewind.operators import prep
-from tradewind.session import export_root
+from tradewind.session import export_root, shared_dir
 from tradewind.sources.exports import write_csv_export
-from tradewind.sources.tables import Tables, read_invoice_lines
+from tradewind.sources.tables import Tables, read_invoice_lines, table_path
 
 NIGHTLY_SUPPORT, NIGHTLY_CONFIDENCE, NIGHTLY_LIFT = 0.05, 0.5, 2.0
 LARGE_SUPPORT, LARGE_MIN_ITEMS, LARGE_ITEM_SHARE = 0.03, 10, 0.05
@@ -52,8 +52,10 @@ def mine_rules(
     return mb.filter_rules(rules, confidence, lift, lift_floor)
 
 
-def nightly_rules(lines: DataFrame) -> DataFrame:
-    return mine_rules(mb.invoice_baskets(lines), NIGHTLY_SUPPORT, NIGHTLY_CONFIDENCE, NIGHTLY_LIFT)
+def nightly_rules(
+    lines: DataFrame, support: float = NIGHTLY_SUPPORT, confidence: float = NIGHTLY_CONFIDENCE, lift: float = NIGHTLY_LIFT
+) -> DataFrame:
+    return mine_rules(mb.invoice_baskets(lines), support, confidence, lift)
 
 
 def product_net_totals(lines: DataFrame) -> DataFrame:
@@ -68,12 +70,12 @@ def product_revenue_totals(lines: DataFrame) -> DataFrame:
     return (
         lines.where(F.col("product_code").isNotNull())
         .groupBy("product_code")
-        .agg(F.bround(F.sum(prep.revenue_col()), 2).cast("decimal(28,2)").alias("total"))
+        .agg(F.bround(prep.revenue_sum(), 2).cast("decimal(28,2)").alias("total"))
     )
 
 
-def enriched_nightly_rules(lines: DataFrame) -> DataFrame:
-    rules = _public(nightly_rules(lines))
+def enriched_nightly_rules(lines: DataFrame, *thresholds: float) -> DataFrame:
+    rules = _public(nightly_rules(lines, *thresholds))
     return mb.enrich_rules(rules, prep.product_dimension(lines), product_net_totals(lines), "total")
 
 
@@ -161,10 +163,29 @@ def rules_export_frame(rows: DataFrame, list_columns: list[str]) -> DataFrame:
     return mb.widen(text, list_columns)
 
 
-def nightly_rules_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Mine the nightly rules, write the export one row per consequent item, return the rows."""
+def rule_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Support and lift of each nightly rule in every month, to see which associations are seasonal."""
     lines = _lines(spark, data_dir)
-    rows = consequent_rows(enriched_nightly_rules(lines)).persist()
+    shared_dir(spark)  # the rules are mined once and kept there
+    rules = nightly_rules(lines).select("antecedents", "consequents").checkpoint()
+    return mb.rule_trend(rules, lines)
+
+
+def nightly_rules_job(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    support: float = NIGHTLY_SUPPORT,
+    confidence: float = NIGHTLY_CONFIDENCE,
+    lift: float = NIGHTLY_LIFT,
+    fmt: str = "parquet",
+) -> DataFrame:
+    """Mine the nightly rules, write the export one row per consequent item, return the rows.
+
+    ``fmt`` is the format of the extract, ``parquet`` or ``csv``.
+    """
+    lines = read_invoice_lines(spark, table_path(data_dir, "invoice_lines", fmt), fmt)
+    rows = consequent_rows(enriched_nightly_rules(lines, support, confidence, lift)).persist()
     out = os.path.join(out_dir or export_root(spark), "rules")
     export = rules_export_frame(
         rows, ["antecedents", "consequents", "ant_names", "ant_categories", "ant_subcategories", "ant_totals"]

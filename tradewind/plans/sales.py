@@ -41,7 +41,7 @@ def product_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = Tables(spark, data_dir).invoice_lines.where(F.col("product_code").isNotNull())
     return lines.groupBy("product_code").agg(
         F.bround(F.sum("net_amount"), 2).cast("decimal(28,2)").alias("net_total"),
-        F.bround(F.sum(prep.revenue_col()), 2).alias("revenue_total"),
+        F.bround(prep.revenue_sum(), 2).cast("double").alias("revenue_total"),
     )
 
 

@@ -87,6 +87,20 @@ def route_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     return rt.route_lengths(rt.sequence_routes(stops), stops)
 
 
+def territory_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per salesman, how evenly capped segments split the territory."""
+    points, lines = _inputs(spark, data_dir)
+    vectors = sg.customer_vectors(points, lines)
+    segments = sg.capped_segments(vectors, sg.territory_kmeans(vectors)).checkpoint()
+    return rt.territory_balance(segments, sg.territory_customers(points, lines))
+
+
+def route_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per segment, the length of the planned daily visiting orders against nearest-neighbour ones."""
+    stops, _, _ = _fixed(spark, data_dir)
+    return rt.route_savings(stops, Tables(spark, data_dir).visit_plans)
+
+
 def stop_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     stops, vectors, lines = _fixed(spark, data_dir)
     return rt.stop_recommendations(_stamped(stops, vectors, lines), sim.recommendations(lines, recommend.TOP_K))

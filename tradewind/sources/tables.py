@@ -124,7 +124,13 @@ def _cast_text(col, data_type):
         return col
     if isinstance(data_type, T.LongType):
         # Integers exported by float-typed columns look like "123.0".
-        return F.coalesce(col.try_cast("bigint"), col.try_cast("double").cast("bigint"))
+        number = col.try_cast("double")
+        return (
+            F.when(col.isNull() | (F.trim(col) == ""), F.lit(None).cast("bigint"))
+            .when(col.try_cast("bigint").isNotNull(), col.try_cast("bigint"))
+            .when(number == F.floor(number), number.try_cast("bigint"))
+            .otherwise(F.raise_error(F.concat(F.lit("not a whole number: "), col)).cast("bigint"))
+        )
     if isinstance(data_type, T.TimestampType):
         return F.to_timestamp(col)
     return col.cast(data_type)
