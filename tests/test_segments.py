@@ -65,7 +65,9 @@ def test_nearest_neighbour_route_fixture(spark):
 def test_kmeans_fixed_point_laws(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.01")
     vectors = plans.customer_vectors(spark, data_dir)
+    cached = spark.sparkContext._jsc.getPersistentRDDs().size()
     assignment, _ = sg.territory_kmeans(vectors)
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() <= cached
     vec = vectors.toPandas()
     asg = assignment.toPandas()
     assert asg.customer_code.is_unique

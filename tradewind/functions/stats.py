@@ -2,7 +2,8 @@
 
 Spark's exact ``percentile``/``median`` aggregates merge every distinct value
 of a group in one task.  One product holds a tenth of all lines here, so the
-library finds exact quantiles in three passes instead:
+library finds exact quantiles in three passes instead, for any number of
+columns and quantiles at once:
 
 1. per group, ``percentile_approx`` brackets each wanted rank: the values at
    ``p - eps`` and ``p + eps`` (``eps`` a few times the sketch's rank error);
@@ -34,107 +35,101 @@ def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str], prefix
     return cond
 
 
-def exact_percentiles(
+def _with_group_facts(df: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``df`` with its group's row of ``facts`` as the struct ``_f``.
+
+    Without keys there is one row of numbers, which is fetched and planned as literals.
+    """
+    if not keys:
+        only = facts.first()
+        return df.withColumn("_f", F.struct(*[F.lit(only[c]).cast(t).alias(c) for c, t in facts.dtypes]))
+    row = F.struct(*[c for c in facts.columns if c not in keys])
+    return join_null_safe(df, facts.select(*keys, row.alias("_f")), keys, "inner")
+
+
+def exact_quantiles(
     df: DataFrame,
     keys: Sequence[str],
-    value: str,
-    probs: Mapping[str, float],
+    wanted: Mapping[str, tuple[str, float]],
     accuracy: int = DEFAULT_ACCURACY,
 ) -> DataFrame:
-    """Exact linearly interpolated quantiles of ``value`` per ``keys`` group.
-
-    The ``p`` quantile of ``n`` sorted non-null values sits at position
-    ``(n - 1) * p`` (0-based), interpolating between its two neighbours, so
-    ``p = 0.5`` is the median (middle value or mean of the two middle ones).
-    Keys compare null-safe: a null key is a group of its own.  Returns one row
-    per group with at least one non-null value, and one double column per
-    entry of ``probs``; groups without values have no row.
+    """Exact linearly interpolated quantiles per ``keys`` group.
+
+    ``wanted`` maps each result column to its ``(value column, p)``.  The ``p``
+    quantile of ``n`` sorted non-null values sits at position ``(n - 1) * p``
+    (0-based), interpolating between its two neighbours, so ``p = 0.5`` is the
+    median (middle value or mean of the two middle ones).  Keys compare
+    null-safe: a null key is a group of its own.  Returns one row per group
+    with a value in any of the columns; a quantile of no values is null.
+    Without keys there is always one row, and the first two passes run at once.
     """
-    keys = list(keys)
-    names = list(probs)
-    ps = [float(probs[n]) for n in names]
-    eps = 3.0 / accuracy
-    v = df.select(*[F.col(k) for k in keys], F.col(value).alias("_v")).where(F.col("_v").isNotNull())
+    keys, names = list(keys), list(wanted)
+    columns = list(dict.fromkeys(column for column, _ in wanted.values()))
+    value = {name: f"_v{columns.index(wanted[name][0])}" for name in names}
+    v = df.select(*keys, *[F.col(c).cast("double").alias(f"_v{j}") for j, c in enumerate(columns)])
+    v = v.where(F.coalesce(*[F.col(f"_v{j}") for j in range(len(columns))]).isNotNull())
 
-    bounds = []
-    for p in ps:
-        bounds += [max(0.0, p - eps), min(1.0, p + eps)]
-    approx = F.percentile_approx("_v", F.array(*[F.lit(b) for b in bounds]), accuracy)
-    stats = v.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), approx.alias("_br"))
+    # Pass 1: values per column, and a bracket around every wanted rank.
+    eps = 3.0 / accuracy
+    sketches, brackets = [], []
+    for j, c in enumerate(columns):
+        bounds = []
+        for i, name in enumerate(names):
+            if wanted[name][0] == c:
+                p = wanted[name][1]
+                brackets += [F.col(f"_q{j}")[len(bounds)].alias(f"lo{i}"), F.col(f"_q{j}")[len(bounds) + 1].alias(f"hi{i}")]
+                brackets.append(F.col(f"_n{j}").alias(f"n{i}"))
+                bounds += [F.lit(max(0.0, p - eps)), F.lit(min(1.0, p + eps))]
+        sketches.append(F.count(f"_v{j}").alias(f"_n{j}"))
+        sketches.append(F.percentile_approx(f"_v{j}", F.array(*bounds), accuracy).alias(f"_q{j}"))
+    facts = v.groupBy(*keys).agg(*sketches).select(*keys, *brackets)
 
     # Pass 2: counts below and inside every bracket.
-    s2 = stats.select(*[F.col(k).alias(f"_s{k}") for k in keys], "_n", "_br")
-    joined = v.join(s2, _null_safe_on(v, s2, keys, "_s"), "inner")
-    aggs = [F.first("_n").alias("_n"), F.first("_br").alias("_br")]
-    for i in range(len(ps)):
-        lo = F.col("_br")[2 * i]
-        hi = F.col("_br")[2 * i + 1]
-        aggs.append(F.sum(F.when(F.col("_v") < lo, 1).otherwise(0)).alias(f"_below{i}"))
-        aggs.append(F.sum(F.when(F.col("_v").between(lo, hi), 1).otherwise(0)).alias(f"_inside{i}"))
-    counts = joined.groupBy(*[f"_s{k}" for k in keys]).agg(*aggs)
-
-    brackets = []
-    for i, p in enumerate(ps):
-        pos = (F.col("_n") - 1).cast("double") * F.lit(p)
-        r_lo = F.floor(pos).cast("long") + 1
-        r_hi = F.least(r_lo + 1, F.col("_n"))
-        below = F.col(f"_below{i}")
-        ok = (below < r_lo) & (below + F.col(f"_inside{i}") >= r_hi)
-        brackets.append(
-            F.struct(
-                F.lit(i).alias("i"),
-                F.when(ok, F.col("_br")[2 * i]).alias("lo"),
-                F.when(ok, F.col("_br")[2 * i + 1]).alias("hi"),
-                F.when(ok, below).otherwise(F.lit(0)).alias("below"),
-                r_lo.alias("r_lo"),
-                r_hi.alias("r_hi"),
-                (pos - F.floor(pos)).alias("frac"),
-            )
+    counts = [F.first(f"_f.{c}").alias(c) for c in facts.columns if c not in keys]
+    for i, name in enumerate(names):
+        x, lo, hi = F.col(value[name]), F.col(f"_f.lo{i}"), F.col(f"_f.hi{i}")
+        counts.append(F.count(F.when(x < lo, 1)).alias(f"below{i}"))
+        counts.append(F.count(F.when(x.between(lo, hi), 1)).alias(f"inside{i}"))
+    counted = _with_group_facts(v, facts, keys).groupBy(*keys).agg(*counts)
+
+    ranks = []
+    for i, name in enumerate(names):
+        n, below = F.col(f"n{i}"), F.col(f"below{i}")
+        position = (n - 1).cast("double") * F.lit(float(wanted[name][1]))
+        first = F.floor(position).cast("long") + 1
+        second = F.least(first + 1, n)
+        holds = (below < first) & (below + F.col(f"inside{i}") >= second)
+        ranks += [
+            F.when(holds, F.col(f"lo{i}")).alias(f"lo{i}"),
+            F.when(holds, F.col(f"hi{i}")).alias(f"hi{i}"),
+            F.when(holds, below).otherwise(F.lit(0)).alias(f"below{i}"),
+            first.alias(f"first{i}"),
+            second.alias(f"second{i}"),
+            (position - F.floor(position)).alias(f"part{i}"),
+        ]
+    plan = counted.select(*keys, *ranks)
+
+    # Pass 3: rank only the values inside a bracket; equal values collapse first.
+    inside = []
+    for i, name in enumerate(names):
+        x, lo, hi = F.col(value[name]), F.col(f"_f.lo{i}"), F.col(f"_f.hi{i}")
+        entry = F.struct(
+            F.lit(i).alias("_i"), x.alias("_v"),
+            *[F.col(f"_f.{c}{i}").alias(f"_{c}") for c in ("below", "first", "second", "part")],
         )
-    plan = counts.select(*[f"_s{k}" for k in keys], F.array(*brackets).alias("_brk"))
-
-    # Pass 3: rank only the values inside a bracket.
-    sel = v.join(plan, _null_safe_on(v, plan, keys, "_s"), "inner").select(
-        *keys,
-        "_v",
-        F.explode(
-            F.filter(
-                "_brk",
-                lambda b: (b["lo"].isNull() | (F.col("_v") >= b["lo"]))
-                & (b["hi"].isNull() | (F.col("_v") <= b["hi"])),
-            )
-        ).alias("_b"),
-    )
-    # Ties collapse first: each distinct value inside a bracket carries its
-    # count, and cumulative counts give the rank range it covers.
-    counted = sel.groupBy(*keys, F.col("_b.i").alias("_i"), "_v").agg(
-        F.count(F.lit(1)).alias("_c"), F.first("_b").alias("_b")
-    )
+        inside.append(F.when(x.isNotNull() & (lo.isNull() | x.between(lo, hi)), entry))
+    fields = ["_i", "_v", "_below", "_first", "_second", "_part"]
+    chosen = _with_group_facts(v, plan, keys).select(*keys, F.inline(F.array_compact(F.array(*inside))))
+    distinct = chosen.groupBy(*keys, *fields).agg(F.count(F.lit(1)).alias("_c"))
     w = Window.partitionBy(*keys, "_i").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counted.withColumn("_last", F.col("_b.below") + F.sum("_c").over(w))
-    ranked = ranked.withColumn("_first", F.col("_last") - F.col("_c") + 1)
-
-    def covers(rank):
-        return (F.col("_first") <= rank) & (rank <= F.col("_last"))
-
-    vd = F.col("_v").cast("double")
-    per_prob = ranked.groupBy(*keys, "_i").agg(
-        F.max(F.when(covers(F.col("_b.r_lo")), vd)).alias("_vlo"),
-        F.max(F.when(covers(F.col("_b.r_hi")), vd)).alias("_vhi"),
-        F.first("_b.frac").alias("_frac"),
-    )
-    q = F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))
-    out = per_prob.groupBy(*keys).agg(
-        *[F.max(F.when(F.col("_i") == i, q)).alias(name) for i, name in enumerate(names)]
-    )
-    return out
-
-
-def exact_median(
-    df: DataFrame, keys: Sequence[str], value: str, alias: str, accuracy: int = DEFAULT_ACCURACY
-) -> DataFrame:
-    """Exact median per group: the middle value, or the mean of the two middle ones."""
-    return exact_percentiles(df, keys, value, {alias: 0.5}, accuracy)
+    ranked = distinct.withColumn("_to", F.col("_below") + F.sum("_c").over(w))
+
+    def at(rank: str) -> Column:
+        return F.max(F.when(F.col(rank).between(F.col("_to") - F.col("_c") + 1, F.col("_to")), F.col("_v")))
+
+    pairs = ranked.groupBy(*keys, "_i").agg(at("_first").alias("_lower"), at("_second").alias("_upper"), F.first("_part").alias("_part"))
+    quantile = F.col("_lower") + F.col("_part") * (F.col("_upper") - F.col("_lower"))
+    return pairs.groupBy(*keys).agg(*[F.max(F.when(F.col("_i") == i, quantile)).alias(name) for i, name in enumerate(names)])
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

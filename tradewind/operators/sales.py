@@ -12,12 +12,13 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradewind.functions.columns import month_name
-from tradewind.functions.stats import exact_median, exact_percentiles, join_null_safe
+from tradewind.functions.stats import exact_quantiles, join_null_safe
 from tradewind.operators.prep import percent_of_total, scalar_total, unique_customers
 
 
@@ -38,21 +39,19 @@ def invoice_totals(lines: DataFrame) -> DataFrame:
 
 
 def median_invoice_amount(lines: DataFrame) -> DataFrame:
-    totals = invoice_totals(lines).withColumn("_all", F.lit(0))
-    return exact_median(totals, ["_all"], "net_amount", "median_amount").select("median_amount")
+    return exact_quantiles(invoice_totals(lines), [], {"median_amount": ("net_amount", 0.5)})
 
 
 def median_invoice_qty(lines: DataFrame) -> DataFrame:
-    totals = invoice_totals(lines).withColumn("_all", F.lit(0))
-    return exact_median(totals, ["_all"], "qty", "median_qty").select("median_qty")
+    return exact_quantiles(invoice_totals(lines), [], {"median_qty": ("qty", 0.5)})
 
 
 def _with_medians(base: DataFrame, source: DataFrame, keys: Sequence[str], medians: dict[str, str]) -> DataFrame:
     """Left-join exact medians of ``source`` columns (``alias -> column``) onto ``base``."""
-    out = base
-    for alias, column in medians.items():
-        out = join_null_safe(out, exact_median(source, keys, column, alias), keys, "left")
-    return out
+    if not medians:
+        return base
+    found = exact_quantiles(source, keys, {alias: (column, 0.5) for alias, column in medians.items()})
+    return join_null_safe(base, found, keys, "left")
 
 
 def invoice_stats(groups: DataFrame, keys: Sequence[str], lines: DataFrame, medians: dict[str, str]) -> DataFrame:
@@ -431,11 +430,13 @@ def top_dc_sales_filtered(facts: DataFrame, start: str, end: str, n: int = 3) ->
 def column_profile(tables: dict[str, DataFrame], exclude: Sequence[str] = ("line_id",)) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max of every numeric column.
 
-    Columns of all tables are unpivoted into one long ``(table, column, value)``
-    table so a single grouped aggregation profiles them all.  Quartiles are
-    exact with linear interpolation.
+    Each table is aggregated as it is, all columns at once, and only the one
+    row of results is turned into a row per column.  Quartiles are exact with
+    linear interpolation.
     """
-    longs = []
+    measures = {"count": F.count, "mean": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max}
+    quartiles = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+    profiles = []
     for name, df in tables.items():
         numeric = [
             (c, t) for c, t in df.dtypes
@@ -443,27 +444,21 @@ def column_profile(tables: dict[str, DataFrame], exclude: Sequence[str] = ("line
         ]
         if not numeric:
             continue
-        stacked = F.explode(
-            F.array(*[
-                F.struct(F.lit(c).alias("column_name"), F.lit(t).alias("data_type"), F.col(c).cast("double").alias("value"))
-                for c, t in numeric
-            ])
-        ).alias("_s")
-        longs.append(df.select(F.lit(name).alias("table_name"), stacked).select("table_name", "_s.*"))
-    long = longs[0]
-    for other in longs[1:]:
-        long = long.unionByName(other)
-    keys = ["table_name", "column_name", "data_type"]
-    base = long.groupBy(*keys).agg(
-        F.count("value").alias("count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-    )
-    quart = exact_percentiles(long, keys, "value", {"p25": 0.25, "p50": 0.5, "p75": 0.75})
-    out = join_null_safe(base, quart, keys, "left")
-    return out.select(
+        simple = df.agg(*[
+            measure(F.col(c).cast("double")).alias(f"{c}.{m}") for c, _ in numeric for m, measure in measures.items()
+        ])
+        ranked = exact_quantiles(df, [], {f"{c}.{q}": (c, p) for c, _ in numeric for q, p in quartiles.items()})
+        both = simple.withColumn("_q", ranked.select(F.struct("*")).scalar())
+        rows = [
+            F.struct(
+                F.lit(name).alias("table_name"), F.lit(c).alias("column_name"), F.lit(t).alias("data_type"),
+                *[F.col(f"`{c}.{m}`").alias(m) for m in measures],
+                *[F.col("_q").getField(f"{c}.{q}").alias(q) for q in quartiles],
+            )
+            for c, t in numeric
+        ]
+        profiles.append(both.select(F.inline(F.array(*rows))))
+    return reduce(DataFrame.unionByName, profiles).select(
         "table_name", "column_name", "data_type", "count", "mean", "std", "min", "p25", "p50", "p75", "max"
     )
 

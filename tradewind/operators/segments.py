@@ -26,7 +26,6 @@ from tradewind.operators.prep import located_customers
 from tradewind.session import shared_dir
 
 CAPACITY = 45
-MAX_ROUNDS = 100
 
 
 def territory_customers(points: DataFrame, lines: DataFrame) -> DataFrame:
@@ -40,9 +39,9 @@ def territory_customers(points: DataFrame, lines: DataFrame) -> DataFrame:
 def customer_vectors(points: DataFrame, lines: DataFrame) -> DataFrame:
     """Long 0/1 purchase vectors: one row per (salesman, customer, product bought)."""
     bought = lines.where(F.col("product_code").isNotNull()).select("customer_code", "product_code").distinct()
-    return territory_customers(points, lines).select("salesman_code", "customer_code").join(
-        bought, "customer_code"
-    ).select("salesman_code", "customer_code", "product_code")
+    return located_customers(points).select("salesman_code", "customer_code").join(bought, "customer_code").select(
+        "salesman_code", "customer_code", "product_code"
+    )
 
 
 def territory_sizes(customers: DataFrame, capacity: int = CAPACITY) -> DataFrame:
@@ -73,125 +72,90 @@ def fixed_segments(customers: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 # ---------------------------------------------------------------- k-means
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
-    """Persist, then cut the lineage into the shared checkpoint folder.
-
-    Persisting first lets the checkpoint write reuse the computed blocks
-    instead of evaluating the plan a second time.
-    """
-    return df.persist().checkpoint(eager=True)
-
-
 def centre_sizes(centres: DataFrame) -> DataFrame:
     """Members ``m`` and squared norm ``cn = S.S / m^2`` of every centre."""
-    return centres.groupBy("salesman_code", "cluster").agg(F.first("m").alias("m"), F.first("cn").alias("cn"))
+    return centres.where(F.col("product_code").isNull()).select("salesman_code", "cluster", "m", "cn")
 
 
-def centre_table(vectors: DataFrame, assignment: DataFrame) -> DataFrame:
-    """Centres of an assignment: product counts ``s``, with ``m`` and ``cn`` on every row."""
-    counts = (
-        vectors.join(assignment, ["salesman_code", "customer_code"])
-        .groupBy("salesman_code", "cluster", "product_code")
-        .agg(F.count(F.lit(1)).alias("s"))
-    )
-    members = assignment.groupBy("salesman_code", "cluster").agg(F.count(F.lit(1)).alias("m"))
-    squares = counts.groupBy("salesman_code", "cluster").agg(F.sum(F.col("s") * F.col("s")).alias("ss"))
-    sizes = members.join(squares, ["salesman_code", "cluster"]).select(
-        "salesman_code", "cluster", "m", (F.col("ss") / (F.col("m") * F.col("m"))).alias("cn")
-    )
-    return counts.join(sizes, ["salesman_code", "cluster"])
-
+def nearest_centre(vectors: DataFrame, centres: DataFrame) -> DataFrame:
+    """Each customer's nearest centre, ties to the lowest cluster number.
 
-def _distances(vectors: DataFrame, customers: DataFrame, centres: DataFrame) -> DataFrame:
-    """Squared distances from customers to the centres they share a product with.
-
-    ``vectors`` carry each customer's product count ``xn``; ``centres`` carry
-    ``s`` per product and the centre's ``m`` and ``cn = S.S/m^2``.  A centre
-    sharing no product with ``x`` is at ``|x| + cn``; the nearest of those is
-    the territory's smallest ``cn``, added as one extra candidate per customer.
+    Only centres that share a product with the customer are joined.  One that
+    shares none is at ``|x| + cn``; the nearest of those is the territory's
+    smallest ``cn``, added as one extra candidate per customer.
     """
+    d2 = F.col("xn") - 2.0 * F.col("xs") / F.col("m") + F.col("cn")
     shared = (
         vectors.join(centres, ["salesman_code", "product_code"])
-        .groupBy("salesman_code", "customer_code", "cluster")
-        .agg(F.sum("s").alias("xs"), F.first("xn").alias("xn"), F.first("m").alias("m"), F.first("cn").alias("cn"))
-        .select(
-            "salesman_code", "customer_code", "cluster",
-            (F.col("xn") - 2.0 * F.col("xs") / F.col("m") + F.col("cn")).alias("d2"),
-        )
+        .groupBy("salesman_code", "customer_code", "cluster", "xn", "m", "cn")
+        .agg(F.sum("s").alias("xs"))
+        .select("salesman_code", "customer_code", F.struct(d2.alias("d2"), "cluster").alias("_c"))
     )
-    smallest = centres.groupBy("salesman_code").agg(F.min(F.struct("cn", "cluster")).alias("_c"))
-    disjoint = customers.join(smallest, "salesman_code").select(
-        "salesman_code", "customer_code", F.col("_c.cluster").alias("cluster"),
-        (F.col("xn") + F.col("_c.cn")).alias("d2"),
+    smallest = centre_sizes(centres).groupBy("salesman_code").agg(F.min(F.struct("cn", "cluster")).alias("_s"))
+    apart = vectors.where(F.col("product_code").isNull()).join(smallest, "salesman_code").select(
+        "salesman_code", "customer_code",
+        F.struct((F.col("xn") + F.col("_s.cn")).alias("d2"), F.col("_s.cluster").alias("cluster")).alias("_c"),
     )
-    return shared.unionByName(disjoint)
+    nearest = shared.unionByName(apart).groupBy("salesman_code", "customer_code").agg(F.min("_c").alias("_c"))
+    return nearest.select("salesman_code", "customer_code", F.col("_c.cluster").alias("cluster"))
 
 
-def nearest_centre(vectors: DataFrame, customers: DataFrame, centres: DataFrame) -> DataFrame:
-    """Each customer's nearest centre, ties to the lowest cluster number."""
-    return (
-        _distances(vectors, customers, centres)
-        .groupBy("salesman_code", "customer_code")
-        .agg(F.min(F.struct("d2", "cluster")).alias("_b"))
-        .select("salesman_code", "customer_code", F.col("_b.cluster").alias("cluster"))
+def moved_centres(vectors: DataFrame, assignment: DataFrame, centres: DataFrame) -> DataFrame:
+    """Centres at their members' mean, and whether each ``changed``; one without members stays as it was."""
+    members = vectors.join(assignment, ["salesman_code", "customer_code"]).select(
+        "salesman_code", "cluster", "product_code", F.lit(1).alias("_new"), F.lit(0).cast("long").alias("_old")
+    )
+    before = centres.select("salesman_code", "cluster", "product_code", F.lit(0).alias("_new"), F.col("s").alias("_old"))
+    counts = members.unionByName(before).groupBy("salesman_code", "cluster", "product_code").agg(
+        F.sum("_new").alias("_new"), F.sum("_old").alias("_old")
+    )
+    # A centre has at most one row per product of the catalogue.
+    centre = Window.partitionBy("salesman_code", "cluster")
+    counts = counts.withColumn("s", F.when(F.max("_new").over(centre) > 0, F.col("_new")).otherwise(F.col("_old")))
+    counts = counts.withColumn("changed", F.max(F.col("s") != F.col("_old")).over(centre)).where("s > 0")
+    product = F.col("product_code").isNotNull()
+    m = F.max(F.when(~product, F.col("s"))).over(centre)
+    squares = F.sum(F.when(product, F.col("s") * F.col("s"))).over(centre)
+    return counts.select(
+        "salesman_code", "cluster", "product_code", "s", m.alias("m"), (squares / (m * m)).alias("cn"), "changed"
     )
 
 
-def territory_kmeans(
-    vectors: DataFrame, capacity: int = CAPACITY, max_rounds: int = MAX_ROUNDS
-) -> tuple[DataFrame, DataFrame]:
+def territory_kmeans(vectors: DataFrame, capacity: int = CAPACITY) -> tuple[DataFrame, DataFrame]:
     """Euclidean k-means on 0/1 purchase vectors in every territory at once.
 
     Returns ``(assignment, centres)``: the assignment has
-    ``(salesman_code, customer_code, cluster)``, the centres
-    ``(salesman_code, cluster, product_code, s, m)``.  Each round assigns
-    customers to their nearest centre and recomputes the centres; it stops
-    when the centres repeat exactly (counts are integers), so every customer
-    is nearest its own centre and every centre is its members' mean.  An
-    emptied centre keeps its last position.  One checkpoint per round keeps
-    the lineage short.
+    ``(salesman_code, customer_code, cluster)``; the centres have product
+    counts ``s`` over ``m`` members, and a row without a product per centre.
+    Each round assigns customers to their nearest centre and recomputes the
+    centres.  A territory leaves the rounds once none of its centres changes,
+    so every customer is nearest its own centre and every centre is its
+    members' mean; the rounds go on until all have left.  An emptied centre
+    keeps its last position.  One checkpoint per round keeps the lineage short.
     """
     shared_dir(vectors.sparkSession)
-    customers = vectors.select("salesman_code", "customer_code").distinct()
-    sizes_k = territory_sizes(customers, capacity).select("salesman_code", F.col("segments").alias("k"))
-    ranked = customers.join(sizes_k, "salesman_code").withColumn(
-        "_r", F.row_number().over(Window.partitionBy("salesman_code").orderBy("customer_code")) - 1
-    )
-    single = ranked.where(F.col("k") == 1).select("salesman_code", "customer_code", F.lit(0).alias("cluster"))
-    # The iterated input is fixed: compute it once, with each customer's
-    # product count, and keep it off the raw lines.
-    multi = vectors.join(sizes_k.where(F.col("k") > 1), "salesman_code", "left_semi")
-    norms = _checkpointed(multi.groupBy("salesman_code", "customer_code").agg(F.count(F.lit(1)).alias("xn")))
-    multi_vec = _checkpointed(multi.join(norms, ["salesman_code", "customer_code"]))
-    seeds = ranked.where((F.col("k") > 1) & (F.col("_r") < F.col("k"))).select(
-        "salesman_code", "customer_code", F.col("_r").cast("int").alias("cluster")
+    customers = vectors.groupBy("salesman_code", "customer_code").agg(F.count(F.lit(1)).alias("xn"))
+    sizes = territory_sizes(customers, capacity).select("salesman_code", F.col("segments").alias("k"))
+    number = F.row_number().over(Window.partitionBy("salesman_code").orderBy("customer_code")) - 1
+    customers = customers.join(sizes, "salesman_code").withColumn("_r", number).checkpoint()
+    # Each vector has one row without a product: counting those counts customers.
+    norms = customers.select("salesman_code", "customer_code", "xn")
+    rows = vectors.join(norms, ["salesman_code", "customer_code"])
+    rows = rows.unionByName(norms.withColumn("product_code", F.lit(None).cast("long")))
+    # Every round multiplies these few rows by centres, so spread them over all tasks, a customer's together.
+    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = rows.repartition(tasks, "customer_code").checkpoint()
+    seeds = customers.where((F.col("k") == 1) | (F.col("_r") < F.col("k"))).select(
+        "salesman_code", "customer_code", F.least(F.col("_r"), F.col("k") - 1).cast("int").alias("cluster")
     )
-    centres = _checkpointed(centre_table(multi_vec.drop("xn"), seeds))
-    assignment = seeds.limit(0)
-    previous = None
-    for _ in range(max_rounds):
-        assignment = nearest_centre(multi_vec, norms, centres).persist()
-        if previous is not None:
-            # The centres are a function of the assignment: no move, no change.
-            moved = (
-                assignment.join(previous.withColumnRenamed("cluster", "_old"), ["salesman_code", "customer_code"])
-                .where(F.col("cluster") != F.col("_old"))
-                .limit(1)
-                .count()
-            )
-            previous.unpersist()
-            if moved == 0:
-                break
-        previous = assignment
-        moved_centres = centre_table(multi_vec.drop("xn"), assignment)
-        kept = centres.join(
-            moved_centres.select("salesman_code", "cluster").distinct(), ["salesman_code", "cluster"], "left_anti"
-        )
-        updated = _checkpointed(moved_centres.unionByName(kept))
-        centres.unpersist()
-        centres = updated
-    single_vec = vectors.join(single.select("salesman_code").distinct(), "salesman_code", "left_semi")
-    return assignment.unionByName(single), centres.unionByName(centre_table(single_vec, single))
+    none = seeds.limit(0).select("salesman_code", "cluster", F.lit(0).cast("long").alias("product_code"), F.lit(0).cast("long").alias("s"))
+    centres = moved_centres(rows, seeds, none).checkpoint()
+    while not centres.where("changed").isEmpty():
+        moving = centres.where("changed").select("salesman_code").distinct()
+        active = centres.join(moving, "salesman_code", "left_semi")
+        settled = centres.join(moving, "salesman_code", "left_anti")
+        centres = moved_centres(rows, nearest_centre(rows, active), active).unionByName(settled).checkpoint()
+    return nearest_centre(rows, centres), centres.drop("changed")
 
 
 # ---------------------------------------------------------------- capped assignment
@@ -303,7 +267,7 @@ def greedy_capped_rounds(distances: DataFrame, capacity: int) -> DataFrame:
     d = distances.select(
         "salesman_code", "customer_code", "cluster", F.sqrt(F.greatest(F.col("d2"), F.lit(0.0))).alias("distance")
     )
-    d = _checkpointed(d)
+    d = d.checkpoint()
     assigned = d.limit(0).select("salesman_code", "customer_code", "cluster", "distance")
     while True:
         load = assigned.groupBy("salesman_code", "cluster").agg(F.count(F.lit(1)).alias("_load"))
@@ -322,7 +286,7 @@ def greedy_capped_rounds(distances: DataFrame, capacity: int) -> DataFrame:
         w = Window.partitionBy("salesman_code", "cluster").orderBy("distance", "customer_code")
         admitted = proposals.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= F.col("_room"))
         admitted = admitted.select("salesman_code", "customer_code", "cluster", "distance")
-        assigned = _checkpointed(assigned.unionByName(admitted))
+        assigned = assigned.unionByName(admitted).checkpoint()
         if proposals.limit(1).count() == 0:
             break
     return assigned
