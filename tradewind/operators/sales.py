@@ -38,12 +38,19 @@ def invoice_totals(lines: DataFrame) -> DataFrame:
     )
 
 
-def median_invoice_amount(lines: DataFrame) -> DataFrame:
-    return exact_quantiles(invoice_totals(lines), [], {"median_amount": ("net_amount", 0.5)})
+def _whole_invoices(lines: DataFrame, all_lines: DataFrame | None) -> DataFrame:
+    """Totals of the invoices in ``lines``, over their lines in ``all_lines`` where given."""
+    if all_lines is None:
+        return invoice_totals(lines)
+    return invoice_totals(all_lines).join(lines.select("invoice_id"), "invoice_id", "left_semi")
 
 
-def median_invoice_qty(lines: DataFrame) -> DataFrame:
-    return exact_quantiles(invoice_totals(lines), [], {"median_qty": ("qty", 0.5)})
+def median_invoice_amount(lines: DataFrame, all_lines: DataFrame | None = None) -> DataFrame:
+    return exact_quantiles(_whole_invoices(lines, all_lines), [], {"median_amount": ("net_amount", 0.5)})
+
+
+def median_invoice_qty(lines: DataFrame, all_lines: DataFrame | None = None) -> DataFrame:
+    return exact_quantiles(_whole_invoices(lines, all_lines), [], {"median_qty": ("qty", 0.5)})
 
 
 def _with_medians(base: DataFrame, source: DataFrame, keys: Sequence[str], medians: dict[str, str]) -> DataFrame:
@@ -247,21 +254,25 @@ def _leveled_table(
     hierarchy: Sequence[str],
     level_sets: Sequence[Sequence[str]],
     medians: dict[str, str],
+    all_lines: DataFrame | None,
 ) -> DataFrame:
     keys = ["level", *hierarchy]
     exp = _levels(lines.select(*hierarchy, "invoice_id", "net_amount"), hierarchy, level_sets)
     per_invoice = exp.groupBy(*keys, "invoice_id").agg(F.sum("net_amount").alias("_net"))
     amounts = per_invoice.groupBy(*keys).agg(F.sum("_net").cast("decimal(28,4)").alias("net_amount"))
-    stats = invoice_stats(per_invoice, keys, lines, medians)
+    stats = invoice_stats(per_invoice, keys, lines if all_lines is None else all_lines, medians)
     out = join_null_safe(amounts, stats, keys, "left")
     return percent_of_total(out, "net_amount", scalar_total(lines, "net_amount"))
 
 
-def product_table(lines: DataFrame) -> DataFrame:
-    """Category -> product amounts, percent, and whole-invoice quantity sum and median."""
+def product_table(lines: DataFrame, all_lines: DataFrame | None = None) -> DataFrame:
+    """Category -> product amounts, percent, and whole-invoice quantity sum and median.
+
+    Where ``lines`` are filtered, ``all_lines`` gives the invoices their whole totals.
+    """
     t = _leveled_table(
         lines, ["category", "product_code"], [["category", "product_code"], ["category"]],
-        {"invoice_qty_median": "inv_qty"},
+        {"invoice_qty_median": "inv_qty"}, all_lines,
     )
     return t.select(
         "category", "product_code", F.col("level").cast("int").alias("level"), "net_amount", "percent",
@@ -269,10 +280,13 @@ def product_table(lines: DataFrame) -> DataFrame:
     )
 
 
-def region_table(facts: DataFrame) -> DataFrame:
-    """Province -> region -> district amounts, percent and median invoice quantity."""
+def region_table(facts: DataFrame, all_lines: DataFrame | None = None) -> DataFrame:
+    """Province -> region -> district amounts, percent and median invoice quantity.
+
+    Where ``facts`` are filtered, ``all_lines`` gives the invoices their whole totals.
+    """
     h = ["province", "region", "district"]
-    t = _leveled_table(facts, h, [h, h[:2], h[:1], []], {"invoice_qty_median": "inv_qty"})
+    t = _leveled_table(facts, h, [h, h[:2], h[:1], []], {"invoice_qty_median": "inv_qty"}, all_lines)
     return t.select(
         "province", "region", "district", F.col("level").cast("int").alias("level"),
         "net_amount", "percent", "invoice_qty_median",
@@ -411,6 +425,13 @@ def top_dcs_by_qty(facts: DataFrame, lines: DataFrame, n: int = 3) -> DataFrame:
     return top_n(stats.select("dc_code", F.col("qty_sum").alias("invoice_qty")), "invoice_qty", "dc_code", n)
 
 
+def top_dc_units_filtered(all_facts: DataFrame, facts: DataFrame, lines: DataFrame, n: int = 3) -> DataFrame:
+    """Top centres by units chosen over ``all_facts``, then shown with the units of the invoices in ``facts``."""
+    chosen = top_dcs_by_qty(all_facts, lines, n).select("rank", "dc_code")
+    shown = invoice_stats(facts.select("dc_code", "invoice_id"), ["dc_code"], lines, {})
+    return chosen.join(shown, "dc_code", "left").select("rank", "dc_code", F.coalesce("qty_sum", F.lit(0.0)).alias("invoice_qty"))
+
+
 def top_dc_sales_filtered(facts: DataFrame, start: str, end: str, n: int = 3) -> DataFrame:
     """Top centres chosen over all facts, then shown with amounts inside a date filter."""
     chosen = top_dcs_by_amount(facts, n).select("rank", "dc_code")

@@ -7,6 +7,7 @@ returns the lazily planned result; nothing is collected.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from tradewind import schemas
 from tradewind.operators import prep, sales
 from tradewind.plans import recommend, rules
-from tradewind.session import export_root
+from tradewind.session import export_root, run_folder
 from tradewind.sources.exports import write_typed_table
 from tradewind.sources.tables import Tables, read_customers, table_path
 
@@ -367,13 +368,17 @@ def dashboard_refresh(
     """Recompute every sales and rules sheet under one set of shared filters.
 
     The shared filters (date range, optional DC code range) restrict the
-    facts; invoice totals and top-N sets are taken over all sales first, as
-    the dashboards apply them before ordinary filters.  Each sheet is written
-    as a Parquet table; the result lists the sheets with their row counts.
+    facts and the products recommended; invoice totals and top-N sets are taken
+    over all sales first, as the dashboards apply them before ordinary filters,
+    and rules hold for all sales.  The facts are joined once and kept as a table
+    in the shared folder.  Each sheet is written as a Parquet table; the result
+    lists the sheets with their row counts.
     """
     t = Tables(spark, data_dir)
     out = os.path.join(out_dir or export_root(spark), "dashboards")
-    all_facts = _facts(t)
+    joined = run_folder(spark, "sales-facts")
+    write_typed_table(_facts(t), joined)
+    all_facts = spark.read.parquet(joined)
     lines = t.invoice_lines
     facts = prep.filter_dates(all_facts, start, end)
     if dc_range:
@@ -381,22 +386,25 @@ def dashboard_refresh(
     top = sales.top_dcs_by_amount(all_facts, 3).select("rank", "dc_code")
     sheets = {
         "total_sales": sales.total_sales(facts),
-        "median_invoice_amount": sales.median_invoice_amount(facts),
-        "median_invoice_qty": sales.median_invoice_qty(facts),
+        "median_invoice_amount": sales.median_invoice_amount(facts, lines),
+        "median_invoice_qty": sales.median_invoice_qty(facts, lines),
         "monthly_sales": sales.monthly_sales(facts),
         "sales_trend": sales.sales_trend(facts),
         "category_mix": sales.category_mix(facts),
-        "monthly_category_sales": sales.monthly_category_sales(facts, int(start[:4])),
+        "monthly_category_sales": reduce(
+            DataFrame.unionByName,
+            [sales.monthly_category_sales(facts, year) for year in range(int(start[:4]), int(end[:4]) + 1)],
+        ),
         "category_month_matrix": sales.category_month_matrix(facts),
-        "product_table": sales.product_table(facts),
-        "region_table": sales.region_table(facts),
+        "product_table": sales.product_table(facts, lines),
+        "region_table": sales.region_table(facts, lines),
         "province_map": sales.province_map(facts, t.customer_master),
         "province_tiers": sales.province_tiers(facts),
         "dc_ranking": sales.dc_ranking(facts),
         "dc_by_district": sales.dc_by_district(facts, lines),
         "top_dcs_by_amount": top.join(sales.dc_totals(facts), "dc_code", "left"),
-        "top_dcs_by_qty": sales.top_dcs_by_qty(all_facts, lines, 3),
-        "recommendations": recommend.sold_recommendations(spark, data_dir),
+        "top_dcs_by_qty": sales.top_dc_units_filtered(all_facts, facts, lines, 3),
+        "recommendations": recommend.recommendations(spark, data_dir).join(facts.select("product_code"), "product_code", "left_semi"),
         "rule_pairs": rules.rule_pairs(spark, data_dir),
     }
     written = []
