@@ -53,3 +53,17 @@ def test_large_basket_job_reads_json_config_and_writes_flat_export(spark, data_r
         f"antecedents_{i}" for i in range(longest)
     ]
     assert "con_totals_0" in export.columns and "antecedents" not in export.columns
+
+
+def test_chosen_product_and_base_category(spark, data_root):
+    from tradewind.plans import recommend, rules
+
+    data_dir = os.path.join(data_root, "sf0.01")
+    recs = recommend.recommendations(spark, data_dir)
+    code = recs.selectExpr("max(product_input) AS p").first().p
+    listed = {r.product_code for r in recommend.recommendation_table(spark, data_dir, code).collect()}
+    assert listed == {r.product_code for r in recs.where(recs.product_input == code).collect()} and listed
+    labels = rules.rule_categories(spark, data_dir).collect()
+    category = next(r.ant_label for r in labels if r.ant_label).split(", ")[0]
+    based = rules.rule_categories(spark, data_dir, category).collect()
+    assert sorted(based) == sorted(r for r in labels if category in (r.ant_label or "").split(", ")) and based

@@ -98,7 +98,8 @@ def filter_dates(df: DataFrame, start: str, end: str, col: str = "invoice_date")
 
 
 def filter_year(df: DataFrame, year: int, col: str = "invoice_date") -> DataFrame:
-    return df.where(F.year(col) == F.lit(year))
+    """Rows of one calendar year, as a date range that the Parquet scan can skip by."""
+    return filter_dates(df, f"{year:04d}-01-01", f"{year:04d}-12-31", col)
 
 
 def filter_members(df: DataFrame, col: str, values: Iterable) -> DataFrame:
@@ -119,16 +120,14 @@ def filter_range(df: DataFrame, col: str, lo, hi) -> DataFrame:
 def cross_filter(df: DataFrame, selection: DataFrame, on: dict[str, Column]) -> DataFrame:
     """Rows matching one of the selected tuples, null matching null.
 
-    ``selection`` is the dashboard selection (a handful of tuples built on the
-    driver), so it is broadcast; ``on`` maps selection columns to expressions
-    over ``df``.
+    ``on`` maps ``selection`` columns to expressions over ``df``.  Spark
+    broadcasts the selection only while it is under the broadcast threshold.
     """
     keyed = df.select("*", *[expr.alias(f"_sel_{name}") for name, expr in on.items()])
     cond = F.lit(True)
-    sel = F.broadcast(selection)
     for name in on:
-        cond = cond & keyed[f"_sel_{name}"].eqNullSafe(sel[name])
-    return keyed.join(sel, cond, "left_semi").select(*df.columns)
+        cond = cond & keyed[f"_sel_{name}"].eqNullSafe(selection[name])
+    return keyed.join(selection, cond, "left_semi").select(*df.columns)
 
 
 def selection_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tradewind.functions.columns import month_name
 from tradewind.functions.stats import exact_quantiles, join_null_safe
-from tradewind.operators.prep import percent_of_total, scalar_total, unique_customers
+from tradewind.operators.prep import filter_year, percent_of_total, scalar_total, unique_customers
 
 
 # ---------------------------------------------------------------- totals
@@ -154,7 +154,7 @@ def sales_trend(lines: DataFrame) -> DataFrame:
 
 def monthly_category_sales(lines: DataFrame, year: int) -> DataFrame:
     """Year x month x category amounts plus one total row per month."""
-    dated = lines.where(F.year("invoice_date") == F.lit(year)).select(
+    dated = filter_year(lines, year).select(
         F.month("invoice_date").alias("month"), "category", "net_amount"
     )
     agg = dated.groupingSets([["month", "category"], ["month"]], "month", "category").agg(

@@ -68,11 +68,12 @@ def sold_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def recommendation_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard list for the best-selling product (most lines, ties lowest code)."""
+def recommendation_table(spark: SparkSession, data_dir: str, product_code: int | None = None) -> DataFrame:
+    """The dashboard list for one product; without a code, the best-selling (most lines, ties lowest code)."""
     lines = _lines(spark, data_dir)
+    candidates = lines if product_code is None else lines.where(F.col("product_code") == product_code)
     chosen = (
-        lines.where(F.col("product_code").isNotNull())
+        candidates.where(F.col("product_code").isNotNull())
         .groupBy("product_code")
         .agg(F.count(F.lit(1)).alias("_n"))
         .orderBy(F.col("_n").desc(), F.col("product_code"))

@@ -130,8 +130,9 @@ def formatted_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return mb.format_rules(enriched_nightly_rules(_lines(spark, data_dir)))
 
 
-def rule_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mb.rule_categories(enriched_nightly_rules(_lines(spark, data_dir)))
+def rule_categories(spark: SparkSession, data_dir: str, base_category: str | None = None) -> DataFrame:
+    """Category labels of the nightly rules, of those from ``base_category`` only where it is given."""
+    return mb.rule_categories(enriched_nightly_rules(_lines(spark, data_dir)), base_category)
 
 
 def wide_rules(spark: SparkSession, data_dir: str) -> DataFrame:
