@@ -3,13 +3,15 @@
 All texts here are made up for the tests, insults included.
 """
 
+import math
 import os
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from tradewind.llm import bpe, decontaminate, extract, fingerprint, language, near_duplicates, ngram_lm, quality, shards, toxicity
+from tradewind.llm import bpe, decontaminate, extract, fingerprint, hashing, language, near_duplicates, ngram_lm, quality, shards, toxicity
 
 SCHEMA = "doc_id long, text string, score string, label string"
 
@@ -185,6 +187,37 @@ def test_scores_match_counts(spark):
     assert [got[i].n_words for i in range(5)] == [5, 3, 0, 0, 1] and got[2].mean_log_score is None
 
 
+def backoff_scores(texts):
+    """Stupid-backoff scores by plain counting."""
+    split = [t.lower().split() for t in texts]
+    single = Counter(w for t in split for w in t)
+    pairs = [Counter(zip(t, t[1:])) for t in split]
+    double, log, total = sum(pairs, Counter()), math.log, sum(single.values())
+    return [
+        sum(log(double[p] / single[p[0]]) if double[p] > own[p] else log(0.4 * single[p[1]] / total) for p in zip(t, t[1:])) + log(single[t[0]] / total)
+        for t, own in zip(split, pairs)
+    ]
+
+
+@pytest.mark.parametrize("listed", [1, 40, 1 << 17])
+def test_scores_keep_all_words_apart(spark, monkeypatch, listed):
+    """However few words every task holds, and with words whose hashes start alike."""
+    monkeypatch.setattr(ngram_lm, "LISTED", listed)
+    found = {}
+    for i in range(40000):
+        start = int(hashing.words(hashing.codes_of(f"v{i}".encode()), ngram_lm._KINDS).hashes()[0]) >> 42
+        if start in found:
+            break
+        found[start] = f"v{i}"
+    rng = random.Random(6)
+    vocabulary = [f"w{i}" for i in range(400)]
+    texts = [" ".join(rng.choices(vocabulary, range(400, 0, -1), k=60)) for _ in range(40)]
+    texts += [f"{found[start]} w1 " * 30, f"w1 v{i} w2", "w3 w4 w5 w6"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.log_score for r in ngram_lm.score_documents(rows).collect()}
+    assert [got[i] for i in range(len(texts))] == pytest.approx(backoff_scores(texts), abs=1e-3)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert near_duplicates.near_duplicates(none).count() == 0

@@ -1,95 +1,122 @@
 """Stupid-backoff language-model scores, computed relationally.
 
-Words are hashed to 2**22 ids, so one count for each id fits every task; words that
-share an id share its counts.
-Bigrams are counted in a table partitioned by their hash, which is joined to
-the bigrams of each document and summed per document.  Bigrams of the very
-commonest words would fill single partitions; they are counted in a small
-table of their own that every task holds.
+Words are known by 63-bit hashes, so that a corpus of any size keeps them apart.
+The commonest words are numbered by rank; every task holds their counts and
+those of the very commonest bigrams, which would fill single partitions.  All
+other words and bigrams are counted in a table partitioned by their hash, which
+is joined to those of each document and summed per document.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradewind.llm.hashing import WHITE, codes_of, pieces, words
+from tradewind.llm.hashing import WHITE, codes_of, mix, pieces, words
+from tradewind.llm.storage import saved
 
-BITS = 22
+#: Every task holds the counts of words that make up at least this part of all words.
+LISTED = 1 << 17
+#: Bigrams of so many of the commonest words are counted in a table that every task holds.
 COMMON = 256
 BACKOFF = 0.4
-#: Documents in which the commonest words are looked up.  The choice sets only how bigrams are counted.
-COMMON_SAMPLE = 1000
+#: Stands for the second word where a word is counted by itself.
+ALONE = 1 << 62
+#: Texts whose bigrams are in memory at once.
+TEXTS = 1000
+_HASHED = np.uint64(1 << 63)
+_PLACE = np.uint64(0x9E3779B97F4A7C15)
 _KINDS = np.array([b not in WHITE for b in range(256)], np.uint8)
 
 
 def word_ids(text: str | None) -> np.ndarray:
+    """A negative number for each word, from its hash."""
     data = (text or "").encode("utf-8", "replace").lower()
-    found = [words(codes_of(p), _KINDS).hashes() >> np.uint64(64 - BITS) for p in pieces(data)]
-    return np.concatenate(found).astype(np.int64)
+    found = [words(codes_of(p), _KINDS).hashes() | _HASHED for p in pieces(data)]
+    return np.concatenate(found).astype(np.uint64).view(np.int64)
 
 
-@lru_cache(maxsize=2)
-def _ranks(common: tuple[int, ...]) -> np.ndarray:
-    rank = np.full(1 << BITS, -1, np.int32)
-    rank[list(common)] = np.arange(len(common))
-    return rank
-
-
-def _common_pairs(ids: np.ndarray, common: tuple[int, ...]) -> np.ndarray:
-    """Number of each bigram of two common words, -1 for other bigrams."""
-    rank = _ranks(common)
-    first, second = rank[ids[:-1]], rank[ids[1:]]
-    return np.where((first >= 0) & (second >= 0), first * COMMON + second, -1)
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, TEXTS):
+            yield batch.slice(at, TEXTS)
 
 
 @dataclass(frozen=True)
-class Counts:
-    """Corpus counts that every task holds: of word ids and of bigrams of common words."""
+class Common:
+    """The listed words, which are numbered from the commonest on."""
 
-    log_single: np.ndarray
+    ids: np.ndarray  # sorted
+    rank: np.ndarray  # of each id
+    log_count: np.ndarray  # by rank
     log_all: float
-    pair: np.ndarray
-    common: tuple[int, ...]
 
-    def backoff(self, second: np.ndarray) -> np.ndarray:
-        """Log score of words after a context they never follow elsewhere."""
-        return self.log_single[second] + (np.log(BACKOFF) - self.log_all)
+    def numbered(self, text: str | None) -> np.ndarray:
+        """The text's words: ranks of listed ones, negative ids of others."""
+        found = word_ids(text)
+        if not len(self.ids):
+            return found
+        at = np.minimum(np.searchsorted(self.ids, found), len(self.ids) - 1)
+        return np.where(self.ids[at] == found, self.rank[at], found)
+
+    def log_counts(self, numbers: np.ndarray) -> np.ndarray:
+        """Log counts of listed words, 0 for others."""
+        listed = (numbers >= 0) & (numbers < len(self.log_count))
+        found = np.zeros(len(numbers))
+        found[listed] = self.log_count[numbers[listed]]
+        return found
+
 
-    def gain(self, first: np.ndarray, second: np.ndarray, count: np.ndarray) -> np.ndarray:
-        """What a bigram found ``count`` times in the corpus scores above backing off."""
-        return np.log(count) - self.log_single[first] - self.backoff(second)
+def _common_pairs(numbers: np.ndarray) -> np.ndarray:
+    """Number of each bigram of two of the commonest words, -1 for other bigrams."""
+    first, second = numbers[:-1], numbers[1:]
+    both = (first >= 0) & (first < COMMON) & (second >= 0) & (second < COMMON)
+    return np.where(both, first * COMMON + second, -1)
 
 
-def count_words(docs: DataFrame) -> Counts:
-    """Count all words, and the bigrams of common words, of every text."""
-    ids = [word_ids(t.as_py()) for t in docs.select("text").limit(COMMON_SAMPLE).toArrow()["text"]]
-    seen = np.bincount(np.concatenate([np.zeros(0, np.int64), *ids]), minlength=1 << BITS)
-    common = tuple(np.argsort(-seen, kind="stable")[:COMMON].tolist())
+def count_words(docs: DataFrame) -> tuple[DataFrame, Common]:
+    """Counts of all words (``id``, ``n``) but the listed ones, and those."""
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((1 << BITS) + COMMON**2, np.int64)
+        for batch in _parts(batches):
+            ids, n = np.unique(np.concatenate([word_ids(t.as_py()) for t in batch.column(0)]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(n)], ["id", "n"])
+
+    counts = docs.select("text").mapInArrow(partial, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    counts = saved(counts, "words")
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    listed = F.col("n") * LISTED >= total
+    common = counts.where(listed).toArrow()
+    ids, n = common["id"].to_numpy(), common["n"].to_numpy()
+    order = np.lexsort((ids, -n))
+    rank = np.empty(len(ids), np.int64)
+    rank[order] = np.arange(len(ids))
+    by_id = np.argsort(ids)
+    return counts.where(~listed), Common(ids[by_id], rank[by_id], np.log(n[order]), float(np.log(max(1, total))))
+
+
+def count_common_pairs(docs: DataFrame, shared) -> np.ndarray:
+    """How often each bigram of the commonest words occurs in all texts."""
+
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COMMON**2, np.int64)
         for batch in batches:
             for text in batch.column(0):
-                found = word_ids(text.as_py())
-                np.add.at(total, found, 1)
-                pairs = _common_pairs(found, common)
-                np.add.at(total, pairs[pairs >= 0] + (1 << BITS), 1)
+                pairs = _common_pairs(shared.value.numbered(text.as_py()))
+                np.add.at(total, pairs[pairs >= 0], 1)
         rows = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(total[rows])], ["id", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(total[rows])], ["pair", "n"])
 
-    counted = docs.select("text").mapInArrow(partial, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
-    total = np.zeros((1 << BITS) + COMMON**2, np.int64)
-    total[counted["id"].to_numpy()] = counted["n"].to_numpy()
-    single = total[: 1 << BITS]
-    return Counts(np.log(np.maximum(single, 1)).astype(np.float32), float(np.log(max(1, single.sum()))), total[1 << BITS :], common)
+    counted = docs.select("text").mapInArrow(partial, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    total = np.zeros(COMMON**2, np.int64)
+    total[counted["pair"].to_numpy()] = counted["n"].to_numpy()
+    return total
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -102,52 +129,69 @@ def score_documents(docs: DataFrame) -> DataFrame:
     texts that share a doc_id, or have none, are scored as one document.
     """
     docs = docs.select("doc_id", "text")
-    counts = count_words(docs)
-    common, shared = counts.common, docs.sparkSession.sparkContext.broadcast(counts)  # 16 MB at any corpus size
-
-    def rare_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys, sizes, repeats = [np.zeros(0, np.int64)], [], [np.zeros(0, np.int64)]
+    context = docs.sparkSession.sparkContext
+    rare, common = count_words(docs)
+    shared = context.broadcast(common)  # 3 MB at most
+    pair_counts = context.broadcast(count_common_pairs(docs, shared))
+    seen = common.log_all - float(np.log(BACKOFF))  # what a bigram found elsewhere gains, besides its and its words' counts
+
+    def rare_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        nothing = np.zeros(0, np.int64)
+        for batch in _parts(batches):
+            firsts, seconds, repeats, sizes = [nothing], [nothing], [nothing], []
             for text in batch.column(1):
-                ids = word_ids(text.as_py())
-                rare = _common_pairs(ids, common) < 0
-                key, n = np.unique((ids[:-1] << BITS | ids[1:])[rare], return_counts=True)
-                keys.append(key)
+                numbers = shared.value.numbered(text.as_py())
+                single, pairs = numbers[numbers < 0], _common_pairs(numbers) < 0
+                first = np.concatenate([single, numbers[:-1][pairs]])
+                second = np.concatenate([np.full(len(single), ALONE), numbers[1:][pairs]])
+                _, at, n = np.unique(mix(mix(first.view(np.uint64)) * _PLACE + second.view(np.uint64)), return_index=True, return_counts=True)
+                firsts.append(first[at])
+                seconds.append(second[at])
                 repeats.append(n)
-                sizes.append(len(key))
-            owner = np.repeat(np.arange(len(sizes)), sizes)
-            doc_ids = batch.column(0).take(pa.array(owner))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(keys)), doc_ids, pa.array(np.concatenate(repeats))], ["key", "doc_id", "n"]
-            )
+                sizes.append(len(at))
+            doc_ids = batch.column(0).take(pa.array(np.repeat(np.arange(len(sizes)), sizes)))
+            first, second, n = (pa.array(np.concatenate(x)) for x in (firsts, seconds, repeats))
+            yield pa.RecordBatch.from_arrays([first, second, doc_ids, n], ["first", "second", "doc_id", "n"])
 
     @F.pandas_udf("score double, n_words long")
     def local(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        counts = shared.value
+        common, counts = shared.value, pair_counts.value
         for texts in batches:
             rows = []
             for text in texts:
-                ids = word_ids(text)
-                score = counts.backoff(ids).sum() - (np.log(BACKOFF) if len(ids) else 0)  # the first has no context
-                pairs = _common_pairs(ids, common)
+                numbers = common.numbered(text)
+                logs = common.log_counts(numbers)
+                score = logs.sum() - len(numbers) * seen - (np.log(BACKOFF) if len(numbers) else 0)  # the first has no context
+                pairs = _common_pairs(numbers)
                 places = np.flatnonzero(pairs >= 0)
                 pair, first, n = np.unique(pairs[places], return_index=True, return_counts=True)
-                elsewhere = counts.pair[pair] > n
+                elsewhere = counts[pair] > n
                 at, n, pair = places[first[elsewhere]], n[elsewhere], pair[elsewhere]
-                score += (n * counts.gain(ids[at], ids[at + 1], counts.pair[pair])).sum()
-                rows.append((float(score), len(ids)))
+                score += (n * (np.log(counts[pair]) - logs[at] - logs[at + 1] + seen)).sum()
+                rows.append((float(score), len(numbers)))
             yield pd.DataFrame(rows, columns=["score", "n_words"])
 
     @F.pandas_udf("double")
-    def gain(key: pd.Series, count: pd.Series) -> pd.Series:
-        k = key.to_numpy()
-        return pd.Series(shared.value.gain(k >> BITS, k & ((1 << BITS) - 1), count.to_numpy()))
-
-    # one exchange by the bigram's hash serves the count table and the join
-    bigrams = docs.mapInArrow(rare_bigrams, "key long not null, doc_id long, n long not null").repartition("key")
-    table = bigrams.groupBy("key").agg(F.sum("n").alias("count"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    table = table.where("low < high").select("key", gain("key", "count").alias("gain"))
-    gains = bigrams.join(table, "key").select("doc_id", (F.col("n") * F.col("gain")).alias("score"), F.lit(0).cast("long").alias("n_words"))
+    def listed_logs(first: pd.Series, second: pd.Series) -> pd.Series:
+        return pd.Series(shared.value.log_counts(first.to_numpy()) + shared.value.log_counts(second.to_numpy()))
+
+    def with_log(table: DataFrame, side: str) -> DataFrame:
+        """Adds the log count of the word in ``side`` if it isn't listed; rows of listed ones are spread evenly."""
+        spread = F.xxhash64("first", "second").bitwiseAND(F.lit((1 << 63) - 1))
+        word = F.when((F.col(side) < 0) & (F.col("second") != ALONE), F.col(side)).otherwise(spread)
+        logs = rare.select(F.col("id").alias("word"), F.log("n").alias(f"log_{side}"))
+        return table.withColumn("word", word).join(logs, "word", "left").drop("word")
+
+    # one exchange by the words serves the count table and the join
+    grams = docs.mapInArrow(rare_grams, "first long not null, second long not null, doc_id long, n long not null")
+    grams = grams.repartition("first", "second")
+    table = grams.groupBy("first", "second").agg(F.sum("n").alias("count"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+    alone: Column = F.col("second") == ALONE
+    table = table.where((alone & (F.col("count") > 1)) | (~alone & (F.col("low") < F.col("high")))).drop("low", "high")
+    table = with_log(with_log(table, "first"), "second")
+    words_logs = listed_logs("first", "second") + F.coalesce("log_first", F.lit(0.0)) + F.coalesce("log_second", F.lit(0.0))
+    table = table.select("first", "second", (F.log("count") + F.when(alone, 0.0).otherwise(F.lit(seen) - words_logs)).alias("gain"))
+    gains = grams.join(table, ["first", "second"]).select("doc_id", (F.col("n") * F.col("gain")).alias("score"), F.lit(0).cast("long").alias("n_words"))
     own = docs.select("doc_id", local("text").alias("own")).select("doc_id", "own.score", "own.n_words")
     summed = own.union(gains).groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("score").alias("log_score"))
     return summed.withColumn("mean_log_score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")))
