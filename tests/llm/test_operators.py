@@ -60,6 +60,14 @@ def test_near_duplicates_match_all_pairs(docs, texts, monkeypatch):
     }
 
 
+def test_one_outsider_is_not_a_reason_to_compare_all(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 3)
+    members = spark.createDataFrame([(1, key, 0 if key else 9, 31) for key in range(31)], "band long, key long, label long, size long")
+    dealt = near_duplicates.dealt_blocks(members).collect()
+    assert len([r for r in dealt if r.key]) == 30  # each meets the outsider once
+    assert {r.j for r in dealt if not r.key} == set(range(11)) and {r.i for r in dealt} == {0}
+
+
 def test_leaks_match_brute_force(texts):
     long = [t for t in texts if t and len(t.split()) > 40]
     items = [("a", " ".join(long[0].split()[5:30])), ("b", "one"), ("c", "?"), ("d", long[1])]

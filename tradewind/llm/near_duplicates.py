@@ -7,9 +7,10 @@ that may reach the threshold are compared exactly.
 
 Groups can be huge, so pairs inside a group are never listed.  Each round,
 the members of a bucket are compared with one chosen member; those linked
-become one component, and buckets inside one component are done.  Only members
-that no round could link are compared with all others of their bucket: as
-pairs in small buckets, as blocks of bounded size in large ones.
+become one component, and buckets inside one component are done.  In the
+others, members of different components are compared: as pairs in small
+buckets; in large ones, those outside the bucket's largest component are
+compared with all members, in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -178,12 +179,25 @@ def links_between(
     return found
 
 
+def dealt_blocks(members: DataFrame) -> DataFrame:
+    """A row for each comparison of blocks, ``i`` with ``j``, that a bucket's member takes part in.
+
+    The first blocks hold the members outside the bucket's commonest label and
+    meet all blocks.  The others share a label, so they meet only the first.
+    """
+    labels = members.groupBy("band", "label").agg(F.count("*").alias("n"))
+    most = F.max(F.struct("n", "label"))
+    buckets = labels.groupBy("band").agg(most["label"].alias("common"), most["n"].alias("inside"), F.sum("n").alias("size"))
+    outer, inner = (F.ceil(n / BLOCK).cast("int") for n in (F.col("size") - F.col("inside"), F.col("inside")))
+    outside, place = F.col("label") != F.col("common"), F.xxhash64("key")
+    dealt = members.select("band", "key", "label").join(buckets, "band")
+    dealt = dealt.withColumn("block", F.when(outside, F.pmod(place, outer)).otherwise(outer + F.pmod(place, inner)).cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.when(outside, outer + inner).otherwise(outer) - 1)))
+    return dealt.select("band", "key", "label", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+
+
 def block_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (labels ``a``, ``b``) within large buckets: ``band``, ``key``, ``label``, and the bucket's ``size``."""
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    dealt = members.withColumn("block", F.pmod(F.xxhash64("key"), blocks).cast("int"))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    dealt = dealt.withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")})
+    """Links (labels ``a``, ``b``) within large buckets of ``members``: ``band``, ``key`` and ``label``."""
 
     def compare(group: pa.Table) -> pa.Table:
         labels, block = group["label"].to_numpy(), group["block"].to_numpy()
@@ -196,7 +210,7 @@ def block_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             found = links_between([every[k] for k in few], labels[few], [every[k] for k in many], labels[many], percent)
         return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
-    full = dealt.join(sets, "key").select("band", "i", "j", "block", "label", "shingles")
+    full = dealt_blocks(members).join(sets, "key").select("band", "i", "j", "block", "label", "shingles")
     return full.groupBy("band", "i", "j").applyInArrow(compare, "a long, b long").distinct()
 
 
