@@ -156,6 +156,13 @@ def test_article_without_page_furniture():
     assert extract.main_blocks("") == [] and extract.main_blocks("<div><p>cut of") == ["cut of"]
 
 
+def test_short_closing_section_belongs_to_the_article():
+    long = "".join(f"<p>Paragraph {i}, of some length, with commas, clauses, and more words to read on.</p>" for i in range(10))
+    page = f"""<body><section>{long}</section><section><h2>Further on</h2><p>A middle part, short.</p><p>It has two.</p></section>
+      <div><a href=x>Elsewhere</a> <a href=y>More pages</a></div><section><h2>End</h2><p>That was all.</p></section></body>"""
+    assert extract.main_blocks(page)[10:] == ["Further on", "A middle part, short.", "It has two.", "End", "That was all."]
+
+
 def test_fingerprints_estimate_likeness(spark):
     rng = random.Random(5)
     a = [f"v{rng.randrange(9999)}" for _ in range(6000)]

@@ -2,7 +2,7 @@
 
 Paragraphs pass points for length and commas to their ancestors, discounted by
 the share of linked text.  The container with most points is the article; its
-siblings stay if they score well too.
+siblings stay, however short, unless they are mostly links.
 """
 
 from __future__ import annotations
@@ -154,7 +154,7 @@ def main_blocks(html: str) -> list[str]:
         kept = {best} | {
             i
             for i in range(1, size)
-            if best and page.parents[i] == around and density[i] < 0.25 and (score[i] >= 0.2 * score[best] or page.tags[i] in LEAVES)
+            if best and page.parents[i] == around and density[i] < 0.25
         }
     inside = [False] * size
     for i in range(size):
