@@ -29,9 +29,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates; rows that repeat id and text count once."""
-    kept = near_duplicates.near_duplicates(docs).where("kept").select("doc_id").distinct()
-    once = docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
+    """One document of each group of near duplicates, that with the least id; rows that repeat id and text count once.
+
+    Different texts that share an id, or have none, are documents of their own.
+    """
+    own = F.struct(
+        F.col("doc_id").isNull().alias("unnamed"),
+        F.coalesce("doc_id", F.lit(0)).alias("doc_id"),
+        F.xxhash64(F.col("text").isNull(), "text").alias("text"),
+    )
+    kept = near_duplicates.near_duplicates(docs.select(own.alias("doc_id"), "text")).where("kept").select(F.col("doc_id").alias("own")).distinct()
+    once = docs.join(kept, own == kept["own"], "left_semi")
     return once.dropDuplicates(["doc_id", "text"])
 
 

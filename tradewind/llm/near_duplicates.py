@@ -217,7 +217,8 @@ def block_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     """Components of documents whose shingle sets have a similarity of ``percent`` or more.
 
-    Takes ``doc_id`` and ``text`` of ``docs``; other columns are ignored.
+    Takes ``doc_id`` (of any type that has an order) and ``text`` of ``docs``;
+    other columns are ignored.
     Returns a row for each row: ``doc_id``, ``n_shingles``, ``component_id``
     (the least doc_id linked with it, directly or through others) and ``kept``
     (whether that is its own).  Letters A-Z count as small, words end at ASCII
@@ -226,7 +227,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     of it lacks ids.
     """
     docs = docs.select("doc_id", "text")
-    columns = "doc_id long, n_shingles long, key long, bands array<long>, " + ", ".join(f"{b} long" for b in BITS)
+    columns = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, key long, bands array<long>, " + ", ".join(f"{b} long" for b in BITS)
     sketches = saved(docs.mapInArrow(_sketches, columns), "sketches")
     classes = sketches.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("first_id"))
 
