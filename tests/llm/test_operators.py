@@ -68,6 +68,18 @@ def test_one_outsider_is_not_a_reason_to_compare_all(spark, monkeypatch):
     assert {r.j for r in dealt if not r.key} == set(range(11)) and {r.i for r in dealt} == {0}
 
 
+def test_less_similar_pairs_are_found_too(spark):
+    """120 pairs that share four in ten shingles; each pair is its own component."""
+    part = lambda name, n: " ".join(f"{name}_{j}" for j in range(n))
+    texts = [f"{part(i, 64)} {part(f'{side}{i}', 40)}" for i in range(120) for side in "ab"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = near_duplicates.near_duplicates(docs, 40).collect()
+    assert {(r.doc_id, r.component_id) for r in found} == {(i, i - i % 2) for i in range(240)}
+    assert [near_duplicates.band_size(p) for p in (100, 75, 50, 9)] == [4, 4, 2, 1]
+    with pytest.raises(ValueError):
+        near_duplicates.band_size(5)
+
+
 def test_leaks_match_brute_force(texts):
     long = [t for t in texts if t and len(t.split()) > 40]
     items = [("a", " ".join(long[0].split()[5:30])), ("b", "one"), ("c", "?"), ("d", long[1])]

@@ -1,7 +1,7 @@
 """Near-duplicate documents by b-bit MinHash, confirmed on full shingle sets.
 
 Texts with the same set of five-word shingles form one class.  Each class gets
-128 minima: bands of four propose partners, and the minima's low four bits,
+128 minima: bands of up to four propose partners, and the minima's low four bits,
 packed into eight longs, estimate the similarity of a proposed pair.  Pairs
 that may reach the threshold are compared exactly.
 
@@ -28,6 +28,8 @@ from tradewind.llm.storage import saved
 SHINGLE = 5
 MINIMA, BAND = 128, 4
 LONGS = MINIMA * 4 // 64
+#: Share of pairs at the threshold that may have no band in common.
+MISSED = 1e-5
 PIVOT_ROUNDS = 3
 #: Buckets of more members are compared in blocks, which yield links and not pairs.
 PAIRED_MEMBERS, BLOCK = 32, 300
@@ -68,10 +70,18 @@ def packed_bits(least: np.ndarray) -> np.ndarray:
     return (nibbles << np.arange(0, 64, 4, dtype=np.uint64)).sum(1, dtype=np.uint64)
 
 
-def band_keys(least: np.ndarray) -> np.ndarray:
-    """A hash of each four minima in a row, different for every band."""
-    bands = least.reshape(-1, BAND)
-    return mix((bands * _PLACES[:BAND]).sum(1, dtype=np.uint64) + np.arange(len(bands), dtype=np.uint64))
+def band_size(percent: int) -> int:
+    """The most minima a band may have for pairs with a similarity of ``percent`` to meet in one."""
+    for size in (BAND, BAND // 2, 1):
+        if (1 - (percent / 100) ** size) ** (MINIMA // size) <= MISSED:
+            return size
+    raise ValueError(f"{MINIMA} minima can't find pairs with a similarity of {percent} percent")
+
+
+def band_keys(least: np.ndarray, size: int = BAND) -> np.ndarray:
+    """A hash of each ``size`` minima in a row, different for every band."""
+    bands = least.reshape(-1, size)
+    return mix((bands * _PLACES[:size]).sum(1, dtype=np.uint64) + np.arange(len(bands), dtype=np.uint64))
 
 
 def _signed(x: list[np.ndarray]) -> np.ndarray:
@@ -90,7 +100,7 @@ def set_key(hashes: np.ndarray) -> np.ndarray:
 BITS = [f"b{i}" for i in range(LONGS)]
 
 
-def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketches(batches: Iterator[pa.RecordBatch], band: int) -> Iterator[pa.RecordBatch]:
     nothing = np.zeros(0, np.uint64)
     for batch in batches:
         sets = [shingles(t.as_py()) for t in batch.column(1)]
@@ -101,7 +111,7 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 batch.column(0),
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array(_signed([set_key(s) for s in sets])),
-                _lists([band_keys(x) if len(s) else nothing for x, s in zip(least, sets, strict=True)]),
+                _lists([band_keys(x, band) if len(s) else nothing for x, s in zip(least, sets, strict=True)]),
                 *(pa.array(np.ascontiguousarray(bits[:, i]).view(np.int64)) for i in range(LONGS)),
             ],
             ["doc_id", "n_shingles", "key", "bands", *BITS],
@@ -224,11 +234,12 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     (whether that is its own).  Letters A-Z count as small, words end at ASCII
     white space.  Null, empty and blank texts have no shingles and no links.
     Rows without a doc_id are linked, but never name a component unless all
-    of it lacks ids.
+    of it lacks ids.  A ``percent`` under 9 is refused, as pairs would be missed.
     """
     docs = docs.select("doc_id", "text")
     columns = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, key long, bands array<long>, " + ", ".join(f"{b} long" for b in BITS)
-    sketches = saved(docs.mapInArrow(_sketches, columns), "sketches")
+    band = band_size(percent)
+    sketches = saved(docs.mapInArrow(lambda batches: _sketches(batches, band), columns), "sketches")
     classes = sketches.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("first_id"))
 
     rows = sketches.select(F.explode("bands").alias("band"), "key")
