@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradewind.llm import bpe, decontaminate, extract, fingerprint, language, near_duplicates, ngram_lm, quality, shards, toxicity
+from tradewind.llm import bpe, decontaminate, extract, language, near_duplicates, ngram_lm, quality, shards, toxicity
+from tradewind.llm.exact_duplicates import exact_duplicates
 from tradewind.llm.samples import id_remainder, label_per_document
 from tradewind.llm.storage import saved
 
@@ -61,29 +62,6 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return ngram_lm.score_documents(table(spark, data_dir, "documents"))
 
 
-def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprints of every document, and of the same text with its last third overwritten by the next document's start."""
-    docs = table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    marked = docs.withColumn("fingerprint", fingerprint.fingerprint(F.col("text")))
-    pairs = fingerprint.with_next(marked, "text", "fingerprint")
-    n_chars = F.length("text")
-    changed = F.floor(n_chars / 3).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), n_chars - changed), F.substring("next_text", F.lit(1), changed))
-    both = pairs.select(
-        "doc_id", n_chars.cast("long").alias("n_chars"), edited.alias("edited"), "fingerprint", "next_fingerprint"
-    ).withColumn("edited_fingerprint", fingerprint.fingerprint(F.col("edited")))
-    own = F.col("fingerprint")
-    return both.select(
-        "doc_id",
-        "n_chars",
-        F.sha2("edited", 256).alias("edited_sha256"),
-        "fingerprint",
-        "edited_fingerprint",
-        fingerprint.likeness(own, F.col("edited_fingerprint")).alias("near_edited"),
-        fingerprint.likeness(own, F.col("next_fingerprint")).alias("near_next"),
-    )
-
-
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document and the sentences behind it; a third of the labels, by id, is never learned from."""
     docs = table(spark, data_dir, "documents")
@@ -136,3 +114,8 @@ def document_shards(spark: SparkSession, data_dir: str, count: int = 8) -> DataF
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-duplicate documents, and the one of each that stays."""
     return near_duplicates.near_duplicates(table(spark, data_dir, "documents"))
+
+
+def text_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents with equal texts, and the one of each that stays."""
+    return exact_duplicates(table(spark, data_dir, "documents"))
