@@ -6,6 +6,7 @@ import tempfile
 import pytest
 
 from tradewind.plans import sales
+from tradewind.sources.versions import current_version
 
 START, END, CENTRES = "2022-03-01", "2022-04-30", ("D100", "D499")
 
@@ -15,7 +16,7 @@ def test_sheets_follow_the_shared_filters(spark, data_root):
     index = {r.sheet: r["rows"] for r in sales.dashboard_refresh(spark, data_dir, out, START, END, CENTRES).collect()}
 
     def sheet(name):
-        return spark.read.parquet(os.path.join(out, "dashboards", name)).toPandas()
+        return spark.read.parquet(os.path.join(current_version(spark, os.path.join(out, "dashboards")), name)).toPandas()
 
     facts = sales.sales_facts(spark, data_dir).toPandas()
     days = facts.invoice_date.astype(str)

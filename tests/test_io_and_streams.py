@@ -13,6 +13,7 @@ from tradewind.plans import sales as plans
 from tradewind.plans.reference import reference_sql
 from tradewind.sources.exports import read_recommendations, write_csv_export, write_recommendations
 from tradewind.sources.tables import read_csv_table
+from tradewind.sources.versions import current_version
 from tradewind.streaming import lines as st
 
 
@@ -30,7 +31,7 @@ def test_invoice_lines_csv_round_trip(spark):
     typed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.INVOICE_LINES.fields])
     folder = os.path.join(tempfile.mkdtemp(prefix="tw-csv-"), "lines")
     write_csv_export(typed, folder, ["line_id"])
-    back = read_csv_table(spark, folder, schemas.INVOICE_LINES)
+    back = read_csv_table(spark, current_version(spark, folder), schemas.INVOICE_LINES)
     assert back.schema == schemas.INVOICE_LINES
     assert sorted(back.collect()) == sorted(typed.collect())
 

@@ -3,32 +3,61 @@
 import os
 import tempfile
 
+import pytest
+from pyspark.sql import functions as F
+
 from tradewind import schemas
 from tradewind.plans import segments
 from tradewind.sources.exports import read_recommendations
 from tradewind.sources.tables import read_csv_table
+from tradewind.sources.versions import current_version, new_version, replace_table
 
 
 def _rows(spark, path):
-    return sorted(spark.read.option("header", True).csv(path).collect())
+    return sorted(spark.read.option("header", True).csv(current_version(spark, path)).collect(), key=str)
+
+
+def csv_twin(spark, data_dir, names=("invoice_lines", "customer_points")):
+    """The folder's tables as headed CSV files."""
+    folder = tempfile.mkdtemp(prefix="tw-csv-")
+    for name in names:
+        table = spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
+        table.write.option("header", True).option("escape", '"').csv(os.path.join(folder, f"{name}.csv"))
+    return folder
 
 
-def test_nightly_batch_rerun_gives_identical_exports(spark, data_root):
-    data_dir = os.path.join(data_root, "sf0.001")
+def test_nightly_batch_gives_identical_exports_from_parquet_and_csv(spark, data_root):
+    data_dir, names = os.path.join(data_root, "sf0.001"), ("rules", "recommendations", "route_plan")
     out = tempfile.mkdtemp(prefix="tw-nightly-")
     plan = segments.nightly_batch(spark, data_dir, out)
-    first = {name: _rows(spark, os.path.join(out, name)) for name in ("rules", "recommendations", "route_plan")}
-    again = segments.nightly_batch(spark, data_dir, out)
-    second = {name: _rows(spark, os.path.join(out, name)) for name in ("rules", "recommendations", "route_plan")}
-    assert first == second
+    first = {name: _rows(spark, os.path.join(out, name)) for name in names}
+    again = segments.nightly_batch(spark, csv_twin(spark, data_dir), out, "csv")
+    assert first == {name: _rows(spark, os.path.join(out, name)) for name in names}
     assert plan.count() == again.count() == len(first["route_plan"])
     recs = read_recommendations(spark, os.path.join(out, "recommendations"))
     assert recs.schema == schemas.RECOMMENDATIONS
     assert recs.count() == len(first["recommendations"])
-    route = read_csv_table(spark, os.path.join(out, "route_plan"), schemas.CUSTOMER_POINTS)
+    route = read_csv_table(spark, current_version(spark, os.path.join(out, "route_plan")), schemas.CUSTOMER_POINTS)
     assert route.where("customer_code IS NULL").count() == 0
 
 
+def test_stopped_runs_leave_the_last_complete_export(spark):
+    out = tempfile.mkdtemp(prefix="tw-versions-")
+    with pytest.raises(FileNotFoundError), new_version(spark, out):
+        current_version(spark, out)  # nothing is complete yet
+    assert replace_table(spark.range(3), out).count() == 3
+    fails = spark.range(5).withColumn("id", F.when(F.col("id") < 4, F.col("id")).otherwise(F.raise_error(F.lit("stopped"))))
+    with pytest.raises(Exception, match="stopped"):
+        replace_table(fails, out)  # stopped while writing
+    with pytest.raises(KeyboardInterrupt), new_version(spark, out) as folder:
+        spark.range(9).write.parquet(folder)
+        raise KeyboardInterrupt  # stopped between writing and listing
+    kept = spark.read.parquet(current_version(spark, out))
+    assert kept.count() == 3
+    assert replace_table(kept.union(kept), out).count() == 6  # a table can be made from itself
+    assert spark.read.parquet(current_version(spark, out)).count() == 6
+
+
 def test_large_basket_job_reads_json_config_and_writes_flat_export(spark, data_root):
     import json
 
@@ -46,7 +75,7 @@ def test_large_basket_job_reads_json_config_and_writes_flat_export(spark, data_r
     assert (config.min_lift, config.min_confidence, config.output_file_name) == (2.0, 0.5, out)
     result = rules.run_large_basket_job(spark, config)
     rules.run_large_basket_job(spark, config)
-    export = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(out)
+    export = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(current_version(spark, out))
     assert export.count() == result.count()
     longest = result.selectExpr("max(size(antecedents)) AS a").first().a
     assert [c for c in export.columns if c.startswith("antecedents_") and c != "antecedents_text"] == [

@@ -17,8 +17,8 @@ TOP_K = 10
 SOLD_WINDOW = ("2022-05-01", "2022-05-31")
 
 
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Tables(spark, data_dir).invoice_lines
+def _lines(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    return Tables(spark, data_dir, fmt).invoice_lines
 
 
 def invoice_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,9 +44,9 @@ def recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return sim.recommendations(_lines(spark, data_dir), TOP_K)
 
 
-def recommender_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the top-10 recommendations and replace the recommendation export."""
-    recs = sim.recommendations(_lines(spark, data_dir), TOP_K).persist()
+def recommender_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """Build the top-10 recommendations and replace the recommendation export; ``fmt`` is the extract's format."""
+    recs = sim.recommendations(_lines(spark, data_dir, fmt), TOP_K).persist()
     write_recommendations(recs, os.path.join(out_dir or export_root(spark), "recommendations"))
     return recs
 

@@ -226,8 +226,12 @@ def large_basket_rules(lines: DataFrame, min_confidence: float, min_lift: float)
     return mb.enrich_rules(rules, prep.product_dimension(lines), product_revenue_totals(lines), "total")
 
 
-def run_large_basket_job(spark: SparkSession, config: LargeBasketConfig, fmt: str = "parquet") -> DataFrame:
-    """Mine wholesale baskets per ``config`` and replace the flat CSV export."""
+def run_large_basket_job(spark: SparkSession, config: LargeBasketConfig) -> DataFrame:
+    """Mine wholesale baskets per ``config`` and replace the flat CSV export.
+
+    A transaction file named ``*.csv`` is read as headed CSV, any other as Parquet.
+    """
+    fmt = "csv" if config.transaction_file_name.lower().rstrip("/").endswith(".csv") else "parquet"
     lines = read_invoice_lines(spark, config.transaction_file_name, fmt)
     rules = large_basket_rules(lines, config.min_confidence, config.min_lift).persist()
     export = rules_export_frame(rules, ["antecedents", "consequents", *ENRICHED_LISTS])

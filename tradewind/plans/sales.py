@@ -16,8 +16,8 @@ from tradewind import schemas
 from tradewind.operators import prep, sales
 from tradewind.plans import recommend, rules
 from tradewind.session import export_root, run_folder
-from tradewind.sources.exports import write_typed_table
 from tradewind.sources.tables import Tables, read_customers, table_path
+from tradewind.sources.versions import new_version, replace_table
 
 # The dashboards' shared filters.
 DASHBOARD_START, DASHBOARD_END = "2022-02-01", "2022-07-31"
@@ -253,10 +253,7 @@ def top_dc_sales_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the delivered lines with the fixed schema and store them as a typed table."""
-    t = Tables(spark, data_dir)
-    path = os.path.join(export_root(spark), "invoice_lines_table")
-    write_typed_table(t.invoice_lines, path)
-    return spark.read.schema(schemas.INVOICE_LINES).parquet(path)
+    return replace_table(Tables(spark, data_dir).invoice_lines, os.path.join(export_root(spark), "invoice_lines_table"))
 
 
 def load_visit_plans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -307,7 +304,6 @@ def profiling_job(spark: SparkSession, data_dir: str, out_dir: str | None = None
     Report rows are ``(section, item, detail, number)``.
     """
     t = Tables(spark, data_dir)
-    out = os.path.join(out_dir or export_root(spark), "profile")
     tables = {"invoice_lines": t.invoice_lines, "customer_master": t.customer_master, "visit_plans": t.visit_plans}
     types = spark.createDataFrame(
         [(name, c, dtype) for name, df in tables.items() for c, dtype in df.dtypes],
@@ -322,8 +318,9 @@ def profiling_job(spark: SparkSession, data_dir: str, out_dir: str | None = None
         "sales_by_month_name": sales.sales_by_month_name(t.invoice_lines),
         "category_share": sales.category_share(t.invoice_lines),
     }
-    for name, df in sections.items():
-        write_typed_table(df, os.path.join(out, name))
+    with new_version(spark, os.path.join(out_dir or export_root(spark), "profile")) as out:
+        for name, df in sections.items():
+            df.write.parquet(os.path.join(out, name))
     read = {name: spark.read.parquet(os.path.join(out, name)) for name in sections}
     s = F.col
 
@@ -371,13 +368,12 @@ def dashboard_refresh(
     facts and the products recommended; invoice totals and top-N sets are taken
     over all sales first, as the dashboards apply them before ordinary filters,
     and rules hold for all sales.  The facts are joined once and kept as a table
-    in the shared folder.  Each sheet is written as a Parquet table; the result
-    lists the sheets with their row counts.
+    in the shared folder.  Each sheet is written as a Parquet table, and all of them
+    replace the previous ones at once; the result lists the sheets with their row counts.
     """
     t = Tables(spark, data_dir)
-    out = os.path.join(out_dir or export_root(spark), "dashboards")
     joined = run_folder(spark, "sales-facts")
-    write_typed_table(_facts(t), joined)
+    _facts(t).write.parquet(joined)
     all_facts = spark.read.parquet(joined)
     lines = t.invoice_lines
     facts = prep.filter_dates(all_facts, start, end)
@@ -408,10 +404,11 @@ def dashboard_refresh(
         "rule_pairs": rules.rule_pairs(spark, data_dir),
     }
     written = []
-    for name, df in sheets.items():
-        path = os.path.join(out, name)
-        write_typed_table(df, path)
-        written.append(spark.read.parquet(path).select(F.lit(name).alias("sheet"), F.count(F.lit(1)).alias("rows")))
+    with new_version(spark, os.path.join(out_dir or export_root(spark), "dashboards")) as out:
+        for name, df in sheets.items():
+            path = os.path.join(out, name)
+            df.write.parquet(path)
+            written.append(spark.read.parquet(path).select(F.lit(name).alias("sheet"), F.count(F.lit(1)).alias("rows")))
     index = written[0]
     for part in written[1:]:
         index = index.unionByName(part)

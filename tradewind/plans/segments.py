@@ -23,8 +23,8 @@ from tradewind.sources.exports import write_csv_export
 from tradewind.sources.tables import Tables
 
 
-def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    t = Tables(spark, data_dir)
+def _inputs(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> tuple[DataFrame, DataFrame]:
+    t = Tables(spark, data_dir, fmt)
     return t.customer_points, t.invoice_lines
 
 
@@ -119,10 +119,10 @@ def build_route_plan(points: DataFrame, lines: DataFrame, recs: DataFrame) -> Da
 
 
 def route_plan_job(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, recs: DataFrame | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, recs: DataFrame | None = None, fmt: str = "parquet"
 ) -> DataFrame:
-    """Build the route plan and replace the route-plan export."""
-    points, lines = _inputs(spark, data_dir)
+    """Build the route plan and replace the route-plan export; ``fmt`` is the extract's format."""
+    points, lines = _inputs(spark, data_dir, fmt)
     if recs is None:
         recs = sim.recommendations(lines, recommend.TOP_K)
     plan = build_route_plan(points, lines, recs).persist()
@@ -130,13 +130,14 @@ def route_plan_job(
     return plan
 
 
-def nightly_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def nightly_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Rules, then recommendations, then the route plan built from those recommendations.
 
     Each stage writes its export in full; any failure stops the run, and
     the route plan only ever uses recommendations built in the same run.
+    ``fmt`` is the format of the extract, ``parquet`` or ``csv``.
     """
     out = out_dir or export_root(spark)
-    rules.nightly_rules_job(spark, data_dir, out)
-    recs = recommend.recommender_job(spark, data_dir, out)
-    return route_plan_job(spark, data_dir, out, recs)
+    rules.nightly_rules_job(spark, data_dir, out, fmt=fmt)
+    recs = recommend.recommender_job(spark, data_dir, out, fmt)
+    return route_plan_job(spark, data_dir, out, recs, fmt)

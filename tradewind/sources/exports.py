@@ -2,11 +2,9 @@
 
 Exports are headed UTF-8 CSV folders.  Text is always quoted when needed and
 quotes are doubled, so names holding commas, quotes, line breaks or Thai
-script never shift columns.  Each export replaces the previous one in full:
-a rerun rewrites the whole folder from the same deterministic plan, so a run
-repeated or restarted after a stop leaves the same rows, never appended
-copies.  Spark's commit protocol only publishes files when the write job
-commits, so a failed stage leaves no part files behind for readers.
+script never shift columns.  Each run replaces the previous export in full by
+a new version (see ``versions``), so a run that stops leaves the last complete
+export readable.
 """
 
 from __future__ import annotations
@@ -15,31 +13,26 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tradewind import schemas
 from tradewind.sources.tables import read_csv_table
+from tradewind.sources.versions import current_version, new_version
 
 
 def write_csv_export(df: DataFrame, path: str, order_by: Sequence[str] | None = None) -> None:
     """Replace the export at ``path`` with ``df`` as headed CSV."""
     out = df.orderBy(*order_by) if order_by else df
-    (
-        out.write.mode("overwrite")
-        .option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("quoteAll", False)
-        .option("encoding", "UTF-8")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
-
-
-def write_typed_table(df: DataFrame, path: str) -> None:
-    """Replace the Parquet table at ``path``; types travel with the files."""
-    df.write.mode("overwrite").parquet(path)
+    with new_version(df.sparkSession, path) as folder:
+        (
+            out.write.option("header", True)
+            .option("quote", '"')
+            .option("escape", '"')
+            .option("quoteAll", False)
+            .option("encoding", "UTF-8")
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .csv(folder)
+        )
 
 
 def write_recommendations(recs: DataFrame, path: str) -> None:
@@ -50,16 +43,12 @@ def write_recommendations(recs: DataFrame, path: str) -> None:
 
 def read_recommendations(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Read the recommendation export back with its fixed schema."""
-    df = read_csv_table(spark, path, schemas.RECOMMENDATIONS)
+    df = read_csv_table(spark, current_version(spark, path), schemas.RECOMMENDATIONS)
     return df.select(*columns) if columns else df
 
 
-def read_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return read_csv_table(spark, path, schema)
-
-
 def read_rules(spark: SparkSession, path: str) -> DataFrame:
     """Read a rule export back: text sides and numbered columns as text, metrics as doubles."""
-    raw = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
+    raw = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(current_version(spark, path))
     metrics = {"antecedent_support", "consequent_support", "support", "confidence", "lift", "leverage", "conviction"}
     return raw.select(*[F.col(c).cast("double").alias(c) if c in metrics else F.col(c) for c in raw.columns])
