@@ -10,14 +10,18 @@ cross-multiplied as decimals, because rules do land exactly on them.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from decimal import Decimal
+from itertools import product
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tradewind.operators.prep import product_dimension, scalar_total
+from tradewind.session import run_folder
+
 RULE_METRICS = [
     "antecedent_support",
     "consequent_support",
@@ -193,6 +197,78 @@ def filter_rules(
     return rules.where(keep).orderBy(F.col("lift").desc(), "antecedents", "consequents")
 
 
+def threshold_sweep(
+    baskets: DataFrame, supports: Sequence[float], confidences: Sequence[float], lifts: Sequence[float]
+) -> DataFrame:
+    """How many itemsets, rules and products every combination of thresholds leaves.
+
+    Itemsets are mined once, at the lowest support.  Each itemset and rule is then
+    counted into all combinations that it satisfies, compared exactly (thresholds
+    have up to six decimal places).
+    """
+    spark = baskets.sparkSession
+
+    def exact(x: Column | float) -> Column:
+        return (F.lit(Decimal(str(x))) if isinstance(x, float | int) else x).cast("decimal(12,6)")
+
+    def count(c: str) -> Column:
+        return F.col(c).cast("decimal(20,0)")
+
+    mined, n = frequent_itemsets(baskets, min(supports))
+    path = run_folder(spark, "itemsets")
+    mined.write.parquet(path)
+    itemsets = spark.read.schema(ITEMSET_SCHEMA).parquet(path)
+    combinations = F.array(*[
+        F.struct(*[exact(x).alias(name) for x, name in zip(c, ("s", "c", "l"), strict=True)])
+        for c in product(supports, confidences, lifts)
+    ])
+    total = F.lit(n).cast("decimal(20,0)")
+
+    def frequent(found: str) -> Callable[[Column], Column]:
+        return lambda t: count(found) >= t["s"] * total
+
+    def strong(t: Column) -> Column:
+        confident = count("n") >= t["c"] * count("n_a")
+        return frequent("n")(t) & confident & (count("n") * total >= t["l"] * count("n_a") * count("n_c"))
+
+    sets = itemsets.select(F.explode(F.filter(combinations, frequent("count"))).alias("t")).groupBy("t").agg(F.count("*").alias("itemsets"))
+    rules = association_rules(itemsets, max(n, 1)).select("*", F.explode(F.filter(combinations, strong)).alias("t"))
+    items = rules.select("t", F.explode(F.concat("antecedents", "consequents")).alias("item"))
+    counted = spark.range(1).select(F.explode(combinations).alias("t")).distinct()
+    for part in (sets, rules.groupBy("t").agg(F.count("*").alias("rules")), items.groupBy("t").agg(F.count_distinct("item").alias("products"))):
+        counted = counted.join(part, "t", "left")
+    names = {"s": "min_support", "c": "min_confidence", "l": "min_lift"}
+    return counted.select(
+        *[F.col(f"t.{c}").cast("double").alias(name) for c, name in names.items()],
+        *[F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in ("itemsets", "rules", "products")],
+    )
+
+
+def category_affinity(lines: DataFrame) -> DataFrame:
+    """For every category, the others on its invoices: how often, and how much more than chance.
+
+    A product's category is that of its latest line.  Invoices with the same set of
+    categories are counted first, so the pairs come from few rows.
+    """
+    sold = lines.where("product_code is not null").select("invoice_id", "product_code")
+    categories = sold.join(product_dimension(lines).select("product_code", "category"), "product_code")
+    sets = categories.groupBy("invoice_id").agg(F.array_sort(F.collect_set("category")).alias("held"))
+    sets = sets.groupBy("held").agg(F.count("*").alias("n"))
+    base = sets.select("held", "n", F.explode("held").alias("base_category"))
+    pairs = base.select("base_category", "n", F.explode("held").alias("other_category"))
+    pairs = pairs.groupBy("base_category", "other_category").agg(F.sum("n").alias("joint_invoices"))
+    # an invoice that holds a category holds it together with itself
+    alone = pairs.where("base_category = other_category")
+    bases = alone.select("base_category", F.col("joint_invoices").alias("base_invoices"))
+    others = alone.select("other_category", F.col("joint_invoices").alias("other_invoices"))
+    joined = pairs.where("base_category <> other_category").join(bases, "base_category").join(others, "other_category")
+    confidence = F.col("joint_invoices") / F.col("base_invoices")
+    lift = F.col("joint_invoices").cast("double") * scalar_total(sets, "n") / F.col("base_invoices") / F.col("other_invoices")
+    return joined.select(
+        "base_category", "other_category", "base_invoices", "joint_invoices", confidence.alias("confidence"), lift.alias("lift")
+    )
+
+
 def rule_trend(rules: DataFrame, lines: DataFrame) -> DataFrame:
     """Support and lift of each rule among the baskets of every month.
 

@@ -7,10 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradewind.operators import pitches as pt
 from tradewind.operators import prep
 from tradewind.operators import similarity as sim
-from tradewind.session import export_root
-from tradewind.sources.exports import read_recommendations, write_recommendations
+from tradewind.session import export_root, run_folder
+from tradewind.sources.exports import read_recommendations, write_csv_export, write_recommendations
 from tradewind.sources.tables import Tables
 
 TOP_K = 10
@@ -88,3 +89,41 @@ def recommendation_table(spark: SparkSession, data_dir: str, product_code: int |
         .select("product_code", "product_name", "category", "subcategory", "median_similarity")
         .orderBy("median_similarity", "product_code")
     )
+
+
+def customer_pitch_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """Ten products for every buying customer's next call, as an export for the salesmen."""
+    t = Tables(spark, data_dir, fmt)
+    lines, dims = t.invoice_lines, prep.product_dimension(t.invoice_lines)
+    customers = prep.first_rows(t.customer_points.select("line_id", "customer_code", "salesman_code"), ["customer_code"])
+    bought = pt.bought_products(lines).join(customers, "customer_code", "left_semi")
+    similarity = sim.item_similarity(sim.cooccurrence(sim.invoice_quantities(lines)))
+    lists = pt.similar_pitches(bought, similarity, dims.select("product_code"), TOP_K)
+    named = lists.join(dims, "product_code").join(customers, "customer_code").select(
+        "salesman_code", "customer_code", "rank", "product_code", "product_name", "category", "score"
+    )
+    path = run_folder(spark, "customer-pitches")
+    named.write.parquet(path)
+    pitches = spark.read.schema(named.schema).parquet(path)
+    write_csv_export(pitches, os.path.join(out_dir or export_root(spark), "customer_pitches"), ["salesman_code", "customer_code", "rank"])
+    return pitches
+
+
+def recommender_backtest(spark: SparkSession, data_dir: str, split: str = "2022-07-01", end: str = "2022-07-31") -> DataFrame:
+    """Whether customers later buy what they would have been recommended before ``split``, beside plain best-sellers."""
+    lines = _lines(spark, data_dir).where("customer_code is not null and product_code is not null")
+    day = F.col("invoice_date")
+    past = lines.where(day < F.lit(split).cast("date"))
+    before = pt.bought_products(past)
+    later = pt.bought_products(prep.filter_dates(lines, split, end)).join(before.select("customer_code"), "customer_code", "left_semi")
+    path = run_folder(spark, "new-purchases")
+    later.join(before, ["customer_code", "product_code"], "left_anti").write.parquet(path)
+    new = spark.read.schema(later.schema).parquet(path)
+    tested = before.join(new, "customer_code", "left_semi")
+    popularity = before.groupBy("product_code").agg(F.count("*").alias("buyers"))
+    similarity = sim.item_similarity(sim.cooccurrence(sim.invoice_quantities(past)))
+    lists = {
+        "similar": pt.similar_pitches(tested, similarity, popularity.select("product_code"), TOP_K),
+        "popular": pt.popular_pitches(tested, popularity, TOP_K),
+    }
+    return pt.list_quality(lists, new, TOP_K)

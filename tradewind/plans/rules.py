@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -172,6 +173,22 @@ def rule_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return mb.rule_trend(rules, lines)
 
 
+def rule_threshold_sweep(
+    spark: SparkSession,
+    data_dir: str,
+    supports: Sequence[float] = (0.03, 0.05),
+    confidences: Sequence[float] = (0.5,),
+    lifts: Sequence[float] = (1.5, 2.0),
+) -> DataFrame:
+    """How many rules each combination of thresholds yields, to choose those of the nightly run."""
+    return mb.threshold_sweep(mb.invoice_baskets(_lines(spark, data_dir)), supports, confidences, lifts)
+
+
+def category_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which categories are bought together with any base category."""
+    return mb.category_affinity(_lines(spark, data_dir))
+
+
 def nightly_rules_job(
     spark: SparkSession,
     data_dir: str,

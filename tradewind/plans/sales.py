@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tradewind import schemas
 from tradewind.operators import prep, sales
+from tradewind.operators.intake import clean_sales
 from tradewind.plans import recommend, rules
 from tradewind.session import export_root, run_folder
 from tradewind.sources.tables import Tables, read_customers, table_path
@@ -256,6 +257,12 @@ def load_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return replace_table(Tables(spark, data_dir).invoice_lines, os.path.join(export_root(spark), "invoice_lines_table"))
 
 
+def sales_intake_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """Replace the table of clean sales, which every report can sum, by tonight's extract in ``fmt``."""
+    t = Tables(spark, data_dir, fmt)
+    return replace_table(clean_sales(t.invoice_lines, t.customer_master), os.path.join(out_dir or export_root(spark), "sales"))
+
+
 def load_visit_plans(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir).visit_plans
 
