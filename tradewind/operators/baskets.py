@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradewind.operators.prep import product_dimension, scalar_total
-from tradewind.session import run_folder
+from tradewind.session import stored
 
 RULE_METRICS = [
     "antecedent_support",
@@ -215,9 +215,7 @@ def threshold_sweep(
         return F.col(c).cast("decimal(20,0)")
 
     mined, n = frequent_itemsets(baskets, min(supports))
-    path = run_folder(spark, "itemsets")
-    mined.write.parquet(path)
-    itemsets = spark.read.schema(ITEMSET_SCHEMA).parquet(path)
+    itemsets = stored(mined, "itemsets")
     combinations = F.array(*[
         F.struct(*[exact(x).alias(name) for x, name in zip(c, ("s", "c", "l"), strict=True)])
         for c in product(supports, confidences, lifts)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradewind import schemas
+from tradewind.session import stored
 
 #: What a sale is; the other columns say how a line was extracted.
 SALE = [f.name for f in schemas.INVOICE_LINES.fields if f.name not in ("line_id", "extracted_at")]
@@ -31,7 +32,9 @@ def clean_sales(lines: DataFrame, master: DataFrame) -> DataFrame:
     dated = lines.select(*SALE, extraction_day().alias("day"), F.xxhash64(*SALE).alias("hash"))
     days = [F.min("day").alias("first_day"), F.max("day").alias("last_day")]
     suspects = dated.groupBy("hash").agg(*days).where("first_day < last_day").select("hash")
+    suspects = stored(suspects, "suspect-sales")
     again = dated.join(suspects, "hash", "left_semi").groupBy("hash", *SALE).agg(*days).where("first_day < last_day")
+    again = stored(again, "repeated-sales")
     hashed = lines.withColumn("hash", F.xxhash64(*SALE))
     same = hashed["hash"] == again["hash"]
     for c in SALE:

@@ -11,9 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradewind.session import run_folder
-
-LIST_SCHEMA = "customer_code string, rank int, product_code long, score double"
+from tradewind.session import stored
 
 
 def bought_products(lines: DataFrame) -> DataFrame:
@@ -39,7 +37,6 @@ def similar_pitches(bought: DataFrame, similarity: DataFrame, products: DataFram
     pair once; ``products`` lists all products.  Order: the score rounded to 9 places,
     descending, then the code.  Customers that bought everything have no rows.
     """
-    spark = bought.sparkSession
     a, b = F.col("product_a"), F.col("product_b")
     pairs = [similarity.select(x.alias("product_code"), y.alias("other"), "score", F.lit(0).alias("own")) for x, y in ((a, b), (b, a))]
     itself = products.select("product_code", F.col("product_code").alias("other"), F.lit(0.0).alias("score"), F.lit(1).alias("own"))
@@ -59,9 +56,7 @@ def similar_pitches(bought: DataFrame, similarity: DataFrame, products: DataFram
         F.sum(F.when((F.col("own") == 0) & (F.round("score", 9) > 0), 1).otherwise(0)).over(customer).alias("above"),
         F.count("*").over(customer).alias("related"),
     )
-    path = run_folder(spark, "pitches")
-    scored.where(((F.col("own") == 0) & (F.col("rank") <= k)) | (F.col("above") < k)).write.parquet(path)
-    found = spark.read.parquet(path)
+    found = stored(scored.where(((F.col("own") == 0) & (F.col("rank") <= k)) | (F.col("above") < k)), "pitches")
     # among so many lowest codes, enough are neither bought nor scored
     short = found.where(F.col("above") < k).groupBy("customer_code").agg((k - F.max("above") + F.max("related")).alias("n"))
     fillers = first_places(short, numbered(products, "product_code")).join(found, ["customer_code", "product_code"], "left_anti")

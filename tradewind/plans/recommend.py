@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tradewind.operators import pitches as pt
 from tradewind.operators import prep
 from tradewind.operators import similarity as sim
-from tradewind.session import export_root, run_folder
+from tradewind.session import export_root, stored
 from tradewind.sources.exports import read_recommendations, write_csv_export, write_recommendations
 from tradewind.sources.tables import Tables
 
@@ -102,9 +102,7 @@ def customer_pitch_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     named = lists.join(dims, "product_code").join(customers, "customer_code").select(
         "salesman_code", "customer_code", "rank", "product_code", "product_name", "category", "score"
     )
-    path = run_folder(spark, "customer-pitches")
-    named.write.parquet(path)
-    pitches = spark.read.schema(named.schema).parquet(path)
+    pitches = stored(named, "customer-pitches")
     write_csv_export(pitches, os.path.join(out_dir or export_root(spark), "customer_pitches"), ["salesman_code", "customer_code", "rank"])
     return pitches
 
@@ -116,9 +114,7 @@ def recommender_backtest(spark: SparkSession, data_dir: str, split: str = "2022-
     past = lines.where(day < F.lit(split).cast("date"))
     before = pt.bought_products(past)
     later = pt.bought_products(prep.filter_dates(lines, split, end)).join(before.select("customer_code"), "customer_code", "left_semi")
-    path = run_folder(spark, "new-purchases")
-    later.join(before, ["customer_code", "product_code"], "left_anti").write.parquet(path)
-    new = spark.read.schema(later.schema).parquet(path)
+    new = stored(later.join(before, ["customer_code", "product_code"], "left_anti"), "new-purchases")
     tested = before.join(new, "customer_code", "left_semi")
     popularity = before.groupBy("product_code").agg(F.count("*").alias("buyers"))
     similarity = sim.item_similarity(sim.cooccurrence(sim.invoice_quantities(past)))

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every tradewind job relies on.  Adaptive execution re-plans joins
 # at run time (a side under the broadcast threshold is broadcast, anything
@@ -74,6 +74,17 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as a new table in the shared folder, and read back.
+
+    What follows starts from the files, so it survives lost executors and computes
+    nothing twice, and Spark knows the table's size when it plans joins.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def export_root(spark: SparkSession) -> str:
     """Where the registered batch jobs write their exports.
 
