@@ -92,10 +92,10 @@ def test_ingest_resumes_without_loss_or_copies(spark, odd):
     base = tempfile.mkdtemp(prefix="tw-ingest-")
     table, ckpt = os.path.join(base, "table"), os.path.join(base, "checkpoint")
     _land(lines, landing, [2, 3, 4], 0)
-    st.ingest_lines(spark, landing, table, ckpt)
+    st.ingested_lines(spark, landing, table, ckpt)
     _land(lines, landing, [5, 6, 7, 8, 9], 3)
-    result = st.ingest_lines(spark, landing, table, ckpt)
-    st.ingest_lines(spark, landing, table, ckpt)
+    result = st.ingested_lines(spark, landing, table, ckpt)
+    st.ingested_lines(spark, landing, table, ckpt)
     assert result.count() == lines.select("line_id").distinct().count()
     assert_same(result, odd, reference_sql("stream_invoice_ingest"))
 
@@ -155,8 +155,59 @@ def test_streams_match_the_source_in_any_layout(spark, odd, layout):
             parts = tempfile.mkdtemp(prefix="tw-parts-") + "/out"
             rows.coalesce(1).write.parquet(parts)
             os.replace(next(os.path.join(parts, f) for f in os.listdir(parts) if f.endswith(".parquet")), name)
-            st.ingest_lines(spark, landing, f"{base}/table", f"{base}/checkpoint")
+            st.ingested_lines(spark, landing, f"{base}/table", f"{base}/checkpoint")
             st.product_totals(spark, landing, f"{base}/products", f"{base}/products-checkpoint")
-    assert_same(st.ingest_lines(spark, landing, f"{base}/table", f"{base}/checkpoint"), odd, reference_sql("stream_invoice_ingest"))
+    assert_same(st.ingested_lines(spark, landing, f"{base}/table", f"{base}/checkpoint"), odd, reference_sql("stream_invoice_ingest"))
     totals = st.product_totals(spark, landing, f"{base}/products", f"{base}/products-checkpoint")
     assert_same(totals, odd, reference_sql("stream_product_totals"))
+
+
+def made_up_lines(spark, rows):
+    """Lines of (line_id, day extracted, customer, product, amount)."""
+    df = spark.createDataFrame(rows, "line_id long, day string, customer_code string, product_code long, amount double")
+    given = {"line_id": F.col("line_id"), "invoice_id": F.lit("IV1"), "invoice_date": F.lit("2022-02-01"), "customer_code": F.col("customer_code"),
+             "product_code": F.col("product_code"), "net_amount": F.col("amount"), "qty": F.lit(1), "extracted_at": F.col("day")}
+    return df.select(*[given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schemas.INVOICE_LINES.fields]).coalesce(1)
+
+
+def test_totals_survive_a_stop_between_lines_and_totals(spark, monkeypatch):
+    landing, base = tempfile.mkdtemp(prefix="tw-landing-"), tempfile.mkdtemp(prefix="tw-stops-")
+    first, second = (f"{landing}/invoice_lines_{i}.parquet" for i in (1, 2))
+    totals = lambda: [tuple(r)[:1] + (float(r.net_amount), r.qty, r.invoices) for r in st.product_totals(spark, landing, f"{base}/t", f"{base}/c").collect()]
+    made_up_lines(spark, [(1, "2022-02-02", "C1", 7, 10.0)]).write.parquet(first)
+    assert totals() == [(7, 10.0, 1.0, 1)]
+    made_up_lines(spark, [(1, "2022-02-02", "C1", 7, 10.0), (2, "2022-02-03", "C1", 7, 5.0)]).write.parquet(second)
+    with monkeypatch.context() as broken:
+        read = st.BatchTable.add
+
+        def stops(self, name, write):
+            def half(folder):
+                write(folder)
+                raise RuntimeError("stopped")
+
+            read(self, name, half)
+
+        broken.setattr(st.BatchTable, "add", stops)
+        with pytest.raises(Exception, match="stopped"):
+            totals()
+    assert totals() == totals() == [(7, 15.0, 2.0, 1)]
+
+
+def test_new_customers_bring_their_earlier_sales(spark):
+    landing, base = tempfile.mkdtemp(prefix="tw-landing-"), tempfile.mkdtemp(prefix="tw-moves-")
+    made_up_lines(spark, [(1, "2022-02-02", "C1", 7, 10.0), (2, "2022-02-02", "C2", 7, 5.0)]).write.parquet(f"{landing}/invoice_lines.parquet")
+
+    def per_centre(customers):
+        master = spark.createDataFrame([(i, *c) for i, c in enumerate(customers)], "line_id long, customer_code string, dc_code string")
+        return {r.dc_code: (float(r.net_amount), r.lines) for r in st.daily_dc_sales(spark, landing, master, f"{base}/t", f"{base}/c").collect()}
+
+    assert per_centre([("C1", "D1")]) == {"D1": (10.0, 1), None: (5.0, 1)}
+    assert per_centre([("C1", "D2"), ("C2", "D2"), ("C2", "D9")]) == {"D2": (15.0, 2)}
+
+
+def test_runs_without_new_files_read_no_old_lines(spark, monkeypatch):
+    landing, base = tempfile.mkdtemp(prefix="tw-landing-"), tempfile.mkdtemp(prefix="tw-idle-")
+    made_up_lines(spark, [(1, "2022-02-02", "C1", 7, 10.0)]).write.parquet(f"{landing}/invoice_lines.parquet")
+    before = st.product_totals(spark, landing, f"{base}/t", f"{base}/c").collect()
+    monkeypatch.setattr(st, "new_lines", None)
+    assert st.product_totals(spark, landing, f"{base}/t", f"{base}/c").collect() == before

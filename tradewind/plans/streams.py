@@ -12,7 +12,7 @@ from tradewind.streaming import lines as st
 
 def stream_invoice_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     base = st.stream_folder(spark, "invoice_ingest", data_dir)
-    return st.ingest_lines(
+    return st.ingested_lines(
         spark, data_dir, os.path.join(base, "table"), os.path.join(base, "checkpoint")
     )
 

@@ -1,17 +1,15 @@
 """Structured Streaming over the nightly invoice-line extract.
 
-Lines arrive as Parquet files or folders of part files, in any order.  A line
-may be delivered twice (an exact copy with the same ``line_id``), so each batch
-appends only lines that the table doesn't hold yet.  That check also makes a
-replayed batch harmless: a run stopped part-way resumes without lost or
-doubled rows, and no state grows in the stream.
-
-The file source reads each file name once.  After the stream has caught up,
-lines of files that were replaced under their old name are appended too.
-
-Totals are recomputed from the stored lines for the groups that a batch
-touches, and appended to a table.  Stored lines are never removed, so a
-group's row with most lines is its latest.
+Lines arrive as Parquet files or folders of part files, in any order.  A line may be
+delivered twice (an exact copy with the same ``line_id``); each batch keeps only lines
+that no earlier batch has.  Its lines, their totals and the names of its files count
+together or not at all, so a run that stops anywhere resumes without lost, doubled or
+stale figures.
+
+The file source reads each file name once.  After the stream has caught up, files that
+were replaced under their old name are recognised by their modification time and read
+again.  Totals are sums over batches, so a run reads old lines only to compare them
+with new ones, and none where no file is new.
 """
 
 from __future__ import annotations
@@ -26,15 +24,25 @@ from pyspark.sql import functions as F
 from tradewind import schemas
 from tradewind.operators.prep import unique_customers
 from tradewind.session import shared_dir
+from tradewind.streaming.batches import BatchTable
 
 LINE_FILES = "invoice_lines*.parquet"
+LINES = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.INVOICE_LINES.fields)
+FILES = "file string, modified timestamp"
+
+#: Figures of a batch, from its new lines and all lines before it.
+Totals = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 def stream_folder(spark: SparkSession, name: str, source: str) -> str:
     """A stable folder for one stream over one source, so a rerun resumes it."""
     where = source if "://" in source else os.path.abspath(source)
     tag = f"{zlib.crc32(where.encode('utf-8')):08x}"
-    return os.path.join(os.path.dirname(shared_dir(spark).rstrip("/")), "streams", f"{name}-{tag}")
+    return os.path.join(os.path.dirname(shared_dir(spark).rstrip("/")), "line-streams", f"{name}-{tag}")
+
+
+def with_file(lines: DataFrame) -> DataFrame:
+    return lines.select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_modification_time").alias("modified"))
 
 
 def read_line_stream(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -42,89 +50,92 @@ def read_line_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.readStream.schema(schemas.INVOICE_LINES).parquet(f"{source_dir}/{LINE_FILES}")
 
 
-def append_new(lines: DataFrame, table: str) -> None:
-    """Append the lines whose ``line_id`` the table lacks.
+def new_lines(lines: DataFrame, known: DataFrame) -> DataFrame:
+    """The lines whose ``line_id`` isn't among the ``known`` ones, each once.
 
-    Copies carry the same extraction time, so only stored lines of the batch's
+    Copies carry the same extraction time, so only known lines of the new ones'
     extraction times are looked through.
     """
-    spark = lines.sparkSession
     span = lines.agg(F.min("extracted_at").alias("low"), F.max("extracted_at").alias("high")).first()
-    stored = spark.read.schema(schemas.INVOICE_LINES).parquet(table)
     if span["low"] is not None:
-        stored = stored.where(F.col("extracted_at").isNull() | F.col("extracted_at").between(span["low"], span["high"]))
-    known = stored.select("line_id")
-    new = lines.dropDuplicates(["line_id"]).join(known, lines["line_id"].eqNullSafe(known["line_id"]), "left_anti")
-    new.write.mode("append").parquet(table)
+        known = known.where(F.col("extracted_at").isNull() | F.col("extracted_at").between(span["low"], span["high"]))
+    ids = known.select(F.col("line_id").alias("known_id"))
+    return lines.dropDuplicates(["line_id"]).join(ids, F.col("line_id").eqNullSafe(F.col("known_id")), "left_anti")
 
 
 def ingest_lines(
-    spark: SparkSession,
-    source_dir: str,
-    table: str,
-    checkpoint: str,
-    then: Callable[[DataFrame, DataFrame], None] | None = None,
-) -> DataFrame:
-    """Bring the lines table up to date with the source folder, and return it.
-
-    ``then`` gets each batch and the stored lines, after the batch was stored.
+    spark: SparkSession, source_dir: str, table: str, checkpoint: str, totals: tuple[str, Totals] | None = None
+) -> BatchTable:
+    """Bring the table up to date with the source folder, and return it.
+
+    Its parts are ``lines`` and ``files``, and the named ``totals`` if given.
     """
-    spark.createDataFrame([], schemas.INVOICE_LINES).write.mode("ignore").parquet(table)
+    batches = BatchTable(spark, table)
 
-    def store(lines: DataFrame, _: int = 0) -> None:
-        append_new(lines, table)
-        if then is not None:
-            then(lines, spark.read.schema(schemas.INVOICE_LINES).parquet(table))
+    def store(lines: DataFrame, name: str) -> None:
+        def write(folder: str) -> None:
+            known = batches.read("lines", LINES)
+            lines.select("file", "modified").distinct().write.parquet(f"{folder}/files")
+            new_lines(lines.drop("file", "modified"), known).write.parquet(f"{folder}/lines")
+            if totals is not None:
+                part, total = totals
+                total(spark.read.schema(LINES).parquet(f"{folder}/lines"), known).write.parquet(f"{folder}/{part}")
 
-    stream = read_line_stream(spark, source_dir).writeStream.foreachBatch(store)
-    stream.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
-    source = spark.read.schema(schemas.INVOICE_LINES).parquet(f"{source_dir}/{LINE_FILES}")
-    known = spark.read.schema(schemas.INVOICE_LINES).parquet(table).select("line_id")
-    replaced = source.join(known, source["line_id"].eqNullSafe(known["line_id"]), "left_anti")
-    if not replaced.isEmpty():
-        store(replaced.checkpoint())  # what is new must not change while it is being stored
-    return spark.read.schema(schemas.INVOICE_LINES).parquet(table)
+        batches.add(name, write)
 
+    stream = with_file(read_line_stream(spark, source_dir)).writeStream.foreachBatch(lambda lines, number: store(lines, f"stream {number}"))
+    stream.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+    # reads no lines, only which files hold them
+    source = with_file(spark.read.schema(schemas.INVOICE_LINES).parquet(f"{source_dir}/{LINE_FILES}"))
+    found = source.select("file", "modified").distinct()
+    replaced = sorted(found.join(batches.read("files", FILES), ["file", "modified"], "left_anti").collect())
+    if replaced:
+        paths = [r["file"] for r in replaced]
+        times = {r["modified"].isoformat() for r in replaced}
+        store(with_file(spark.read.schema(schemas.INVOICE_LINES).parquet(*paths)), f"replaced {zlib.crc32(repr((paths, times)).encode()):08x}")
+    return batches
 
-def keep_totals(table: str, keys: list[str], total: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, DataFrame], None]:
-    """Recompute ``total`` (by ``keys``, with a count ``lines``) for the groups that a batch touches."""
 
-    def update(batch: DataFrame, stored: DataFrame) -> None:
-        touched = batch.select(*keys).distinct()
-        same = [stored[k].eqNullSafe(touched[k]) for k in keys]
-        total(stored.join(touched, same, "left_semi")).write.mode("append").parquet(table)
+def ingested_lines(spark: SparkSession, source_dir: str, table: str, checkpoint: str) -> DataFrame:
+    """All lines of the source folder, each once."""
+    return ingest_lines(spark, source_dir, table, checkpoint).read("lines", LINES)
 
-    return update
 
+def daily_dc_sales(spark: SparkSession, source_dir: str, master: DataFrame, table: str, checkpoint: str) -> DataFrame:
+    """Daily net amount and lines per DC, late lines updating their own invoice day.
 
-def read_latest(spark: SparkSession, table: str, keys: list[str], values: list[str]) -> DataFrame:
-    """Each group's values from its row with most lines."""
-    latest = spark.read.parquet(table).groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("lines")).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+    Totals are kept per customer and take their DC from ``master`` when they are read,
+    so a customer that is new there, or moved, brings its earlier sales along.
+    """
 
+    def total(lines: DataFrame, _: DataFrame) -> DataFrame:
+        per_customer = lines.groupBy("invoice_date", "customer_code")
+        return per_customer.agg(F.sum("net_amount").cast("decimal(28,4)").alias("net_amount"), F.count("*").alias("lines"))
 
-def daily_dc_sales(spark: SparkSession, source_dir: str, master: DataFrame, table: str, checkpoint: str) -> DataFrame:
-    """Daily net amount and lines per DC, late lines updating their own invoice day."""
+    batches = ingest_lines(spark, source_dir, table, checkpoint, ("days", total))
+    days = batches.read("days", "invoice_date date, customer_code string, net_amount decimal(28,4), lines long")
     centres = unique_customers(master.select("line_id", "customer_code", "dc_code")).select("customer_code", "dc_code")
-
-    def total(lines: DataFrame) -> DataFrame:
-        per_day = lines.join(centres, "customer_code", "left").groupBy("invoice_date", "dc_code")
-        return per_day.agg(F.sum("net_amount").alias("net_amount"), F.count(F.lit(1)).alias("lines"))
-
-    ingest_lines(spark, source_dir, f"{table}/lines", checkpoint, keep_totals(f"{table}/totals", ["invoice_date"], total))
-    return read_latest(spark, f"{table}/totals", ["invoice_date", "dc_code"], ["net_amount", "lines"])
+    return days.join(centres, "customer_code", "left").groupBy("invoice_date", "dc_code").agg(
+        F.sum("net_amount").cast("decimal(28,4)").alias("net_amount"), F.sum("lines").alias("lines")
+    )
 
 
 def product_totals(spark: SparkSession, source_dir: str, table: str, checkpoint: str) -> DataFrame:
     """Running net amount, quantity and distinct invoices per product."""
 
-    def total(lines: DataFrame) -> DataFrame:
-        return lines.where("product_code is not null").groupBy("product_code").agg(
-            F.sum("net_amount").alias("net_amount"),
-            F.sum("qty").alias("qty"),
-            F.count_distinct("invoice_id").alias("invoices"),
-            F.count(F.lit(1)).alias("lines"),
-        )
-
-    ingest_lines(spark, source_dir, f"{table}/lines", checkpoint, keep_totals(f"{table}/totals", ["product_code"], total))
-    return read_latest(spark, f"{table}/totals", ["product_code"], ["net_amount", "qty", "invoices"])
+    def total(lines: DataFrame, known: DataFrame) -> DataFrame:
+        sold = lines.where("product_code is not null")
+        invoices = sold.select("product_code", "invoice_id").distinct()
+        # an invoice counts for a product with its first line only, whichever batch brought that
+        before = known.join(invoices, ["product_code", "invoice_id"], "left_semi").select("product_code", "invoice_id")
+        first = invoices.join(before, ["product_code", "invoice_id"], "left_anti").groupBy("product_code").agg(F.count("invoice_id").alias("invoices"))
+        sums = sold.groupBy("product_code").agg(F.sum("net_amount").cast("decimal(28,4)").alias("net_amount"), F.sum("qty").alias("qty"))
+        return sums.join(first, "product_code", "left")
+
+    batches = ingest_lines(spark, source_dir, table, checkpoint, ("products", total))
+    found = batches.read("products", "product_code long, net_amount decimal(28,4), qty double, invoices long")
+    return found.groupBy("product_code").agg(
+        F.sum("net_amount").cast("decimal(28,4)").alias("net_amount"),
+        F.sum("qty").alias("qty"),
+        F.coalesce(F.sum("invoices"), F.lit(0).cast("long")).alias("invoices"),
+    )
