@@ -254,3 +254,16 @@ def test_empty_tables(spark):
     no_labels = spark.createDataFrame([], "doc_id long, label int")
     assert none.select(toxicity.fit_toxicity_model(none, no_labels).score(F.col("text"))).count() == 0
     assert none.select(quality.fit_quality_model(none, no_labels).score(F.col("text"))).count() == 0
+
+
+def test_names_that_only_sound_like_menus_stay():
+    """A made-up page whose section names hold words that also name menus."""
+    menu = "<a href=x>One</a> <a href=y>Two</a>"
+    page = f"""<body><nav>{menu}</nav><article><h1>The Nile</h1><p>It is long, and super<wbr>cali<b>fragil</b>istic.</p>
+    <section id="related-work"><p>Others went there, too.</p></section><section id=search-for-the-nile><p>They looked for it.</p></section>
+    <p class="share-price">Shares rose.</p><div class="related-reading">{menu}</div><div class="ad">Buy!</div>
+    <div class="comment-list"><p>First!</p></div><ul class="shareButtons"><li>Send</li></ul></article><footer>End</footer></body>"""
+    assert extract.main_blocks(page) == [
+        "The Nile", "It is long, and supercalifragilistic.", "Others went there, too.", "They looked for it.", "Shares rose."
+    ]
+    assert extract.main_blocks(page.replace("article>", "div>")) == extract.main_blocks(page)

@@ -26,7 +26,7 @@ BLOCKS = SKIPPED_BLOCKS | set(
     "html li main ol p pre section summary table tbody tfoot thead tr ul".split()
 )
 #: Inline elements that separate words.
-GAPS = {"br", "td", "th", "img", "wbr"}
+GAPS = {"br", "td", "th", "img"}
 #: Elements whose points go to their parent.
 LEAVES = set("address blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre summary tr".split())
 MAIN = {"article": 25.0, "main": 20.0}
@@ -37,21 +37,35 @@ CHROME = set(
     "pagination popup promo promoted promotion related reply replies search share sharing sidebar signup social "
     "sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that go with those above without a meaning of their own, as in ``comment-list``.
+LAYOUT = set(
+    "area article articles bar block body bottom box button buttons container content form group inner item items left "
+    "link links list main media module page panel post posts reader right row section site slot text top user wrapper".split()
+)
+#: From this share of linked text on, an element with one of the words above in a longer name isn't part of an article.
+LINKED = 0.5
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 LAYOUT_NAME = re.compile(r"(^|\s)(has|with|no|without|js)[-_]\S*", re.I)
 HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 
-def is_chrome(tag: str, attrs: dict[str, str | None], in_main: bool) -> bool:
-    """Whether an element holds menus, notices, adverts, comments and the like."""
+def chrome(tag: str, attrs: dict[str, str | None], in_main: bool) -> float:
+    """How sure an element holds menus, notices, adverts, comments and the like: 1, 0, or between for a hint.
+
+    A name such as ``comment-list`` says so; ``related-work`` may name a part of the article.
+    """
     if tag in SKIPPED or tag == "header" and not in_main:
-        return True
+        return 1
     if tag in ("html", "body", *MAIN):
-        return False
+        return 0
     if "hidden" in attrs or HIDDEN.search(attrs.get("style") or ""):
-        return True
-    named = LAYOUT_NAME.sub(" ", " ".join(attrs.get(k) or "" for k in ("class", "id", "role")))
-    return any(w.lower() in CHROME for w in NAME_PART.findall(named))
+        return 1
+    sure = 0.0
+    for name in LAYOUT_NAME.sub(" ", " ".join(attrs.get(k) or "" for k in ("class", "id", "role"))).split():
+        parts = {w.lower() for w in NAME_PART.findall(name)}
+        if parts & CHROME:
+            sure = max(sure, 0.5 if parts - CHROME - LAYOUT else 1)
+    return sure
 
 
 class PageTree(HTMLParser):
@@ -60,6 +74,7 @@ class PageTree(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.parents, self.tags, self.skipped, self.holders = [0], ["html"], [False], [0]
+        self.hinted = [False]
         self.stack, self.open = [0], Counter(["html"])
         self.blocks: list[tuple[int, str, int]] = []  # element, text, linked characters
         self.text: list[str] = []
@@ -101,11 +116,13 @@ class PageTree(HTMLParser):
         if tag in VOID:
             return
         above = self.stack[-1]
-        skipped = self.skipped[above] or is_chrome(tag, dict(attrs), any(self.open[t] for t in MAIN))
+        sure = chrome(tag, dict(attrs), any(self.open[t] for t in MAIN))
+        skipped = self.skipped[above] or sure == 1
         if tag in BLOCKS or skipped and not self.skipped[above]:
             self.parents.append(self.holders[above])
             self.tags.append(tag)
             self.skipped.append(skipped)
+            self.hinted.append(0 < sure < 1)
             self.holders.append(len(self.holders) if tag in BLOCKS else self.holders[above])
             self.stack.append(len(self.tags) - 1)
             self.open[tag] += 1
@@ -158,7 +175,7 @@ def main_blocks(html: str) -> list[str]:
         }
     inside = [False] * size
     for i in range(size):
-        inside[i] = i in kept or i > 0 and inside[page.parents[i]]
+        inside[i] = (i in kept or i > 0 and inside[page.parents[i]]) and not (page.hinted[i] and density[i] >= LINKED)
     return [text for element, text, _ in page.blocks if inside[element]]
 
 
