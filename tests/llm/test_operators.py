@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tradewind.llm import bpe, decontaminate, extract, fingerprint, hashing, language, near_duplicates, ngram_lm, quality, shards, toxicity
+from tradewind.llm.samples import labelled_sample
 
 SCHEMA = "doc_id long, text string, score string, label string"
 
@@ -267,3 +268,10 @@ def test_names_that_only_sound_like_menus_stay():
         "The Nile", "It is long, and supercalifragilistic.", "Others went there, too.", "They looked for it.", "Shares rose."
     ]
     assert extract.main_blocks(page.replace("article>", "div>")) == extract.main_blocks(page)
+
+
+def test_samples_do_not_depend_on_file_order(spark):
+    docs = spark.createDataFrame([(i, f"text {i % 90}") for i in range(400)], "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "doc_id % 2 as label")
+    draws = [labelled_sample(d, labels, 300, 100).to_pylist() for d in (docs, docs.orderBy("text").repartition(7))]
+    assert draws[0] == draws[1] and 200 < len(draws[0]) <= 300

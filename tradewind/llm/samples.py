@@ -27,9 +27,11 @@ def labelled_sample(
 
     ``labels`` has one row for each doc_id.  Documents are drawn by a hash of
     their id.  Null texts and texts of over ``max_chars`` characters are not
-    drawn, so the sample has at most ``max_docs * max_chars`` characters.
+    drawn, so the sample has at most ``max_docs * max_chars`` characters.  It is the
+    same, in the same order, however the rows lie in files.
     """
     share = 0.95 * max_docs / max(1, labels.count())
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(SCALE)) < F.lit(int(SCALE * min(1.0, share)) or 1)
     texts = docs.select("doc_id", "text").where(drawn & (F.length("text") <= max_chars))
-    return texts.join(labels.where(drawn), "doc_id").select("text", "label").limit(max_docs).toArrow()
+    labelled = texts.join(labels.where(drawn), "doc_id").orderBy("doc_id", "text").limit(max_docs)
+    return labelled.select("text", "label").toArrow()
