@@ -157,7 +157,7 @@ def verify_records(records: DataFrame, levels: int = LEVELS) -> DataFrame:
         spark.conf.set(ROW_LIMIT, limit)
     named = subroots.select("tree", F.lower(F.hex("digest")).alias("subroot"))
     proof = F.array_join(F.transform("beside", lambda d: F.lower(F.hex(d))), "")
-    return climbed.join(named, "tree").select(
+    return climbed.join(F.broadcast(named), "tree").select(  # a row for each part, as above
         "key",
         F.lower(F.hex("digest")).alias("leaf"),
         "subroot",
