@@ -13,14 +13,14 @@ def test_several_columns_match_numpy(spark):
     rows += [("ties", 1.0, None)] * 5 + [("none", None, None)]
     df = spark.createDataFrame(rows, "g string, x double, y double")
     wanted = {"x_mid": ("x", 0.5), "x_high": ("x", 0.9), "y_low": ("y", 0.25)}
-    found = {r.g: r for r in exact_quantiles(df, ["g"], wanted, accuracy=100).collect()}
+    found = {r.g: r for r in exact_quantiles(df, ["g"], wanted).collect()}
     assert set(found) == {"a", "b", None, "ties"}
     for g in ["a", "b", None]:
         for name, (column, p) in wanted.items():
             values = [r[1 if column == "x" else 2] for r in rows if r[0] == g]
             assert found[g][name] == pytest.approx(np.quantile([v for v in values if v is not None], p))
     assert (found["ties"].x_mid, found["ties"].y_low) == (1.0, None)
-    whole = exact_quantiles(df, [], wanted, accuracy=100).first()
+    whole = exact_quantiles(df, [], wanted).first()
     assert whole.x_high == pytest.approx(np.quantile([r[1] for r in rows if r[1] is not None], 0.9))
 
 

@@ -2,20 +2,14 @@
 
 Spark's exact ``percentile``/``median`` aggregates merge every distinct value
 of a group in one task.  One product holds a tenth of all lines here, so the
-library finds exact quantiles in three passes instead, for any number of
-columns and quantiles at once:
-
-1. per group, ``percentile_approx`` brackets each wanted rank: the values at
-   ``p - eps`` and ``p + eps`` (``eps`` a few times the sketch's rank error);
-2. per group, count the values below and inside each bracket, and check that
-   the wanted ranks fall inside it (a failed bracket widens to the whole group);
-3. only the values inside a bracket are ranked: equal values are counted
-   first, and a window of cumulative counts over the distinct values gives
-   each its rank range, so the exact quantile is read off by rank and heavy
-   ties never produce a large window.
-
-Every pass is a partial (map-side combined) aggregation or a join against one
-row per group, so no task ever holds a whole group.
+library finds exact quantiles by one sort of all groups' values:
+
+1. equal values of a group are counted, which also tames heavy ties;
+2. the counted values are dealt into ranges of (group, value), and kept as a table;
+3. sums per range tell which range holds a wanted rank, and only that range's values
+   of the group are ranked.
+
+Every task holds a range of values, never a whole group.
 """
 
 from __future__ import annotations
@@ -25,34 +19,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_ACCURACY = 2000
+from tradewind.session import stored
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str], prefix: str) -> Column:
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & left[k].eqNullSafe(right[f"{prefix}{k}"])
-    return cond
-
-
-def _with_group_facts(df: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``df`` with its group's row of ``facts`` as the struct ``_f``.
-
-    Without keys there is one row of numbers, which is fetched and planned as literals.
-    """
-    if not keys:
-        only = facts.first()
-        return df.withColumn("_f", F.struct(*[F.lit(only[c]).cast(t).alias(c) for c, t in facts.dtypes]))
-    row = F.struct(*[c for c in facts.columns if c not in keys])
-    return join_null_safe(df, facts.select(*keys, row.alias("_f")), keys, "inner")
-
-
-def exact_quantiles(
-    df: DataFrame,
-    keys: Sequence[str],
-    wanted: Mapping[str, tuple[str, float]],
-    accuracy: int = DEFAULT_ACCURACY,
-) -> DataFrame:
+def exact_quantiles(df: DataFrame, keys: Sequence[str], wanted: Mapping[str, tuple[str, float]]) -> DataFrame:
     """Exact linearly interpolated quantiles per ``keys`` group.
 
     ``wanted`` maps each result column to its ``(value column, p)``.  The ``p``
@@ -61,68 +31,33 @@ def exact_quantiles(
     median (middle value or mean of the two middle ones).  Keys compare
     null-safe: a null key is a group of its own.  Returns one row per group
     with a value in any of the columns; a quantile of no values is null.
-    Without keys there is always one row, and the first two passes run at once.
+    Without keys there is always one row.  ``df`` is read once, when this is called.
     """
     keys, names = list(keys), list(wanted)
     columns = list(dict.fromkeys(column for column, _ in wanted.values()))
-    value = {name: f"_v{columns.index(wanted[name][0])}" for name in names}
-    v = df.select(*keys, *[F.col(c).cast("double").alias(f"_v{j}") for j, c in enumerate(columns)])
-    v = v.where(F.coalesce(*[F.col(f"_v{j}") for j in range(len(columns))]).isNotNull())
-
-    # Pass 1: values per column, and a bracket around every wanted rank.
-    eps = 3.0 / accuracy
-    sketches, brackets = [], []
-    for j, c in enumerate(columns):
-        bounds = []
-        for i, name in enumerate(names):
-            if wanted[name][0] == c:
-                p = wanted[name][1]
-                brackets += [F.col(f"_q{j}")[len(bounds)].alias(f"lo{i}"), F.col(f"_q{j}")[len(bounds) + 1].alias(f"hi{i}")]
-                brackets.append(F.col(f"_n{j}").alias(f"n{i}"))
-                bounds += [F.lit(max(0.0, p - eps)), F.lit(min(1.0, p + eps))]
-        sketches.append(F.count(f"_v{j}").alias(f"_n{j}"))
-        sketches.append(F.percentile_approx(f"_v{j}", F.array(*bounds), accuracy).alias(f"_q{j}"))
-    facts = v.groupBy(*keys).agg(*sketches).select(*keys, *brackets)
-
-    # Pass 2: counts below and inside every bracket.
-    counts = [F.first(f"_f.{c}").alias(c) for c in facts.columns if c not in keys]
-    for i, name in enumerate(names):
-        x, lo, hi = F.col(value[name]), F.col(f"_f.lo{i}"), F.col(f"_f.hi{i}")
-        counts.append(F.count(F.when(x < lo, 1)).alias(f"below{i}"))
-        counts.append(F.count(F.when(x.between(lo, hi), 1)).alias(f"inside{i}"))
-    counted = _with_group_facts(v, facts, keys).groupBy(*keys).agg(*counts)
-
+    values = [F.struct(F.lit(j).alias("_j"), F.col(c).cast("double").alias("_v")) for j, c in enumerate(columns)]
+    counted = df.select(*keys, F.inline(F.array(*values))).where("_v is not null").groupBy(*keys, "_j", "_v").agg(F.count("*").alias("_c"))
+    ranges = stored(counted.repartitionByRange(*keys, "_j", "_v").withColumn("_range", F.spark_partition_id()), "sorted-values")
+
+    # A group has at most a row per range here.
+    series = Window.partitionBy(*keys, "_j")
+    sums = ranges.groupBy(*keys, "_j", "_range").agg(F.sum("_c").alias("_n"))
+    upto = F.sum("_n").over(series.orderBy("_range").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    sums = sums.withColumns({"_before": upto - F.col("_n"), "_all": F.sum("_n").over(series)})
     ranks = []
     for i, name in enumerate(names):
-        n, below = F.col(f"n{i}"), F.col(f"below{i}")
-        position = (n - 1).cast("double") * F.lit(float(wanted[name][1]))
+        column, p = wanted[name]
+        position = (F.col("_all") - 1).cast("double") * F.lit(float(p))
         first = F.floor(position).cast("long") + 1
-        second = F.least(first + 1, n)
-        holds = (below < first) & (below + F.col(f"inside{i}") >= second)
-        ranks += [
-            F.when(holds, F.col(f"lo{i}")).alias(f"lo{i}"),
-            F.when(holds, F.col(f"hi{i}")).alias(f"hi{i}"),
-            F.when(holds, below).otherwise(F.lit(0)).alias(f"below{i}"),
-            first.alias(f"first{i}"),
-            second.alias(f"second{i}"),
-            (position - F.floor(position)).alias(f"part{i}"),
-        ]
-    plan = counted.select(*keys, *ranks)
-
-    # Pass 3: rank only the values inside a bracket; equal values collapse first.
-    inside = []
-    for i, name in enumerate(names):
-        x, lo, hi = F.col(value[name]), F.col(f"_f.lo{i}"), F.col(f"_f.hi{i}")
-        entry = F.struct(
-            F.lit(i).alias("_i"), x.alias("_v"),
-            *[F.col(f"_f.{c}{i}").alias(f"_{c}") for c in ("below", "first", "second", "part")],
-        )
-        inside.append(F.when(x.isNotNull() & (lo.isNull() | x.between(lo, hi)), entry))
-    fields = ["_i", "_v", "_below", "_first", "_second", "_part"]
-    chosen = _with_group_facts(v, plan, keys).select(*keys, F.inline(F.array_compact(F.array(*inside))))
-    distinct = chosen.groupBy(*keys, *fields).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*keys, "_i").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = distinct.withColumn("_to", F.col("_below") + F.sum("_c").over(w))
+        second = F.least(first + 1, F.col("_all"))
+        rank = F.struct(F.lit(i).alias("_i"), first.alias("_first"), second.alias("_second"), (position - F.floor(position)).alias("_part"))
+        here = (F.col("_j") == columns.index(column)) & (F.col("_before") < second) & (F.col("_before") + F.col("_n") >= first)
+        ranks.append(F.when(here, rank))
+    holding = sums.select(*keys, "_j", "_range", "_before", F.array_compact(F.array(*ranks)).alias("_ranks")).where(F.size("_ranks") > 0)
+
+    near = join_null_safe(ranges, holding, [*keys, "_j", "_range"], "inner")
+    order = Window.partitionBy(*keys, "_j", "_range").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = near.withColumn("_to", F.col("_before") + F.sum("_c").over(order)).select("*", F.inline("_ranks"))
 
     def at(rank: str) -> Column:
         return F.max(F.when(F.col(rank).between(F.col("_to") - F.col("_c") + 1, F.col("_to")), F.col("_v")))
@@ -132,6 +67,13 @@ def exact_quantiles(
     return pairs.groupBy(*keys).agg(*[F.max(F.when(F.col("_i") == i, quantile)).alias(name) for i, name in enumerate(names)])
 
 
+def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str], prefix: str) -> Column:
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & left[k].eqNullSafe(right[f"{prefix}{k}"])
+    return cond
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join on ``keys`` where null equals null, keeping one copy of each key."""
     keys = list(keys)
