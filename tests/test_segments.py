@@ -3,12 +3,14 @@
 import itertools
 import math
 import os
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from tradewind.operators import routes as rt
 from tradewind.operators import segments as sg
+from tradewind.plans import recommend
 from tradewind.plans import segments as plans
 
 
@@ -101,16 +103,27 @@ def test_capped_segments_invariants(spark, data_root):
         assert all(s.startswith(row.salesman_code + "_") for s in labels)
 
 
-def test_route_plan_shape(spark, data_root):
+def test_route_plan(spark, data_root):
     data_dir = os.path.join(data_root, "odd")
     plan = plans.route_plan_job(spark, data_dir).toPandas()
     per_customer = plan.groupby("customer_code")
     assert (per_customer.size() == 10).all()
     assert all(sorted(g.slot) == list(range(10)) for _, g in per_customer)
+    recs = recommend.recommendations(spark, data_dir).toPandas().groupby("product_input")
+    pitched = {p: dict(zip(g["rank"] - 1, g.product_code)) for p, g in recs}
+    bought = plans.customer_vectors(spark, data_dir).toPandas().groupby("customer_code").product_code.agg(set)
+    for row in plan.itertuples():
+        assert row.product_reco == pitched.get(row.product_code, {}).get(row.slot, 0)
     for _, seg in plan[plan.slot == 0].groupby("segment"):
-        assert sorted(seg.sequence_id) == list(range(len(seg)))
         assert len(seg) <= 45
-
+        buyers = Counter(p for c in seg.customer_code for p in bought[c])
+        assert set(seg.product_code) == {min(buyers, key=lambda p: (-buyers[p], p))}
+        left = {r.customer_code: (r.latitude, r.longitude) for r in seg.itertuples()}
+        at = min(left)
+        for row in seg.sort_values("sequence_id").itertuples():
+            assert row.customer_code == at
+            here = left.pop(at)
+            at = min(left, key=lambda c: (math.hypot(left[c][0] - here[0], left[c][1] - here[1]), c), default=None)
 
 
 def test_signature_ties_take_lowest_code(spark):
@@ -123,12 +136,27 @@ def test_signature_ties_take_lowest_code(spark):
     assert [(r.product_code, r.product_name) for r in sig] == [(2, "two")]
 
 
-def test_large_territories_use_capped_rounds(spark, data_root):
+def test_large_territories_cost_no_more(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.01")
     vectors = plans.customer_vectors(spark, data_dir)
     km = sg.territory_kmeans(vectors)
-    exact = sg.capped_segments(vectors, km).toPandas()
-    rounds = sg.capped_segments(vectors, km, max_exact_cells=0).toPandas()
-    assert sorted(rounds.customer_code) == sorted(exact.customer_code)
+    one_task = sg.capped_segments(vectors, km).toPandas()
+    rounds = sg.capped_segments(vectors, km, one_task_cells=0).toPandas()
+    assert sorted(rounds.customer_code) == sorted(one_task.customer_code)
     assert rounds.groupby("segment").size().max() <= 45
-    assert rounds.distance.sum() >= exact.distance.sum() - 1e-9
+    assert rounds.groupby("salesman_code").distance.sum().to_dict() == pytest.approx(one_task.groupby("salesman_code").distance.sum().to_dict())
+
+
+def test_rounds_of_joins_are_optimal(spark):
+    """Twelve small made-up territories at once, some with ties, some with room to spare."""
+    rng, rows, best = np.random.default_rng(5), [], {}
+    for t in range(12):
+        n = int(rng.integers(4, 9))
+        cost = rng.random((n, 3)) * 10 if t % 3 else np.round(rng.random((n, 3)) * 4)
+        best[f"s{t}"] = brute_force_cost(cost, 3)
+        rows += [(f"s{t}", f"s{t}-{i}", k, float(cost[i, k]) ** 2) for i in range(n) for k in range(3)]
+    distances = spark.createDataFrame(rows, "salesman_code string, customer_code string, cluster int, d2 double")
+    found = sg.least_cost_rounds(distances, 3).toPandas()
+    assert len(found) == found.customer_code.nunique() == len(rows) / 3
+    assert found.groupby(["salesman_code", "cluster"]).size().max() <= 3
+    assert found.groupby("salesman_code").distance.sum().to_dict() == pytest.approx(best)

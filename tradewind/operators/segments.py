@@ -12,7 +12,8 @@ segments of customers with similar purchase sets:
   rounds stop when no customer moves, so the result is a fixed point.
 * ``capped_segments`` assigns customers to those centres with at most 45 per
   centre at the least total (unsquared) distance: per territory, a
-  transportation problem solved exactly by shortest augmenting paths.
+  transportation problem solved exactly by shortest augmenting paths, or by
+  rounds of joins where a territory's distances don't fit one task.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradewind.operators.prep import located_customers
-from tradewind.session import shared_dir
+from tradewind.session import shared_dir, stored
 
 CAPACITY = 45
 
@@ -233,7 +234,8 @@ def _segment_group(capacity: int):
     return solve
 
 
-MAX_EXACT_CELLS = 4_000_000
+#: Territories with more customer x centre distances are solved by rounds of joins.
+ONE_TASK_CELLS = 4_000_000
 
 
 def _distance_table(vectors: DataFrame, centres: DataFrame) -> DataFrame:
@@ -261,8 +263,8 @@ def greedy_capped_rounds(distances: DataFrame, capacity: int) -> DataFrame:
     Each round, every unassigned customer proposes to its nearest centre that
     still has room, and each centre admits its closest proposers up to its
     remaining room.  Every round admits at least one customer per proposed
-    centre, so it ends; the result respects the cap but is only approximately
-    least-cost.
+    centre, so it ends; the result respects the cap and is where
+    ``least_cost_rounds`` starts from.
     """
     d = distances.select(
         "salesman_code", "customer_code", "cluster", F.sqrt(F.greatest(F.col("d2"), F.lit(0.0))).alias("distance")
@@ -292,26 +294,95 @@ def greedy_capped_rounds(distances: DataFrame, capacity: int) -> DataFrame:
     return assigned
 
 
+def improving_moves(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Customers of one territory that lower its total distance by moving together.
+
+    Rows are the cheapest move between every two centres (``source``, ``target``,
+    ``delta``, ``customer_code``); ``room`` says whether the target can take one more.
+    Moves that close a cycle of negative cost leave all loads as they were.  A chain that
+    ends at a centre with room counts as a cycle through one more, imagined centre.
+    """
+    names = np.unique(np.concatenate([pdf["source"], pdf["target"]]))
+    spare = len(names)
+    cost = np.full((spare + 1, spare + 1), np.inf)
+    mover = np.full(cost.shape, -1)
+    source, target = np.searchsorted(names, pdf["source"]), np.searchsorted(names, pdf["target"])
+    cost[source, target], mover[source, target] = pdf["delta"], np.arange(len(pdf))
+    cost[target[pdf["room"].to_numpy(bool)], spare] = 0
+    cost[spare, :spare] = 0
+    dist, before, cycles = np.zeros(spare + 1), np.full(spare + 1, -1), []
+    while not cycles:
+        through = dist[:, None] + cost
+        best = through.argmin(0)
+        found = through[best, np.arange(spare + 1)]
+        shorter = found < dist - 1e-9
+        if not shorter.any():
+            break
+        dist, before = np.where(shorter, found, dist), np.where(shorter, best, before)
+        seen = np.full(spare + 1, -1)  # any cycle of predecessors has negative cost, and no two share a centre
+        for start in range(spare + 1):
+            at = start
+            while at >= 0 and seen[at] < 0:
+                seen[at] = start
+                at = before[at]
+            if at >= 0 and seen[at] == start:
+                cycle, end = [], at
+                while not cycle or at != end:
+                    cycle.append((before[at], at))
+                    at = before[at]
+                cycles += cycle
+    rows = [mover[a, b] for a, b in cycles if mover[a, b] >= 0]
+    return pdf.iloc[rows][["salesman_code", "customer_code", "target"]].rename(columns={"target": "moved_to"})
+
+
+def least_cost_rounds(distances: DataFrame, capacity: int) -> DataFrame:
+    """The least-cost assignment with at most ``capacity`` customers a centre, for territories of any size.
+
+    Starts from ``greedy_capped_rounds``.  Each round finds the cheapest move between
+    every two centres by a join, and then the groups of moves that lower the total
+    distance, from the few moves of each territory.  Without any the assignment is
+    optimal.  ``distances`` has ``salesman_code``, ``customer_code``, ``cluster`` and ``d2``.
+    """
+    keys = ["salesman_code", "customer_code"]
+    table = stored(distances.select(*keys, "cluster", F.sqrt(F.greatest("d2", F.lit(0.0))).alias("distance")), "distances")
+    assigned = greedy_capped_rounds(distances, capacity).select(*keys, "cluster", "distance")
+    loads = Window.partitionBy("salesman_code", "cluster")
+    while True:
+        assigned = stored(assigned, "assigned")
+        full = assigned.withColumn("n", F.count("*").over(loads)).where(F.col("n") >= capacity)
+        full = full.select("salesman_code", F.col("cluster").alias("target"), F.lit(False).alias("room")).distinct()
+        own = assigned.select(*keys, F.col("cluster").alias("source"), F.col("distance").alias("own"))
+        moves = table.join(own, keys).where("cluster <> source").groupBy("salesman_code", "source", F.col("cluster").alias("target"))
+        cheapest = moves.agg(F.min(F.struct((F.col("distance") - F.col("own")).alias("delta"), "customer_code")).alias("m"))
+        cheapest = cheapest.select("salesman_code", "source", "target", "m.*").join(full, ["salesman_code", "target"], "left").na.fill(True, ["room"])
+        chosen = stored(
+            cheapest.groupBy("salesman_code").applyInPandas(improving_moves, "salesman_code string, customer_code string, moved_to int"), "moves"
+        )
+        if chosen.isEmpty():
+            return assigned
+        placed = assigned.join(chosen, keys, "left").select(*keys, F.coalesce("moved_to", "cluster").alias("cluster"))
+        assigned = placed.join(table, [*keys, "cluster"])
+
+
 def capped_segments(
     vectors: DataFrame,
     kmeans: tuple[DataFrame, DataFrame],
     capacity: int = CAPACITY,
-    max_exact_cells: int = MAX_EXACT_CELLS,
+    one_task_cells: int = ONE_TASK_CELLS,
 ) -> DataFrame:
     """Each territory's customers assigned to its centres, at most ``capacity`` each.
 
     A territory's customer x centre distances (``n * k`` values, with
     ``k = ceil(n / capacity)``) go to one pandas task, which solves the
     transportation problem exactly; territories are solved in parallel.  A
-    territory with more than ``max_exact_cells`` distances is assigned by
-    distributed greedy rounds instead (``greedy_capped_rounds``), which keep
-    the cap but not the exact optimum.
+    territory with more than ``one_task_cells`` distances is solved by rounds
+    of joins instead (``least_cost_rounds``), at the same least total distance.
     """
     _, centres = kmeans
     full = _distance_table(vectors, centres)
     cells = full.groupBy("salesman_code").agg(F.count(F.lit(1)).alias("_cells"))
-    exact_t = cells.where(F.col("_cells") <= max_exact_cells).select("salesman_code")
-    large_t = cells.where(F.col("_cells") > max_exact_cells).select("salesman_code")
+    exact_t = cells.where(F.col("_cells") <= one_task_cells).select("salesman_code")
+    large_t = cells.where(F.col("_cells") > one_task_cells).select("salesman_code")
     schema = "salesman_code string, customer_code string, segment string, distance double"
     exact = (
         full.join(exact_t, "salesman_code", "left_semi")
@@ -320,9 +391,9 @@ def capped_segments(
     )
     if large_t.limit(1).count() == 0:
         return exact
-    greedy = greedy_capped_rounds(full.join(large_t, "salesman_code", "left_semi"), capacity)
+    large = least_cost_rounds(full.join(large_t, "salesman_code", "left_semi"), capacity)
     return exact.unionByName(
-        greedy.select(
+        large.select(
             "salesman_code", "customer_code",
             F.concat_ws("_", "salesman_code", F.col("cluster").cast("string")).alias("segment"), "distance",
         )
