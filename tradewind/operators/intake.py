@@ -17,8 +17,8 @@ def extraction_day() -> Column:
     return F.floor(F.unix_seconds("extracted_at") / 86400)
 
 
-def clean_sales(lines: DataFrame, master: DataFrame) -> DataFrame:
-    """Invoice lines with each sale once, clean customer codes, and ``known_customer``.
+def each_sale_once(lines: DataFrame) -> DataFrame:
+    """Invoice lines with each sale once, and clean customer codes.
 
     Rows with equal ``line_id`` are one line.  Spaces around customer codes go.
     Lines that then agree in all of ``SALE`` are one sale extracted again if they
@@ -40,6 +40,11 @@ def clean_sales(lines: DataFrame, master: DataFrame) -> DataFrame:
     for c in SALE:
         same = same & hashed[c].eqNullSafe(again[c])
     first = hashed.join(again, same & (extraction_day() > again["first_day"]), "left_anti").drop("hash")
+    return first.dropDuplicates(["line_id"])
+
+
+def clean_sales(lines: DataFrame, master: DataFrame) -> DataFrame:
+    """``each_sale_once``, with ``known_customer``: whether the master lists the line's customer."""
     known = master.select(F.trim("customer_code").alias("known")).where("known is not null").distinct()
-    marked = first.dropDuplicates(["line_id"]).join(known, F.col("customer_code") == F.col("known"), "left")
+    marked = each_sale_once(lines).join(known, F.col("customer_code") == F.col("known"), "left")
     return marked.withColumn("known_customer", F.col("known").isNotNull()).drop("known")
