@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tradewind import schemas
+from tradewind.operators.intake import clean_sales
+from tradewind.plans import sales as plans
 from tradewind.plans import segments
 from tradewind.sources.exports import read_recommendations
 from tradewind.sources.tables import read_csv_table
@@ -96,3 +98,13 @@ def test_chosen_product_and_base_category(spark, data_root):
     category = next(r.ant_label for r in labels if r.ant_label).split(", ")[0]
     based = rules.rule_categories(spark, data_dir, category).collect()
     assert sorted(based) == sorted(r for r in labels if category in (r.ant_label or "").split(", ")) and based
+
+
+def test_sales_intake_from_csv_and_from_its_own_result(spark, data_root):
+    data_dir, out = os.path.join(data_root, "sf0.001"), tempfile.mkdtemp(prefix="tw-intake-")
+    sales = plans.sales_intake_job(spark, data_dir, out)
+    rows = sorted(sales.collect(), key=str)
+    twin = csv_twin(spark, data_dir, ("invoice_lines", "customer_master"))
+    assert sorted(plans.sales_intake_job(spark, twin, out, "csv").collect(), key=str) == rows
+    again = clean_sales(sales.drop("known_customer"), spark.read.parquet(f"{data_dir}/customer_master.parquet"))
+    assert sorted(again.select(*sales.columns).collect(), key=str) == rows

@@ -12,7 +12,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradewind import schemas
 from tradewind.operators import prep, sales
 from tradewind.operators.intake import clean_sales
 from tradewind.plans import recommend, rules
