@@ -24,7 +24,8 @@ def csv_twin(spark, data_dir, names=("invoice_lines", "customer_points")):
     folder = tempfile.mkdtemp(prefix="tw-csv-")
     for name in names:
         table = spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
-        table.write.option("header", True).option("escape", '"').csv(os.path.join(folder, f"{name}.csv"))
+        spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}  # kept
+        table.write.options(header=True, escape='"', **spaces).csv(os.path.join(folder, f"{name}.csv"))
     return folder
 
 

@@ -8,7 +8,7 @@ import pytest
 from tests.compare import assert_same
 from tradewind.plans.reference import reference_names, reference_sql
 
-PLAN_MODULES = ["sales", "rules", "recommend", "segments", "streams", "customers"]
+PLAN_MODULES = ["sales", "rules", "recommend", "segments", "streams", "customers", "depots", "landing"]
 
 
 def plan_function(name):

@@ -160,3 +160,12 @@ def test_rounds_of_joins_are_optimal(spark):
     assert len(found) == found.customer_code.nunique() == len(rows) / 3
     assert found.groupby(["salesman_code", "cluster"]).size().max() <= 3
     assert found.groupby("salesman_code").distance.sum().to_dict() == pytest.approx(best)
+
+
+def test_equally_near_centres_tie_exactly(spark):
+    """Centres of 3 and 6 members with equal means: the lowest number wins, whatever doubles would round to."""
+    centres = [("s", c, p, s * f, 3 * f, 14 * f * f) for c, f in ((0, 2), (1, 1), (2, 7)) for p, s in ((None, 3), (1, 1), (2, 2), (3, 3))]
+    centres = spark.createDataFrame(centres, "salesman_code string, cluster int, product_code long, s long, m long, squares long")
+    vectors = [("s", c, p) for c, bought in (("A", [1]), ("B", [1, 2]), ("C", [9]), ("D", [1, 2, 3])) for p in [None, *bought]]
+    found = sg.nearest_centre(spark.createDataFrame(vectors, "salesman_code string, customer_code string, product_code long"), centres)
+    assert {r.customer_code: r.cluster for r in found.collect()} == dict.fromkeys("ABCD", 0)

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradewind.operators.prep import located_customers
@@ -75,28 +75,33 @@ def fixed_segments(customers: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 def centre_sizes(centres: DataFrame) -> DataFrame:
     """Members ``m`` and squared norm ``cn = S.S / m^2`` of every centre."""
-    return centres.where(F.col("product_code").isNull()).select("salesman_code", "cluster", "m", "cn")
+    norm = F.col("squares") / (F.col("m") * F.col("m"))
+    return centres.where(F.col("product_code").isNull()).select("salesman_code", "cluster", "m", norm.alias("cn"))
+
+
+def _over_square(total: Column, m: Column) -> Column:
+    """``total / m^2`` of whole numbers, to 19 decimal places: equal distances are equal numbers."""
+    return total.cast("decimal(19,0)") / (m * m).cast("decimal(18,0)")
 
 
 def nearest_centre(vectors: DataFrame, centres: DataFrame) -> DataFrame:
     """Each customer's nearest centre, ties to the lowest cluster number.
 
-    Only centres that share a product with the customer are joined.  One that
-    shares none is at ``|x| + cn``; the nearest of those is the territory's
-    smallest ``cn``, added as one extra candidate per customer.
+    Centres compare by ``(S.S - 2 m x.S) / m^2``, which is the squared distance but
+    for the customer's own norm.  Only centres that share a product with the customer
+    are joined.  The nearest of the others is the territory's shortest one, added as
+    one extra candidate per customer.
     """
-    d2 = F.col("xn") - 2.0 * F.col("xs") / F.col("m") + F.col("cn")
+    m, squares = F.col("m"), F.col("squares")
     shared = (
         vectors.join(centres, ["salesman_code", "product_code"])
-        .groupBy("salesman_code", "customer_code", "cluster", "xn", "m", "cn")
+        .groupBy("salesman_code", "customer_code", "cluster", "m", "squares")
         .agg(F.sum("s").alias("xs"))
-        .select("salesman_code", "customer_code", F.struct(d2.alias("d2"), "cluster").alias("_c"))
-    )
-    smallest = centre_sizes(centres).groupBy("salesman_code").agg(F.min(F.struct("cn", "cluster")).alias("_s"))
-    apart = vectors.where(F.col("product_code").isNull()).join(smallest, "salesman_code").select(
-        "salesman_code", "customer_code",
-        F.struct((F.col("xn") + F.col("_s.cn")).alias("d2"), F.col("_s.cluster").alias("cluster")).alias("_c"),
+        .select("salesman_code", "customer_code", F.struct(_over_square(squares - 2 * m * F.col("xs"), m).alias("far"), "cluster").alias("_c"))
     )
+    alone = F.struct(_over_square(squares, m).alias("far"), "cluster")
+    shortest = centres.where(F.col("product_code").isNull()).groupBy("salesman_code").agg(F.min(alone).alias("_c"))
+    apart = vectors.where(F.col("product_code").isNull()).join(shortest, "salesman_code").select("salesman_code", "customer_code", "_c")
     nearest = shared.unionByName(apart).groupBy("salesman_code", "customer_code").agg(F.min("_c").alias("_c"))
     return nearest.select("salesman_code", "customer_code", F.col("_c.cluster").alias("cluster"))
 
@@ -118,7 +123,7 @@ def moved_centres(vectors: DataFrame, assignment: DataFrame, centres: DataFrame)
     m = F.max(F.when(~product, F.col("s"))).over(centre)
     squares = F.sum(F.when(product, F.col("s") * F.col("s"))).over(centre)
     return counts.select(
-        "salesman_code", "cluster", "product_code", "s", m.alias("m"), (squares / (m * m)).alias("cn"), "changed"
+        "salesman_code", "cluster", "product_code", "s", m.alias("m"), squares.alias("squares"), "changed"
     )
 
 
@@ -129,7 +134,8 @@ def territory_kmeans(vectors: DataFrame, capacity: int = CAPACITY) -> tuple[Data
     ``(salesman_code, customer_code, cluster)``; the centres have product
     counts ``s`` over ``m`` members, and a row without a product per centre.
     Each round assigns customers to their nearest centre and recomputes the
-    centres.  A territory leaves the rounds once none of its centres changes,
+    centres.  Distances compare exactly, so every round that moves a centre lowers
+    the total and the rounds end.  A territory leaves them once none of its centres changes,
     so every customer is nearest its own centre and every centre is its
     members' mean; the rounds go on until all have left.  An emptied centre
     keeps its last position.  One checkpoint per round keeps the lineage short.

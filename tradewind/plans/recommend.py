@@ -91,9 +91,8 @@ def recommendation_table(spark: SparkSession, data_dir: str, product_code: int |
     )
 
 
-def customer_pitch_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
-    """Ten products for every buying customer's next call, as an export for the salesmen."""
-    t = Tables(spark, data_dir, fmt)
+def customer_pitches(t: Tables) -> DataFrame:
+    """Ten products for every buying customer's next call, with the customer's salesman."""
     lines, dims = t.invoice_lines, prep.product_dimension(t.invoice_lines)
     customers = prep.first_rows(t.customer_points.select("line_id", "customer_code", "salesman_code"), ["customer_code"])
     bought = pt.bought_products(lines).join(customers, "customer_code", "left_semi")
@@ -102,7 +101,12 @@ def customer_pitch_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     named = lists.join(dims, "product_code").join(customers, "customer_code").select(
         "salesman_code", "customer_code", "rank", "product_code", "product_name", "category", "score"
     )
-    pitches = stored(named, "customer-pitches")
+    return stored(named, "customer-pitches")
+
+
+def customer_pitch_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """The customers' pitches, as an export for the salesmen."""
+    pitches = customer_pitches(Tables(spark, data_dir, fmt))
     write_csv_export(pitches, os.path.join(out_dir or export_root(spark), "customer_pitches"), ["salesman_code", "customer_code", "rank"])
     return pitches
 

@@ -89,7 +89,8 @@ def normalise_header(name: str) -> str:
     return re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", name).lower()
 
 
-def _csv_reader(spark: SparkSession):
+def csv_reader(spark: SparkSession):
+    """A reader of headed UTF-8 CSV with doubled quotes, where names may hold commas and line breaks."""
     return (
         spark.read.option("header", True)
         .option("multiLine", True)
@@ -108,7 +109,7 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> Data
     The file is read as text columns first, headers are normalised, and every
     value is cast to its fixed type; columns the file lacks come back null.
     """
-    raw = _csv_reader(spark).option("inferSchema", False).csv(path)
+    raw = csv_reader(spark).option("inferSchema", False).csv(path)
     renamed = raw.toDF(*[normalise_header(c) for c in raw.columns])
     cols = []
     for field in schema.fields:
