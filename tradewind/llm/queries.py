@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tradewind.llm import bpe, decontaminate, extract, language, near_duplicates, ngram_lm, quality, shards, toxicity
 from tradewind.llm.exact_duplicates import exact_duplicates
 from tradewind.llm.samples import id_remainder, label_per_document
-from tradewind.llm.storage import saved
+from tradewind.session import export_root
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -97,7 +98,8 @@ def document_shards(spark: SparkSession, data_dir: str, count: int = 8) -> DataF
         "doc_id", (F.octet_length(data) + 1).cast("long").alias("size"), F.crc32(data).alias("text_crc32")
     )
     records = records.withColumn("virtual_slot", shards.virtual_slot(F.col("doc_id"), F.col("text_crc32")))
-    slots = saved(shards.slot_map(records, count), "slot-map")
+    folder = hashlib.sha256(data_dir.encode()).hexdigest()[:16]
+    slots = shards.kept_slot_map(records, count, f"{export_root(spark)}/slot-maps/{folder}")
     placed = shards.sharded(records, slots, "doc_id", "text_crc32")
     return placed.select(
         "doc_id",

@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from tradewind.sources.versions import current_version, new_version
+
 SLOTS = 4096
 MAP_COLUMNS = "version int, virtual_slot int, shard int, first_place long"
 
@@ -67,11 +69,28 @@ def slot_map(records: DataFrame, shards: int, current: DataFrame | None = None)
     return records.sparkSession.createDataFrame(rows, MAP_COLUMNS)
 
 
+def kept_slot_map(records: DataFrame, shards: int, path: str) -> DataFrame:
+    """The slot map stored at ``path``, edited for today's ``records`` and stored as its next version.
+
+    Slots stay where the last version has them, but for the few that even out the
+    shards' sizes.  A first run places all slots.  A run that stops leaves the last version.
+    """
+    spark = records.sparkSession
+    with new_version(spark, path) as folder:
+        try:
+            current = spark.read.schema(MAP_COLUMNS).parquet(current_version(spark, path))
+        except FileNotFoundError:
+            current = None
+        slot_map(records, shards, current).write.parquet(folder)
+    return spark.read.schema(MAP_COLUMNS).parquet(folder)
+
+
 def sharded(records: DataFrame, slots: DataFrame, *order: str) -> DataFrame:
     """Adds ``shard`` and ``place`` (from 0 without gaps in each shard) by a slot map.
 
-    Records of a slot are placed by ``order``.
+    Records of a slot are placed by ``order``.  Columns of these names are replaced.
     """
+    records = records.drop("shard", "place", "first_place")
     window = Window.partitionBy("virtual_slot").orderBy(*order)
     numbered = records.withColumn("place", F.row_number().over(window) - 1)
     placed = numbered.join(F.broadcast(slots.select("virtual_slot", "shard", "first_place")), "virtual_slot")
