@@ -169,3 +169,13 @@ def test_equally_near_centres_tie_exactly(spark):
     vectors = [("s", c, p) for c, bought in (("A", [1]), ("B", [1, 2]), ("C", [9]), ("D", [1, 2, 3])) for p in [None, *bought]]
     found = sg.nearest_centre(spark.createDataFrame(vectors, "salesman_code string, customer_code string, product_code long"), centres)
     assert {r.customer_code: r.cluster for r in found.collect()} == dict.fromkeys("ABCD", 0)
+
+
+def test_one_task_and_joins_find_the_same_clusters(spark, data_root):
+    vectors = plans.customer_vectors(spark, os.path.join(data_root, "sf0.001"))
+    one_task = sg.territory_kmeans(vectors, 5)
+    joins = sg.territory_kmeans(vectors, 5, one_task_cells=0)
+    assert one_task[0].select("cluster").distinct().count() > 2
+    for found, expected in zip(one_task, joins):
+        columns = sorted(expected.columns)
+        assert sorted(map(repr, found.select(columns).collect())) == sorted(map(repr, expected.select(columns).collect()))

@@ -4,11 +4,11 @@ A territory is a salesman's located customers that bought at least one
 product.  Each territory of ``n`` customers is split into ``k = ceil(n / 45)``
 segments of customers with similar purchase sets:
 
-* ``territory_kmeans`` runs Lloyd's rounds for all territories at once as
-  DataFrame joins.  A centre is kept as product counts ``S`` over ``m``
-  members, so for a 0/1 vector ``x`` the squared distance is
+* ``territory_kmeans`` runs Lloyd's rounds, one task per territory, or as joins
+  where a territory doesn't fit one.  A centre is kept as product counts ``S``
+  over ``m`` members, so for a 0/1 vector ``x`` the squared distance is
   ``|x| - 2 (x . S) / m + (S . S) / m^2`` and only products a customer
-  bought are ever joined.  Seeds are the ``k`` lowest customer codes; the
+  bought are ever looked at.  Seeds are the ``k`` lowest customer codes; the
   rounds stop when no customer moves, so the result is a fixed point.
 * ``capped_segments`` assigns customers to those centres with at most 45 per
   centre at the least total (unsquared) distance: per territory, a
@@ -28,6 +28,9 @@ from tradewind.session import shared_dir, stored
 
 CAPACITY = 45
 
+#: Territories with more customer x centre distances are solved by rounds of joins.
+ONE_TASK_CELLS = 4_000_000
+
 
 def territory_customers(points: DataFrame, lines: DataFrame) -> DataFrame:
     """Located customers with at least one line of a product, per salesman."""
@@ -70,9 +73,120 @@ def fixed_segments(customers: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     )
 
 
+def customer_products(vectors: DataFrame) -> DataFrame:
+    """One row per customer of ``vectors`` with the array of its ``products``."""
+    return vectors.groupBy("salesman_code", "customer_code").agg(F.collect_set("product_code").alias("products"))
+
+
+def by_size(customers: DataFrame, capacity: int, one_task_cells: int) -> tuple[DataFrame, DataFrame]:
+    """Territories whose customer x centre distances fit one task, and the larger ones."""
+    sizes = territory_sizes(customers, capacity)
+    fits = F.col("customers") * F.col("segments") <= one_task_cells
+    return sizes.where(fits).select("salesman_code"), sizes.where(~fits).select("salesman_code")
+
+
 # ---------------------------------------------------------------- k-means
 
 
+class Purchases:
+    """The purchase vectors of one territory's customers, as places in a list of products.
+
+    Products that a given list lacks have one more place after its last.
+    """
+
+    def __init__(self, products: pd.Series, codes: np.ndarray | None = None):
+        count = products.str.len().to_numpy()
+        bought = np.concatenate(products.to_list())
+        self.codes = np.unique(bought) if codes is None else codes
+        self.count, self.first = count, np.cumsum(count) - count
+        self.place, self.customer = np.searchsorted(self.codes, bought), np.repeat(np.arange(len(count)), count)
+        self.place[np.append(self.codes, self.codes[:1])[self.place] != bought] = len(self.codes)
+
+    def shared(self, centre: np.ndarray) -> np.ndarray:
+        """``x . S`` of every customer with one centre's product counts."""
+        return np.add.reduceat(centre[self.place], self.first)
+
+    def summed(self, cluster: np.ndarray, k: int) -> np.ndarray:
+        """Product counts of ``k`` clusters; customers numbered ``k`` are in none."""
+        size = len(self.codes)
+        return np.bincount(cluster[self.customer] * size + self.place, minlength=(k + 1) * size).reshape(-1, size)[:k]
+
+
+def nearest_clusters(bought: Purchases, sums: np.ndarray, members: np.ndarray) -> np.ndarray:
+    """Each customer's nearest centre, ties to the lowest number.
+
+    Compares ``(S.S - 2 m x.S) / m^2`` as whole parts and remainders, so equal distances tie exactly.
+    """
+    best = np.zeros(len(bought.count), dtype=np.int64)
+    for c, (centre, m) in enumerate(zip(sums, members)):
+        whole, rest = np.divmod(centre @ centre - 2 * m * bought.shared(centre), m * m)
+        if c == 0:
+            least, left, square = whole, rest, np.full(len(best), m * m)
+            continue
+        nearer = (whole < least) | ((whole == least) & (rest * square < left * (m * m)))
+        best[nearer], least[nearer], left[nearer], square[nearer] = c, whole[nearer], rest[nearer], m * m
+    return best
+
+
+def _clusters(capacity: int):
+    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("customer_code", ignore_index=True)
+        bought, k = Purchases(pdf["products"]), -(-len(pdf) // capacity)
+        cluster = np.minimum(np.arange(len(pdf)), k if k > 1 else 0)
+        sums, members = bought.summed(cluster, k), np.bincount(cluster, minlength=k)[:k]
+        while True:
+            cluster = nearest_clusters(bought, sums, members)
+            filled = np.bincount(cluster, minlength=k)
+            moved = np.where(filled[:, None] > 0, bought.summed(cluster, k), sums)
+            if np.array_equal(moved, sums) and np.array_equal(np.where(filled > 0, filled, members), members):
+                break
+            sums, members = moved, np.where(filled > 0, filled, members)
+        number, place = np.nonzero(sums)
+        squares = (sums * sums).sum(1)
+        products = pd.DataFrame({"cluster": number, "product_code": bought.codes[place], "s": sums[number, place]})
+        centres = pd.concat([pd.DataFrame({"cluster": np.arange(k), "s": members}), products.astype({"product_code": "Int64"})])
+        centres = centres.assign(m=members[centres["cluster"]], squares=squares[centres["cluster"]])
+        found = pd.concat([pdf[["customer_code"]].assign(cluster=cluster), centres])
+        return found.assign(salesman_code=pdf["salesman_code"].iloc[0])[_CLUSTER_COLUMNS].astype(dict.fromkeys(_CLUSTER_COLUMNS[3:], "Int64"))
+
+    return solve
+
+
+_CLUSTER_SCHEMA = "salesman_code string, customer_code string, cluster int, product_code long, s long, m long, squares long"
+_CLUSTER_COLUMNS = [c.split()[0] for c in _CLUSTER_SCHEMA.split(", ")]
+
+
+def territory_kmeans(
+    vectors: DataFrame, capacity: int = CAPACITY, one_task_cells: int = ONE_TASK_CELLS
+) -> tuple[DataFrame, DataFrame]:
+    """Euclidean k-means on 0/1 purchase vectors in every territory.
+
+    Returns ``(assignment, centres)``: the assignment has
+    ``(salesman_code, customer_code, cluster)``; the centres have product
+    counts ``s`` over ``m`` members, and a row without a product per centre.
+    Each round assigns customers to their nearest centre and recomputes the
+    centres.  Distances compare exactly, so every round that moves a centre lowers
+    the total and the rounds end once none of the territory's centres changes:
+    every customer is nearest its own centre and every centre is its members' mean.
+    An emptied centre keeps its last position.
+
+    A territory's rounds run in one task, and territories in parallel.  One with more
+    than ``one_task_cells`` customer x centre distances goes through ``kmeans_rounds``,
+    with the same result.
+    """
+    customers = stored(customer_products(vectors), "purchases")
+    small, large = by_size(customers, capacity, one_task_cells)
+    found = customers.join(small, "salesman_code", "left_semi").groupBy("salesman_code").applyInPandas(_clusters(capacity), _CLUSTER_SCHEMA)
+    found = stored(found, "clusters")
+    assignment = found.where("customer_code is not null").select("salesman_code", "customer_code", "cluster")
+    centres = found.where("customer_code is null").drop("customer_code")
+    if large.isEmpty():
+        return assignment, centres
+    rest = customers.join(large, "salesman_code", "left_semi").select("salesman_code", "customer_code", F.explode("products").alias("product_code"))
+    more, far = kmeans_rounds(rest, capacity)
+    return assignment.unionByName(more), centres.unionByName(far)
+
+
 def centre_sizes(centres: DataFrame) -> DataFrame:
     """Members ``m`` and squared norm ``cn = S.S / m^2`` of every centre."""
     norm = F.col("squares") / (F.col("m") * F.col("m"))
@@ -127,18 +241,11 @@ def moved_centres(vectors: DataFrame, assignment: DataFrame, centres: DataFrame)
     )
 
 
-def territory_kmeans(vectors: DataFrame, capacity: int = CAPACITY) -> tuple[DataFrame, DataFrame]:
-    """Euclidean k-means on 0/1 purchase vectors in every territory at once.
+def kmeans_rounds(vectors: DataFrame, capacity: int = CAPACITY) -> tuple[DataFrame, DataFrame]:
+    """``territory_kmeans`` as joins, for territories of any size, all of them at once.
 
-    Returns ``(assignment, centres)``: the assignment has
-    ``(salesman_code, customer_code, cluster)``; the centres have product
-    counts ``s`` over ``m`` members, and a row without a product per centre.
-    Each round assigns customers to their nearest centre and recomputes the
-    centres.  Distances compare exactly, so every round that moves a centre lowers
-    the total and the rounds end.  A territory leaves them once none of its centres changes,
-    so every customer is nearest its own centre and every centre is its
-    members' mean; the rounds go on until all have left.  An emptied centre
-    keeps its last position.  One checkpoint per round keeps the lineage short.
+    A territory leaves the rounds once none of its centres changes; they go on until
+    all have left.  One checkpoint per round keeps the lineage short.
     """
     shared_dir(vectors.sparkSession)
     customers = vectors.groupBy("salesman_code", "customer_code").agg(F.count(F.lit(1)).alias("xn"))
@@ -182,18 +289,17 @@ def capped_assignment(cost: np.ndarray, capacity: int) -> np.ndarray:
     assign = np.full(n, -1, dtype=np.int64)
     load = np.zeros(k, dtype=np.int64)
     inf = np.inf
+    # Column-to-column move costs through the cheapest row to move; only columns on the last path change.
+    w = np.full((k, k), inf)
+    via = np.full((k, k), -1, dtype=np.int64)
+    touched: list[int] = []
     for i in range(n):
-        # Column-to-column move costs through the cheapest row to move.
-        w = np.full((k, k), inf)
-        via = np.full((k, k), -1, dtype=np.int64)
-        for a in range(k):
+        for a in touched:
             rows = np.nonzero(assign == a)[0]
-            if rows.size:
-                delta = cost[rows] - cost[rows, a][:, None]
-                best = delta.argmin(axis=0)
-                w[a] = delta[best, np.arange(k)]
-                via[a] = rows[best]
-        np.fill_diagonal(w, inf)
+            delta = cost[rows] - cost[rows, a][:, None]
+            best = delta.argmin(axis=0)
+            w[a], via[a] = delta[best, np.arange(k)], rows[best]
+            w[a, a] = inf
         dist = cost[i].astype(float).copy()
         pred = np.full(k, -1, dtype=np.int64)
         for _ in range(k):
@@ -207,43 +313,45 @@ def capped_assignment(cost: np.ndarray, capacity: int) -> np.ndarray:
         free = np.nonzero(load < capacity)[0]
         target = free[np.argmin(dist[free])]
         col = target
+        touched = [col]
         while pred[col] != -1:
             a = pred[col]
             row = via[a, col]
             assign[row] = col
             col = a
+            touched.append(col)
         assign[i] = col
         load[target] += 1
     return assign
 
 
 def _segment_group(capacity: int):
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        customers = np.sort(pdf["customer_code"].unique())
-        clusters = np.sort(pdf["cluster"].unique())
-        ci = {c: i for i, c in enumerate(customers)}
-        ki = {c: i for i, c in enumerate(clusters)}
-        d2 = np.zeros((len(customers), len(clusters)))
-        d2[pdf["customer_code"].map(ci).to_numpy(), pdf["cluster"].map(ki).to_numpy()] = pdf["d2"].to_numpy()
+    def solve(pdf: pd.DataFrame, centres: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("customer_code", ignore_index=True)
+        named = centres["product_code"].notna()
+        heads, counts = centres[~named].sort_values("cluster"), centres[named]
+        clusters, m = heads["cluster"].to_numpy(), heads["m"].to_numpy()
+        codes, place = np.unique(counts["product_code"].to_numpy(np.int64), return_inverse=True)
+        bought = Purchases(pdf["products"], codes)
+        sums = np.zeros((len(clusters), len(codes) + 1), dtype=np.int64)
+        sums[np.searchsorted(clusters, counts["cluster"]), place] = counts["s"]
+        shared = np.column_stack([bought.shared(centre) for centre in sums])
+        d2 = bought.count[:, None] - 2.0 * shared / m + heads["squares"].to_numpy() / (m * m)
         cost = np.sqrt(np.maximum(d2, 0.0))
         assign = capped_assignment(cost, capacity)
         salesman = pdf["salesman_code"].iloc[0]
         return pd.DataFrame(
             {
                 "salesman_code": salesman,
-                "customer_code": customers,
+                "customer_code": pdf["customer_code"],
                 "segment": [f"{salesman}_{int(clusters[a])}" for a in assign],
-                "distance": cost[np.arange(len(customers)), assign],
+                "distance": cost[np.arange(len(pdf)), assign],
             }
         )
 
     return solve
 
 
-#: Territories with more customer x centre distances are solved by rounds of joins.
-ONE_TASK_CELLS = 4_000_000
-
-
 def _distance_table(vectors: DataFrame, centres: DataFrame) -> DataFrame:
     """Unsquared distance from every territory customer to every centre of its territory."""
     sizes = centre_sizes(centres)
@@ -378,26 +486,26 @@ def capped_segments(
 ) -> DataFrame:
     """Each territory's customers assigned to its centres, at most ``capacity`` each.
 
-    A territory's customer x centre distances (``n * k`` values, with
-    ``k = ceil(n / capacity)``) go to one pandas task, which solves the
+    A territory's purchases and centres go to one pandas task, which solves the
     transportation problem exactly; territories are solved in parallel.  A
-    territory with more than ``one_task_cells`` distances is solved by rounds
+    territory with more than ``one_task_cells`` customer x centre distances
+    (``n * k`` values, with ``k = ceil(n / capacity)``) is solved by rounds
     of joins instead (``least_cost_rounds``), at the same least total distance.
     """
     _, centres = kmeans
-    full = _distance_table(vectors, centres)
-    cells = full.groupBy("salesman_code").agg(F.count(F.lit(1)).alias("_cells"))
-    exact_t = cells.where(F.col("_cells") <= one_task_cells).select("salesman_code")
-    large_t = cells.where(F.col("_cells") > one_task_cells).select("salesman_code")
+    customers = stored(customer_products(vectors), "purchases")
+    small, large_t = by_size(customers, capacity, one_task_cells)
     schema = "salesman_code string, customer_code string, segment string, distance double"
     exact = (
-        full.join(exact_t, "salesman_code", "left_semi")
+        customers.join(small, "salesman_code", "left_semi")
         .groupBy("salesman_code")
+        .cogroup(centres.join(small, "salesman_code", "left_semi").groupBy("salesman_code"))
         .applyInPandas(_segment_group(capacity), schema)
     )
-    if large_t.limit(1).count() == 0:
+    if large_t.isEmpty():
         return exact
-    large = least_cost_rounds(full.join(large_t, "salesman_code", "left_semi"), capacity)
+    far = _distance_table(vectors.join(large_t, "salesman_code", "left_semi"), centres)
+    large = least_cost_rounds(far, capacity)
     return exact.unionByName(
         large.select(
             "salesman_code", "customer_code",
