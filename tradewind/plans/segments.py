@@ -18,7 +18,7 @@ from tradewind.operators import routes as rt
 from tradewind.operators import segments as sg
 from tradewind.operators import similarity as sim
 from tradewind.plans import recommend, rules
-from tradewind.session import export_root
+from tradewind.session import export_root, stored
 from tradewind.sources.exports import write_csv_export
 from tradewind.sources.tables import Tables
 
@@ -56,7 +56,7 @@ def territory_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def capped_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    vectors = sg.customer_vectors(*_inputs(spark, data_dir))
+    vectors = stored(sg.customer_vectors(*_inputs(spark, data_dir)), "vectors")
     return sg.capped_segments(vectors, sg.territory_kmeans(vectors))
 
 
