@@ -45,7 +45,7 @@ def sequence_routes(stops: DataFrame) -> DataFrame:
 
     def step(acc: Column, _: Column) -> Column:
         cur = acc["cur"]
-        nxt = F.array_min(
+        nearest = F.array_min(
             F.transform(
                 acc["rest"],
                 lambda x: F.struct(
@@ -53,11 +53,16 @@ def sequence_routes(stops: DataFrame) -> DataFrame:
                 ),
             )
         )
-        return F.struct(
-            F.struct(nxt["c"].alias("c"), nxt["la"].alias("la"), nxt["lo"].alias("lo")).alias("cur"),
-            F.array_append(acc["path"], nxt["c"]).alias("path"),
-            F.filter(acc["rest"], lambda x: x["c"] != nxt["c"]).alias("rest"),
-        )
+
+        def go(nxt: Column) -> Column:
+            return F.struct(
+                F.struct(nxt["c"].alias("c"), nxt["la"].alias("la"), nxt["lo"].alias("lo")).alias("cur"),
+                F.array_append(acc["path"], nxt["c"]).alias("path"),
+                F.filter(acc["rest"], lambda x: x["c"] != nxt["c"]).alias("rest"),
+            )
+
+        # an array of one: its element is found once a step, not once for every member left
+        return F.transform(F.array(nearest), go)[0]
 
     steps = F.when(F.size("m") > 1, F.sequence(F.lit(1), F.size("m") - 1)).otherwise(F.array().cast("array<int>"))
     path = F.aggregate(steps, init, step)["path"]

@@ -90,8 +90,8 @@ def route_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
 def territory_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per salesman, how evenly capped segments split the territory."""
     points, lines = _inputs(spark, data_dir)
-    vectors = sg.customer_vectors(points, lines)
-    segments = sg.capped_segments(vectors, sg.territory_kmeans(vectors)).checkpoint()
+    vectors = stored(sg.customer_vectors(points, lines), "vectors")
+    segments = stored(sg.capped_segments(vectors, sg.territory_kmeans(vectors)), "segments")
     return rt.territory_balance(segments, sg.territory_customers(points, lines))
 
 
