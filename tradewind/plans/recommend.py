@@ -93,7 +93,7 @@ def recommendation_table(spark: SparkSession, data_dir: str, product_code: int |
 
 def customer_pitches(t: Tables) -> DataFrame:
     """Ten products for every buying customer's next call, with the customer's salesman."""
-    lines, dims = t.invoice_lines, prep.product_dimension(t.invoice_lines)
+    lines, dims = t.invoice_lines, stored(prep.product_dimension(t.invoice_lines), "products")
     customers = prep.first_rows(t.customer_points.select("line_id", "customer_code", "salesman_code"), ["customer_code"])
     bought = pt.bought_products(lines).join(customers, "customer_code", "left_semi")
     similarity = sim.item_similarity(sim.cooccurrence(sim.invoice_quantities(lines)))
