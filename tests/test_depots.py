@@ -8,6 +8,7 @@ import tempfile
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tests.test_jobs import csv_twin
@@ -45,6 +46,15 @@ def test_short_path(n):
         assert_short([tuple(points[i]) for i in order], [tuple(p) for p in points])
 
 
+def test_one_task_orders_each_day_by_itself():
+    """Two made-up days of one salesman; the second has a customer without a location."""
+    monday, tuesday = dt.date(2022, 2, 7), dt.date(2022, 2, 8)
+    stops = [(tuesday, "A", 0, 0), (monday, "A", 0, 0), (monday, "B", 9, 0), (monday, "C", 1, 0), (tuesday, "B", None, None), (tuesday, "C", 3, 4)]
+    sheets = field_days._sheets(pd.DataFrame(stops, columns=["date_plan", "customer_code", "latitude", "longitude"]))
+    found = list(zip(sheets.date_plan, sheets.customer_code, sheets.sequence_id, sheets.route_length))
+    assert found == [(monday, "A", 0, 9), (monday, "C", 1, 9), (monday, "B", 2, 9), (tuesday, "A", 0, 5), (tuesday, "C", 1, 5), (tuesday, "B", 2, 5)]
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_daily_routes(spark, data_root, folder):
     data_dir = os.path.join(data_root, folder)

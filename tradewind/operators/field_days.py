@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 #: A route is left as it is once no reversed run of stops shortens it by more, in degrees.
 TOLERANCE = 1e-7
+#: Reversals compared at once.
+TASK_GAINS = 1_000_000
 DAY = ["salesman_code", "date_plan"]
 
 
@@ -21,7 +23,19 @@ def planned_stops(visits: DataFrame) -> DataFrame:
 
 
 def _legs(points: np.ndarray, others: np.ndarray) -> np.ndarray:
-    return np.hypot(*(points - others).T)
+    gap = points - others
+    return np.hypot(gap[..., 0], gap[..., 1])
+
+
+def _gains(path: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """What reversing the stops from each of ``starts`` to every later one saves."""
+    own, before = path[starts], path[starts - 1]
+    # reversing i..j swaps the legs into i and out of j; the path's ends have just one
+    gain = np.zeros((len(starts), len(path)))
+    gain[:, :-1] += _legs(path[:-1], path[1:]) - _legs(path[1:], own[:, None])
+    into = _legs(own, before)[:, None] - _legs(path, before[:, None])
+    gain += np.where(starts[:, None] > 0, into, 0.0)
+    return np.where(np.arange(len(path)) < starts[:, None], -np.inf, gain)
 
 
 def short_path(points: np.ndarray) -> np.ndarray:
@@ -41,41 +55,48 @@ def short_path(points: np.ndarray) -> np.ndarray:
     shortened = len(order) > 2
     while shortened:
         shortened = False
-        for i in range(len(order) - 1):
-            path = points[order]
-            # reversing i..j swaps the legs into i and out of j; the path's ends have just one
-            gain = np.zeros(len(path) - i)
-            gain[:-1] += _legs(path[i:-1], path[i + 1 :]) - _legs(path[i + 1 :], path[i])
-            if i:
-                gain += _legs(path[i], path[i - 1 : i]) - _legs(path[i:], path[i - 1])
-            best = int(np.argmax(gain))
-            if gain[best] > TOLERANCE:
-                order[i : i + best + 1] = order[i : i + best + 1][::-1]
-                shortened = True
+        i = 0
+        while i < len(order) - 1:
+            starts = np.arange(i, min(i + max(1, TASK_GAINS // len(order)), len(order) - 1))
+            gain = _gains(points[order], starts)
+            better = np.flatnonzero(gain.max(axis=1) > TOLERANCE)
+            i = int(starts[-1]) + 1
+            if len(better):
+                i, best = int(starts[better[0]]), int(np.argmax(gain[better[0]]))
+                order[i : best + 1] = order[i : best + 1][::-1]
+                shortened, i = True, i + 1
     return order
 
 
-def _sheet(stops: pd.DataFrame) -> pd.DataFrame:
-    stops = stops.sort_values("customer_code", ignore_index=True)
-    located = stops[["latitude", "longitude"]].notna().all(axis=1).to_numpy()
-    points = stops.loc[located, ["latitude", "longitude"]].to_numpy(float)
-    order = short_path(points)
-    sheet = stops.iloc[np.concatenate([np.flatnonzero(located)[order], np.flatnonzero(~located)])]
-    path = points[order]
-    return sheet.assign(sequence_id=np.arange(len(sheet), dtype=np.int32), route_length=float(_legs(path[1:], path[:-1]).sum()))
+def _sheets(stops: pd.DataFrame) -> pd.DataFrame:
+    """Every day of ``stops`` in driving order."""
+    stops = stops.sort_values(["date_plan", "customer_code"], ignore_index=True)
+    points = stops[["latitude", "longitude"]].to_numpy(float)
+    located = ~np.isnan(points).any(axis=1)
+    first = np.flatnonzero(np.diff(pd.factorize(stops["date_plan"], use_na_sentinel=False)[0], prepend=-1))
+    order, lengths = [], []
+    for day in np.split(np.arange(len(stops)), first[1:]):
+        way = day[located[day]]
+        way = way[short_path(points[way])]
+        order += [way, day[~located[day]]]
+        lengths.append(float(_legs(points[way[1:]], points[way[:-1]]).sum()))
+    size = np.diff(first, append=len(stops))
+    place = np.arange(len(stops)) - np.repeat(first, size)
+    return stops.iloc[np.concatenate(order)].assign(sequence_id=place.astype(np.int32), route_length=np.repeat(lengths, size))
 
 
 def daily_routes(stops: DataFrame, points: DataFrame) -> DataFrame:
     """The driving order of every salesman's day, with the length of its path in degrees.
 
     ``points`` has one row per ``customer_code``.  Customers without a location come
-    last, by code.  One task orders a day, which holds as many stops as a salesman is
-    given for it.
+    last, by code.  One task orders a salesman's month day by day; a day holds as many
+    stops as a salesman is given for it.
     """
     located = stops.join(points.select("customer_code", "latitude", "longitude"), "customer_code", "left")
     columns = "salesman_code string, date_plan date, sequence_id int, customer_code string, latitude double, longitude double, route_length double"
     names = [c.split()[0] for c in columns.split(", ")]
-    return located.groupBy(*DAY).applyInPandas(lambda day: _sheet(day)[names], columns)
+    month = F.trunc("date_plan", "month")
+    return located.groupBy("salesman_code", month).applyInPandas(lambda stops: _sheets(stops)[names], columns)
 
 
 # ---------------------------------------------------------------- van loads
