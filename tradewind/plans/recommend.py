@@ -116,7 +116,7 @@ def recommender_backtest(spark: SparkSession, data_dir: str, split: str = "2022-
     lines = _lines(spark, data_dir).where("customer_code is not null and product_code is not null")
     day = F.col("invoice_date")
     past = lines.where(day < F.lit(split).cast("date"))
-    before = pt.bought_products(past)
+    before = stored(pt.bought_products(past), "past-purchases")
     later = pt.bought_products(prep.filter_dates(lines, split, end)).join(before.select("customer_code"), "customer_code", "left_semi")
     new = stored(later.join(before, ["customer_code", "product_code"], "left_anti"), "new-purchases")
     tested = before.join(new, "customer_code", "left_semi")
