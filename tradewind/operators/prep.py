@@ -64,12 +64,18 @@ def unique_customers(master: DataFrame) -> DataFrame:
 
 
 def product_dimension(lines: DataFrame) -> DataFrame:
-    """Name and both category levels per product, from its highest-``line_id`` line."""
-    attrs = F.struct("product_name", "category", "subcategory")
+    """Name and both category levels per product, from its highest-``line_id`` line.
+
+    Products have few different attributes, so lines are first reduced to these by
+    hashing; ``max_by`` over all lines would sort them.
+    """
+    names = ["product_name", "category", "subcategory"]
     return (
         lines.where(F.col("product_code").isNotNull())
+        .groupBy("product_code", *names)
+        .agg(F.max("line_id").alias("line_id"))
         .groupBy("product_code")
-        .agg(F.max_by(attrs, F.col("line_id")).alias("_a"))
+        .agg(F.max_by(F.struct(*names), F.col("line_id")).alias("_a"))
         .select("product_code", "_a.product_name", "_a.category", "_a.subcategory")
     )
 
