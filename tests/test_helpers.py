@@ -60,3 +60,16 @@ def test_revenue_and_year_filter(spark):
     revenue = [r.revenue for r in prep.with_revenue(df).collect()]
     assert revenue == [18.5, -10.0, None]
     assert [r.d for r in prep.filter_year(df, 2022).collect()] == ["2022-03-01"]
+
+
+def test_only_repeated_lines_are_shuffled_whole(spark):
+    lines = spark.range(1000).selectExpr("id % 990 as line_id", "concat('name ', id % 990) as product_name")
+    once = prep.each_line_once(lines)
+    assert sorted(tuple(r) for r in once.collect()) == [(i, f"name {i}") for i in range(990)]
+    unique, repeated = once._jdf.queryExecution().optimizedPlan().children().apply(0), once._jdf.queryExecution().sparkPlan().toString()
+    assert "Aggregate" not in unique.toString() and "SortMergeJoin" not in repeated
+
+
+def test_a_null_line_id_is_kept_once(spark):
+    lines = spark.createDataFrame([(None, "a"), (None, "a"), (1, "b")], "line_id long, product_name string")
+    assert sorted(prep.each_line_once(lines).collect(), key=str) == [(1, "b"), (None, "a")]

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradewind import schemas
-from tradewind.session import stored
+from tradewind.functions.stats import join_null_safe
+from tradewind.operators.prep import each_line_once
+from tradewind.session import key_list, stored
 
 #: What a sale is; the other columns say how a line was extracted.
 SALE = [f.name for f in schemas.INVOICE_LINES.fields if f.name not in ("line_id", "extracted_at")]
@@ -25,22 +27,19 @@ def each_sale_once(lines: DataFrame) -> DataFrame:
     were extracted on different UTC days: those of the first day stay, as equal
     lines of one day are separate sales.
 
-    Few lines are ever extracted again.  Hashes of the sales find the candidates, so
-    whole lines are shuffled only once, to drop repeated ``line_id``.
+    Few lines are ever extracted again.  Hashes of the sales find the candidates, and
+    only these are compared and shuffled; the lines to leave out are then a short list.
     """
     lines = lines.withColumn("customer_code", F.trim("customer_code"))
-    dated = lines.select(*SALE, extraction_day().alias("day"), F.xxhash64(*SALE).alias("hash"))
+    dated = lines.select("line_id", *SALE, extraction_day().alias("day"), F.xxhash64(*SALE).alias("hash"))
     days = [F.min("day").alias("first_day"), F.max("day").alias("last_day")]
-    suspects = dated.groupBy("hash").agg(*days).where("first_day < last_day").select("hash")
-    suspects = stored(suspects, "suspect-sales")
-    again = dated.join(suspects, "hash", "left_semi").groupBy("hash", *SALE).agg(*days).where("first_day < last_day")
-    again = stored(again, "repeated-sales")
-    hashed = lines.withColumn("hash", F.xxhash64(*SALE))
-    same = hashed["hash"] == again["hash"]
-    for c in SALE:
-        same = same & hashed[c].eqNullSafe(again[c])
-    first = hashed.join(again, same & (extraction_day() > again["first_day"]), "left_anti").drop("hash")
-    return first.dropDuplicates(["line_id"])
+    suspects = key_list(dated.groupBy("hash").agg(*days).where("first_day < last_day").select("hash"), "suspect-sales")
+    suspected = stored(dated.join(suspects, "hash", "left_semi"), "suspected-lines")
+    first = suspected.groupBy("hash", *SALE).agg(F.min("day").alias("first_day"))
+    again = join_null_safe(suspected, first, ["hash", *SALE], "inner").where("day > first_day")
+    again = key_list(again.select(F.col("line_id").alias("again_id"), "day").distinct(), "repeated-sales")
+    late = (F.col("line_id") == F.col("again_id")) & (extraction_day() == F.col("day"))
+    return each_line_once(lines.join(again, late, "left_anti"))
 
 
 def clean_sales(lines: DataFrame, master: DataFrame) -> DataFrame:

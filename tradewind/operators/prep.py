@@ -12,6 +12,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tradewind.session import key_list
+
 # Customer attributes each sales line takes from the customer master.
 FACT_ATTRIBUTES = ["dc_code", "salesman_code", "region", "province", "district"]
 
@@ -53,6 +55,17 @@ def first_rows(df: DataFrame, keys: Sequence[str], order_by: str = "line_id", la
     )
 
 
+def each_line_once(lines: DataFrame) -> DataFrame:
+    """One row per ``line_id``; rows that share one are copies.
+
+    Few lines are delivered twice.  Only these are shuffled; the others stay where they are.
+    """
+    counts = lines.groupBy("line_id").agg(F.count("*").alias("copies"))
+    repeated = key_list(counts.where("copies > 1").select(F.col("line_id").alias("repeated_id")), "repeated-lines")
+    same = F.col("line_id").eqNullSafe(F.col("repeated_id"))
+    return lines.join(repeated, same, "left_anti").unionByName(lines.join(repeated, same, "left_semi").dropDuplicates(["line_id"]))
+
+
 def first_purchase_lines(lines: DataFrame) -> DataFrame:
     """The lowest-``line_id`` line of each (customer, product) pair."""
     return first_rows(lines, ["customer_code", "product_code"])

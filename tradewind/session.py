@@ -7,6 +7,10 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+#: The longest list of keys that every executor gets whole.
+SENT_KEYS = 2_000_000
 
 # Settings every tradewind job relies on.  Adaptive execution re-plans joins
 # at run time (a side under the broadcast threshold is broadcast, anything
@@ -85,6 +89,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def key_list(keys: DataFrame, name: str) -> DataFrame:
+    """``keys``, a few of a large table's, stored for semi and anti joins with it.
+
+    Every executor gets the list, so the large table isn't shuffled; a list of more
+    than ``SENT_KEYS`` is joined as Spark sees fit.
+    """
+    listed = stored(keys, name)
+    return F.broadcast(listed) if listed.count() <= SENT_KEYS else listed
+
+
 def export_root(spark: SparkSession) -> str:
     """Where the registered batch jobs write their exports.
 
