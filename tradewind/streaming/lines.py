@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind import schemas
-from tradewind.operators.prep import unique_customers
-from tradewind.session import shared_dir
+from tradewind.operators.prep import each_line_once, unique_customers
+from tradewind.session import key_list, shared_dir
 from tradewind.streaming.batches import BatchTable
 
 LINE_FILES = "invoice_lines*.parquet"
@@ -56,11 +56,14 @@ def new_lines(lines: DataFrame, known: DataFrame) -> DataFrame:
     Copies carry the same extraction time, so only known lines of the new ones'
     extraction times are looked through.
     """
+    if known.isEmpty():
+        return each_line_once(lines)
     span = lines.agg(F.min("extracted_at").alias("low"), F.max("extracted_at").alias("high")).first()
     if span["low"] is not None:
         known = known.where(F.col("extracted_at").isNull() | F.col("extracted_at").between(span["low"], span["high"]))
-    ids = known.select(F.col("line_id").alias("known_id"))
-    return lines.dropDuplicates(["line_id"]).join(ids, F.col("line_id").eqNullSafe(F.col("known_id")), "left_anti")
+    same = F.col("line_id").eqNullSafe(F.col("known_id"))
+    seen = known.select(F.col("line_id").alias("known_id")).join(lines.select("line_id"), same, "left_semi")
+    return each_line_once(lines.join(key_list(seen, "known-lines"), same, "left_anti"))
 
 
 def ingest_lines(
