@@ -16,7 +16,8 @@ from tradewind.sources.tables import Tables
 
 def _inputs(t: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
     points = first_rows(t.customer_points.select("line_id", "customer_code", "salesman_code"), ["customer_code"])
-    return stored(each_sale_once(t.invoice_lines), "sales"), points, t.visit_plans
+    sales = each_sale_once(t.invoice_lines).select("customer_code", "invoice_date", "qty", "net_amount")
+    return stored(sales, "sales"), points, t.visit_plans
 
 
 def lapsed_customers_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
