@@ -7,10 +7,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradewind.session import tasks_for
+
 #: A route is left as it is once no reversed run of stops shortens it by more, in degrees.
 TOLERANCE = 1e-7
 #: Reversals compared at once.
 TASK_GAINS = 1_000_000
+#: Stops whose products are summed in one task.
+TASK_STOPS = 10_000
 DAY = ["salesman_code", "date_plan"]
 
 
@@ -111,8 +115,14 @@ def van_loads(stops: DataFrame, sales: DataFrame) -> DataFrame:
 
     Running totals per customer, product and day hold from one purchase until the
     next, so each stop meets one row per product, however long its history.
+
+    A stop has up to as many rows as there are products.  Stops are dealt to as many
+    tasks as they need, by customer for their history and by day for its sums.
     """
+    tasks = tasks_for(stops, TASK_STOPS)
+    stops = stops.repartition(tasks, "customer_code")
     sales = sales.where("customer_code is not null and product_code is not null and invoice_date is not null")
+    sales = sales.repartition(tasks, "customer_code")
     daily = sales.groupBy("customer_code", "product_code", "invoice_date").agg(F.coalesce(F.sum("qty"), F.lit(0.0)).alias("qty"))
     # at most a row per calendar day
     product = Window.partitionBy("customer_code", "product_code").orderBy("invoice_date")
@@ -126,5 +136,6 @@ def van_loads(stops: DataFrame, sales: DataFrame) -> DataFrame:
     known = stops.join(days, "customer_code").select(*DAY, "customer_code", past.alias("past")).where("past > 0")
     history = known.join(totals, "customer_code").where("invoice_date < date_plan and (until is null or until >= date_plan)")
     usual = F.greatest(F.col("bought") / F.col("past"), F.lit(0.0))
-    loads = history.groupBy(*DAY, "product_code").agg(F.count("*").alias("customers"), F.sum(usual).alias("units"))
+    bought = history.select(*DAY, "product_code", "bought", "past").repartition(tasks, *DAY)
+    loads = bought.groupBy(*DAY, "product_code").agg(F.count("*").alias("customers"), F.sum(usual).alias("units"))
     return loads.where(F.round("units", 6) > 0)

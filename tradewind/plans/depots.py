@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tradewind.operators import demand, field_days, prep
 from tradewind.operators.intake import each_sale_once
 from tradewind.plans.recommend import customer_pitches
-from tradewind.session import export_root, stored
+from tradewind.session import export_root, stored, tasks_for
 from tradewind.sources.exports import write_csv_export
 from tradewind.sources.tables import Tables
 
@@ -33,12 +33,12 @@ def van_load_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     """What to load on every salesman's van each day, as an export for the depots."""
     t = Tables(spark, data_dir, fmt)
     sales = stored(each_sale_once(t.invoice_lines).select("customer_code", "product_code", "invoice_date", "qty"), "sales")
-    loads = field_days.van_loads(field_days.planned_stops(t.visit_plans), sales)
+    loads = field_days.van_loads(stored(field_days.planned_stops(t.visit_plans), "stops"), sales)
     named = loads.join(prep.product_dimension(t.invoice_lines), "product_code").select(
         "salesman_code", "date_plan", "product_code", "product_name", "category", "customers", "units"
     )
     named = stored(named, "van-loads")
-    write_csv_export(named, os.path.join(out_dir or export_root(spark), "van_loads"), ["salesman_code", "date_plan", "product_code"])
+    write_csv_export(named, os.path.join(out_dir or export_root(spark), "van_loads"), ["salesman_code", "date_plan", "product_code"], tasks_for(named))
     return named
 
 

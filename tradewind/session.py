@@ -9,6 +9,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Rows of a large table that one task gets.
+TASK_ROWS = 250_000
 #: The longest list of keys that every executor gets whole.
 SENT_KEYS = 2_000_000
 
@@ -89,6 +91,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def tasks_for(df: DataFrame, rows: int | None = None) -> int:
+    """How many tasks should share ``df``, so that none gets more rows as it grows."""
+    return max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // (rows or TASK_ROWS)))
+
+
 def key_list(keys: DataFrame, name: str) -> DataFrame:
     """``keys``, a few of a large table's, stored for semi and anti joins with it.
 

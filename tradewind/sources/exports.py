@@ -19,9 +19,12 @@ from tradewind.sources.tables import read_csv_table
 from tradewind.sources.versions import current_version, new_version
 
 
-def write_csv_export(df: DataFrame, path: str, order_by: Sequence[str] | None = None) -> None:
-    """Replace the export at ``path`` with ``df`` as headed CSV."""
-    out = df.orderBy(*order_by) if order_by else df
+def write_csv_export(df: DataFrame, path: str, order_by: Sequence[str] | None = None, tasks: int | None = None) -> None:
+    """Replace the export at ``path`` with ``df`` as headed CSV, sorted by ``order_by`` in ``tasks`` tasks."""
+    if order_by and tasks:
+        out = df.repartitionByRange(tasks, *order_by).sortWithinPartitions(*order_by)
+    else:
+        out = df.orderBy(*order_by) if order_by else df
     with new_version(df.sparkSession, path) as folder:
         (
             out.write.option("header", True)
