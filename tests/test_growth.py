@@ -26,3 +26,8 @@ def test_van_loads_take_more_tasks_for_more_stops(spark, lines, monkeypatch):
     loads = field_days.van_loads(stops, lines)
     assert loads.rdd.getNumPartitions() == 25
     assert loads.agg({"units": "sum"}).first()[0] == sum(i % 3 for i in range(200))
+
+
+def test_itemsets_are_mined_once(lines):
+    itemsets, n = baskets.frequent_itemsets(baskets.invoice_baskets(lines), 0.1)
+    assert n == 50 and itemsets.inputFiles()

@@ -76,23 +76,17 @@ def prune_baskets(baskets: DataFrame, min_size: int = 10, min_item_share: float
     baskets (compared exactly).  Emptied baskets stay, so they still count
     in ``N``.
     """
-    kept = baskets.where(F.size("items") >= min_size)
+    kept = stored(baskets.where(F.size("items") >= min_size), "large-baskets")
     m = kept.select(F.count(F.lit(1))).scalar()
-    exploded = kept.select("invoice_id", F.explode("items").alias("item"))
+    exploded = kept.select(F.explode("items").alias("item"))
     survivors = (
         exploded.groupBy("item")
         .agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n").cast("decimal(20,0)") >= _dec(min_item_share) * m.cast("decimal(20,0)"))
-        .select("item")
-    )
-    rebuilt = (
-        exploded.join(survivors, "item", "left_semi")
-        .groupBy("invoice_id")
-        .agg(F.array_sort(F.collect_list("item")).alias("_items"))
-    )
-    return kept.select("invoice_id").join(rebuilt, "invoice_id", "left").select(
-        "invoice_id", F.coalesce(F.col("_items"), F.array().cast("array<bigint>")).alias("items")
+        .agg(F.collect_list("item"))
     )
+    # items in a given share of baskets are at most the mean basket's size over that share
+    return kept.select("invoice_id", F.array_intersect("items", survivors.scalar()).alias("items"))
 
 
 # ---------------------------------------------------------------- itemsets
@@ -105,10 +99,11 @@ def frequent_itemsets(
 
     Returns ``(itemsets, N)``.  FP-growth rounds its count threshold up in
     floating point, so it mines marginally lower and the exact threshold
-    ``n(X) >= min_support * N`` is applied to the counts afterwards.
+    ``n(X) >= min_support * N`` is applied to the counts afterwards.  Baskets and
+    itemsets are stored, as each use would otherwise build and mine them again.
     """
     spark = baskets.sparkSession
-    baskets = baskets.select("items")
+    baskets = stored(baskets.select("items"), "baskets")
     n = baskets.count()
     if n == 0:
         return spark.createDataFrame([], ITEMSET_SCHEMA), 0
@@ -123,7 +118,7 @@ def frequent_itemsets(
         F.col("freq").alias("count"),
         (F.col("freq") / F.lit(float(n))).alias("support"),
     )
-    return itemsets, n
+    return stored(itemsets, "itemsets"), n
 
 
 # ---------------------------------------------------------------- rules
@@ -213,8 +208,7 @@ def threshold_sweep(
     def count(c: str) -> Column:
         return F.col(c).cast("decimal(20,0)")
 
-    mined, n = frequent_itemsets(baskets, min(supports))
-    itemsets = stored(mined, "itemsets")
+    itemsets, n = frequent_itemsets(baskets, min(supports))
     combinations = F.array(*[
         F.struct(*[exact(x).alias(name) for x, name in zip(c, ("s", "c", "l"), strict=True)])
         for c in product(supports, confidences, lifts)
