@@ -12,7 +12,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradewind.session import key_list
+from tradewind.session import key_list, tasks_for
 
 # Customer attributes each sales line takes from the customer master.
 FACT_ATTRIBUTES = ["dc_code", "salesman_code", "region", "province", "district"]
@@ -67,8 +67,12 @@ def each_line_once(lines: DataFrame) -> DataFrame:
 
 
 def first_purchase_lines(lines: DataFrame) -> DataFrame:
-    """The lowest-``line_id`` line of each (customer, product) pair."""
-    return first_rows(lines, ["customer_code", "product_code"])
+    """The lowest-``line_id`` line of each (customer, product) pair.
+
+    There are nearly as many pairs as lines, so the lines are dealt to as many tasks as they need.
+    """
+    pair = ["customer_code", "product_code"]
+    return first_rows(lines.repartition(tasks_for(lines), *pair), pair)
 
 
 def unique_customers(master: DataFrame) -> DataFrame:
