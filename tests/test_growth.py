@@ -36,3 +36,7 @@ def test_first_purchases_take_more_tasks_for_more_lines(lines, monkeypatch):
 def test_itemsets_are_mined_once(lines):
     itemsets, n = baskets.frequent_itemsets(baskets.invoice_baskets(lines), 0.1)
     assert n == 50 and itemsets.inputFiles()
+
+
+def test_the_product_table_reads_its_lines_once(lines):
+    assert not set(sales.product_table(lines).inputFiles()) & set(lines.inputFiles())

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tradewind.functions.columns import month_name
 from tradewind.functions.stats import exact_quantiles, join_null_safe
 from tradewind.operators.prep import filter_year, percent_of_total, scalar_total, unique_customers
+from tradewind.session import stored, tasks_for
 
 
 # ---------------------------------------------------------------- totals
@@ -257,11 +258,17 @@ def _leveled_table(
     all_lines: DataFrame | None,
 ) -> DataFrame:
     keys = ["level", *hierarchy]
-    exp = _levels(lines.select(*hierarchy, "invoice_id", "net_amount"), hierarchy, level_sets)
-    per_invoice = exp.groupBy(*keys, "invoice_id").agg(F.sum("net_amount").alias("_net"))
-    amounts = per_invoice.groupBy(*keys).agg(F.sum("_net").cast("decimal(28,4)").alias("net_amount"))
-    stats = invoice_stats(per_invoice, keys, lines if all_lines is None else all_lines, medians)
-    out = join_null_safe(amounts, stats, keys, "left")
+    lines = stored(lines.select(*hierarchy, "invoice_id", "net_amount", "qty"), "table-lines")
+    # dealt by invoice first, levels and whole-invoice totals need no further shuffle to meet
+    dealt = lines.drop("qty").repartition(tasks_for(lines), "invoice_id")
+    exp = _levels(dealt, hierarchy, level_sets)
+    totals = invoice_totals(lines if all_lines is None else all_lines).select("invoice_id", F.col("qty").alias("inv_qty"))
+    per_invoice = exp.groupBy(*keys, "invoice_id").agg(F.sum("net_amount").alias("_net")).join(totals, "invoice_id", "left")
+    per_invoice = stored(per_invoice.drop("invoice_id"), "invoice-levels")
+    amounts = per_invoice.groupBy(*keys).agg(
+        F.sum("_net").cast("decimal(28,4)").alias("net_amount"), F.sum("inv_qty").alias("qty_sum")
+    )
+    out = _with_medians(amounts, per_invoice, keys, medians)
     return percent_of_total(out, "net_amount", scalar_total(lines, "net_amount"))
 
 
