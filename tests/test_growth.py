@@ -40,3 +40,8 @@ def test_itemsets_are_mined_once(lines):
 
 def test_the_product_table_reads_its_lines_once(lines):
     assert not set(sales.product_table(lines).inputFiles()) & set(lines.inputFiles())
+
+
+def test_invoice_totals_stand_for_the_lines_of_whole_invoices(lines):
+    some, totals = lines.where("line_id % 7 = 0"), sales.invoice_totals(lines)
+    assert sorted(sales.product_table(some, totals).collect(), key=str) == sorted(sales.product_table(some, lines).collect(), key=str)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tradewind.operators import prep, sales
 from tradewind.operators.intake import clean_sales
 from tradewind.plans import recommend, rules
-from tradewind.session import export_root, run_folder
+from tradewind.session import export_root, run_folder, stored
 from tradewind.sources.tables import Tables, read_customers, table_path
 from tradewind.sources.versions import new_version, replace_table
 
@@ -381,7 +381,8 @@ def dashboard_refresh(
     joined = run_folder(spark, "sales-facts")
     _facts(t).write.parquet(joined)
     all_facts = spark.read.parquet(joined)
-    lines = t.invoice_lines
+    # one row per invoice gives the sheets the same whole totals as its lines
+    lines = stored(sales.invoice_totals(t.invoice_lines).select("invoice_id", "net_amount", "qty"), "invoice-totals")
     facts = prep.filter_dates(all_facts, start, end)
     if dc_range:
         facts = prep.filter_range(facts, "dc_code", *dc_range)
