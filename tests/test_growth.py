@@ -28,6 +28,11 @@ def test_van_loads_take_more_tasks_for_more_stops(spark, lines, monkeypatch):
     assert loads.agg({"units": "sum"}).first()[0] == sum(i % 3 for i in range(200))
 
 
+def test_invoice_quantities_take_more_tasks_for_more_lines(lines, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 10)
+    assert similarity.invoice_quantities(lines).rdd.getNumPartitions() == 20
+
+
 def test_first_purchases_take_more_tasks_for_more_lines(lines, monkeypatch):
     monkeypatch.setattr(session, "TASK_ROWS", 10)
     assert prep.first_purchase_lines(lines).rdd.getNumPartitions() == 20

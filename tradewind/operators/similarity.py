@@ -19,12 +19,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradewind.operators.prep import product_dimension
+from tradewind.session import tasks_for
 
 
 def invoice_quantities(lines: DataFrame, item: str = "product_code") -> DataFrame:
-    """Summed quantity per (invoice, product); all-null quantities give 0."""
+    """Summed quantity per (invoice, product); all-null quantities give 0.
+
+    An invoice's lines are in one task, so pairing its products needs no further
+    shuffle, and more lines make more tasks, not larger ones.
+    """
     return (
         lines.where(F.col(item).isNotNull())
+        .select("invoice_id", item, "qty")
+        .repartition(tasks_for(lines), "invoice_id")
         .groupBy("invoice_id", F.col(item).alias("product_code"))
         .agg(F.coalesce(F.sum("qty"), F.lit(0.0)).alias("qty"))
     )
