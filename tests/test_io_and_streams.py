@@ -211,3 +211,11 @@ def test_runs_without_new_files_read_no_old_lines(spark, monkeypatch):
     before = st.product_totals(spark, landing, f"{base}/t", f"{base}/c").collect()
     monkeypatch.setattr(st, "new_lines", None)
     assert st.product_totals(spark, landing, f"{base}/t", f"{base}/c").collect() == before
+
+
+def test_product_totals_keep_only_the_columns_they_sum(spark):
+    landing, base = tempfile.mkdtemp(prefix="tw-landing-"), tempfile.mkdtemp(prefix="tw-narrow-")
+    made_up_lines(spark, [(1, "2022-02-02", "C1", 7, 10.0)]).write.parquet(f"{landing}/invoice_lines.parquet")
+    st.product_totals(spark, landing, f"{base}/t", f"{base}/c")
+    kept = spark.read.parquet(f"{base}/t/batches/*/lines").columns
+    assert sorted(kept) == ["extracted_at", "invoice_id", "line_id", "net_amount", "product_code", "qty"]

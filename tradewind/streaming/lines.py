@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +27,8 @@ from tradewind.session import key_list, shared_dir
 from tradewind.streaming.batches import BatchTable
 
 LINE_FILES = "invoice_lines*.parquet"
-LINES = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.INVOICE_LINES.fields)
+TYPES = {f.name: f.dataType.simpleString() for f in schemas.INVOICE_LINES.fields}
+LINES = ", ".join(f"{name} {kind}" for name, kind in TYPES.items())
 FILES = "file string, modified timestamp"
 
 #: Figures of a batch, from its new lines and all lines before it.
@@ -67,26 +68,34 @@ def new_lines(lines: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def ingest_lines(
-    spark: SparkSession, source_dir: str, table: str, checkpoint: str, totals: tuple[str, Totals] | None = None
+    spark: SparkSession, source_dir: str, table: str, checkpoint: str,
+    totals: tuple[str, Totals] | None = None, columns: Sequence[str] = (),
 ) -> BatchTable:
     """Bring the table up to date with the source folder, and return it.
 
-    Its parts are ``lines`` and ``files``, and the named ``totals`` if given.
+    Its parts are ``lines`` and ``files``, and the named ``totals`` if given.  Lines
+    are read and kept with the ``columns`` that their totals need, or else with all,
+    besides those that tell known lines.
     """
     batches = BatchTable(spark, table)
+    kept = ["line_id", "extracted_at", *columns] if columns else list(TYPES)
+    schema = ", ".join(f"{name} {TYPES[name]}" for name in kept)
+
+    def delivered(lines: DataFrame) -> DataFrame:
+        return with_file(lines).select(*kept, "file", "modified")
 
     def store(lines: DataFrame, name: str) -> None:
         def write(folder: str) -> None:
-            known = batches.read("lines", LINES)
+            known = batches.read("lines", schema)
             lines.select("file", "modified").distinct().write.parquet(f"{folder}/files")
             new_lines(lines.drop("file", "modified"), known).write.parquet(f"{folder}/lines")
             if totals is not None:
                 part, total = totals
-                total(spark.read.schema(LINES).parquet(f"{folder}/lines"), known).write.parquet(f"{folder}/{part}")
+                total(spark.read.schema(schema).parquet(f"{folder}/lines"), known).write.parquet(f"{folder}/{part}")
 
         batches.add(name, write)
 
-    stream = with_file(read_line_stream(spark, source_dir)).writeStream.foreachBatch(lambda lines, number: store(lines, f"stream {number}"))
+    stream = delivered(read_line_stream(spark, source_dir)).writeStream.foreachBatch(lambda lines, number: store(lines, f"stream {number}"))
     stream.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
     # reads no lines, only which files hold them
     source = with_file(spark.read.schema(schemas.INVOICE_LINES).parquet(f"{source_dir}/{LINE_FILES}"))
@@ -95,7 +104,7 @@ def ingest_lines(
     if replaced:
         paths = [r["file"] for r in replaced]
         times = {r["modified"].isoformat() for r in replaced}
-        store(with_file(spark.read.schema(schemas.INVOICE_LINES).parquet(*paths)), f"replaced {zlib.crc32(repr((paths, times)).encode()):08x}")
+        store(delivered(spark.read.schema(schemas.INVOICE_LINES).parquet(*paths)), f"replaced {zlib.crc32(repr((paths, times)).encode()):08x}")
     return batches
 
 
@@ -129,13 +138,16 @@ def product_totals(spark: SparkSession, source_dir: str, table: str, checkpoint:
     def total(lines: DataFrame, known: DataFrame) -> DataFrame:
         sold = lines.where("product_code is not null")
         invoices = sold.select("product_code", "invoice_id").distinct()
-        # an invoice counts for a product with its first line only, whichever batch brought that
-        before = known.join(invoices, ["product_code", "invoice_id"], "left_semi").select("product_code", "invoice_id")
-        first = invoices.join(before, ["product_code", "invoice_id"], "left_anti").groupBy("product_code").agg(F.count("invoice_id").alias("invoices"))
+        if not known.isEmpty():
+            # an invoice counts for a product with its first line only, whichever batch brought that
+            before = known.join(invoices, ["product_code", "invoice_id"], "left_semi").select("product_code", "invoice_id")
+            invoices = invoices.join(before, ["product_code", "invoice_id"], "left_anti")
+        first = invoices.groupBy("product_code").agg(F.count("invoice_id").alias("invoices"))
         sums = sold.groupBy("product_code").agg(F.sum("net_amount").cast("decimal(28,4)").alias("net_amount"), F.sum("qty").alias("qty"))
         return sums.join(first, "product_code", "left")
 
-    batches = ingest_lines(spark, source_dir, table, checkpoint, ("products", total))
+    columns = ["product_code", "invoice_id", "net_amount", "qty"]
+    batches = ingest_lines(spark, source_dir, table, checkpoint, ("products", total), columns)
     found = batches.read("products", "product_code long, net_amount decimal(28,4), qty double, invoices long")
     return found.groupBy("product_code").agg(
         F.sum("net_amount").cast("decimal(28,4)").alias("net_amount"),
