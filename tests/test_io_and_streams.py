@@ -219,3 +219,12 @@ def test_product_totals_keep_only_the_columns_they_sum(spark):
     st.product_totals(spark, landing, f"{base}/t", f"{base}/c")
     kept = spark.read.parquet(f"{base}/t/batches/*/lines").columns
     assert sorted(kept) == ["extracted_at", "invoice_id", "line_id", "net_amount", "product_code", "qty"]
+
+
+def test_daily_sales_keep_only_the_columns_they_sum(spark):
+    landing, base = tempfile.mkdtemp(prefix="tw-landing-"), tempfile.mkdtemp(prefix="tw-narrow-")
+    made_up_lines(spark, [(1, "2022-02-02", "C1", 7, 10.0)]).write.parquet(f"{landing}/invoice_lines.parquet")
+    master = spark.createDataFrame([(1, "C1", "D1")], "line_id long, customer_code string, dc_code string")
+    st.daily_dc_sales(spark, landing, master, f"{base}/t", f"{base}/c")
+    kept = spark.read.parquet(f"{base}/t/batches/*/lines").columns
+    assert sorted(kept) == ["customer_code", "extracted_at", "invoice_date", "line_id", "net_amount"]

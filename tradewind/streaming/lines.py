@@ -124,7 +124,8 @@ def daily_dc_sales(spark: SparkSession, source_dir: str, master: DataFrame, tabl
         per_customer = lines.groupBy("invoice_date", "customer_code")
         return per_customer.agg(F.sum("net_amount").cast("decimal(28,4)").alias("net_amount"), F.count("*").alias("lines"))
 
-    batches = ingest_lines(spark, source_dir, table, checkpoint, ("days", total))
+    columns = ["invoice_date", "customer_code", "net_amount"]
+    batches = ingest_lines(spark, source_dir, table, checkpoint, ("days", total), columns)
     days = batches.read("days", "invoice_date date, customer_code string, net_amount decimal(28,4), lines long")
     centres = unique_customers(master.select("line_id", "customer_code", "dc_code")).select("customer_code", "dc_code")
     return days.join(centres, "customer_code", "left").groupBy("invoice_date", "dc_code").agg(
