@@ -5,7 +5,7 @@ import datetime
 import pytest
 
 from tradewind import session
-from tradewind.operators import baskets, field_days, prep, sales, similarity
+from tradewind.operators import baskets, customers, field_days, prep, sales, similarity
 
 
 @pytest.fixture
@@ -50,3 +50,11 @@ def test_the_product_table_reads_its_lines_once(lines):
 def test_invoice_totals_stand_for_the_lines_of_whole_invoices(lines):
     some, totals = lines.where("line_id % 7 = 0"), sales.invoice_totals(lines)
     assert sorted(sales.product_table(some, totals).collect(), key=str) == sorted(sales.product_table(some, lines).collect(), key=str)
+
+
+def test_call_checks_add_up_the_sales_once(spark, lines):
+    points = spark.createDataFrame([("C1", "S1")], "customer_code string, salesman_code string")
+    visits = spark.createDataFrame([("S1", "C1", datetime.date(2022, 2, 1), 1, 1)], "salesman_code string, customer_code string, date_plan date, visit_call long, effective_call long")
+    checked = customers.checked_calls(lines, points, visits)
+    assert not set(checked.inputFiles()) & set(lines.inputFiles())
+    assert {r.customer_code: r.status for r in checked.collect()} == {f"C{i}": "confirmed" if i == 1 else "no_call" for i in range(25)}

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradewind.session import stored
+
 
 def sale_days(sales: DataFrame) -> DataFrame:
     """Each customer's days with a line of positive quantity; ``net_amount`` sums all lines of the day."""
@@ -51,7 +53,7 @@ def checked_calls(sales: DataFrame, customers: DataFrame, visits: DataFrame) ->
     ``status`` is ``confirmed`` (a reported sale with an invoice), ``no_invoice``,
     ``not_reported``, ``no_sale`` or ``no_call``.
     """
-    days = sale_days(sales)
+    days = stored(sale_days(sales), "sale-days")
     made = visits.where("visit_call = 1 or effective_call = 1").groupBy("salesman_code", "customer_code", F.col("date_plan").alias("day"))
     calls = made.agg(F.max(F.coalesce(F.col("effective_call") == 1, F.lit(False))).alias("reported"))
     checked = calls.join(days.withColumn("sold", F.lit(True)), ["customer_code", "day"], "left")

@@ -17,12 +17,13 @@ from tradewind.sources.tables import Tables
 def _inputs(t: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
     points = first_rows(t.customer_points.select("line_id", "customer_code", "salesman_code"), ["customer_code"])
     sales = each_sale_once(t.invoice_lines).select("customer_code", "invoice_date", "qty", "net_amount")
-    return stored(sales, "sales"), points, t.visit_plans
+    return sales, points, t.visit_plans
 
 
 def lapsed_customers_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Customers worth winning back, as an export for their salesmen."""
-    lapsed = stored(customers.lapsed_customers(*_inputs(Tables(spark, data_dir, fmt))), "lapsed-customers")
+    sales, points, visits = _inputs(Tables(spark, data_dir, fmt))
+    lapsed = stored(customers.lapsed_customers(stored(sales, "sales"), points, visits), "lapsed-customers")
     write_csv_export(lapsed, os.path.join(out_dir or export_root(spark), "lapsed_customers"), ["salesman_code", "rank"])
     return lapsed
 
