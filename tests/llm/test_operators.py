@@ -3,6 +3,7 @@
 All texts here are made up for the tests, insults included.
 """
 
+import itertools
 import math
 import os
 import random
@@ -215,12 +216,14 @@ def test_scores_match_counts(spark):
     assert [got[i].n_words for i in range(5)] == [5, 3, 0, 0, 1] and got[2].mean_log_score is None
 
 
-def backoff_scores(texts):
-    """Stupid-backoff scores by plain counting."""
+def backoff_scores(texts, ids=None):
+    """Stupid-backoff scores by plain counting; texts of equal ``ids`` are one document."""
     split = [t.lower().split() for t in texts]
     single = Counter(w for t in split for w in t)
     pairs = [Counter(zip(t, t[1:])) for t in split]
     double, log, total = sum(pairs, Counter()), math.log, sum(single.values())
+    if ids:
+        pairs = [sum((p for p, other in zip(pairs, ids) if other == i), Counter()) for i in ids]
     return [
         sum(log(double[p] / single[p[0]]) if double[p] > own[p] else log(0.4 * single[p[1]] / total) for p in zip(t, t[1:])) + log(single[t[0]] / total)
         for t, own in zip(split, pairs)
@@ -246,6 +249,40 @@ def test_scores_keep_all_words_apart(spark, monkeypatch, listed):
     assert [got[i] for i in range(len(texts))] == pytest.approx(backoff_scores(texts), abs=1e-3)
 
 
+@pytest.mark.parametrize("load", [50, 1 << 21])
+def test_scores_know_texts_of_one_document(spark, monkeypatch, load):
+    """Word pairs that only its own texts share are not found elsewhere, however the texts are cut up."""
+    monkeypatch.setattr(ngram_lm, "LISTED", 1)
+    monkeypatch.setattr(ngram_lm, "LOAD", load)
+    rng = random.Random(8)
+    texts = [" ".join(rng.choices([f"w{i}" for i in range(40)], k=20)) for _ in range(60)]
+    ids = [i % 12 for i in range(60)]
+    expected = Counter()
+    for i, score in zip(ids, backoff_scores(texts, ids)):
+        expected[i] += score
+    rows = spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string").repartition(3)
+    got = {r.doc_id: r for r in ngram_lm.score_documents(rows).collect()}
+    assert {i: r.n_words for i, r in got.items()} == dict.fromkeys(range(12), 100)
+    assert [got[i].log_score for i in range(12)] == pytest.approx([expected[i] for i in range(12)], abs=1e-6)
+
+
+def test_scores_take_little_disk(spark):
+    """Tasks exchange a few bytes for each word of the texts."""
+
+    def exchanged():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString("\n").split("\n")
+        return {f: os.path.getsize(f) for f in files if f.endswith(".data") and os.path.exists(f)}
+
+    rng = random.Random(9)
+    vocabulary = [f"w{i}" for i in range(20000)]
+    weights = list(itertools.accumulate(1 / (i + 10) for i in range(20000)))
+    texts = [" ".join(rng.choices(vocabulary, cum_weights=weights, k=500)) for _ in range(1000)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    before = exchanged()
+    assert sum(r.n_words for r in ngram_lm.score_documents(rows).collect()) == 500_000
+    assert sum(size for f, size in exchanged().items() if f not in before) < 5 * 500_000
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert near_duplicates.near_duplicates(none).count() == 0
